@@ -121,7 +121,7 @@ def median_rank_approx(spark: SparkSession, data_dir: str, accuracy: int = 10_00
 
 # Reference SQL (DuckDB dialect).
 
-_TITLE = "list_aggr(list_transform(regexp_extract_all(lower(name), '[a-z0-9]+|[^a-z0-9]+'), x -> upper(x[1]) || x[2:]), 'string_agg', '')"
+_TITLE = "list_aggr(list_transform(regexp_extract_all(lower(name), '[a-z0-9]+|[^a-z0-9]+'), lambda x: upper(x[1]) || x[2:]), 'string_agg', '')"
 
 ATHLETE_CLEAN_SQL = f"""
 SELECT {_TITLE} AS NAME, string_split({_TITLE}, ' ')[-1] AS FAMILY_NAME,

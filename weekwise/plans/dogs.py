@@ -184,7 +184,7 @@ def distinct_names_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 # Reference SQL (DuckDB dialect).
 
 _TITLE = "list_aggr(list_transform(regexp_extract_all(lower(trim(name, ' \t\n\r')), '[a-z]+|[^a-z]+'), " \
-         "x -> upper(x[1]) || x[2:]), 'string_agg', '')"
+         "lambda x: upper(x[1]) || x[2:]), 'string_agg', '')"
 
 DOG_CLEAN_SQL = f"""
 SELECT id AS ID, org_id AS ORG_ID, {_TITLE} AS NAME, contact_city AS CONTACT_CITY, contact_state AS CONTACT_STATE,
@@ -242,11 +242,12 @@ SELECT LISTINGS, count(*) AS ORGS FROM (SELECT org_id, count(DISTINCT id) AS LIS
 
 COLUMN_PROFILE_SQL = """
 WITH cells AS (
-  UNPIVOT (SELECT CAST(id AS VARCHAR) AS id, org_id, name, breed_primary, CAST(breed_mixed AS VARCHAR) AS breed_mixed,
-                  age, sex, size, CAST(fixed AS VARCHAR) AS fixed, CAST(house_trained AS VARCHAR) AS house_trained,
-                  CAST(shots_current AS VARCHAR) AS shots_current, posted, contact_city, contact_state, contact_zip
-           FROM dog_listings)
-  ON COLUMNS(*) INTO NAME COLUMN VALUE VALUE INCLUDE NULLS)
-SELECT "COLUMN", VALUE, count(*) AS COUNT, 100.0 * count(*) / (SELECT count(*) FROM dog_listings) AS PCT
+  SELECT * FROM (SELECT CAST(id AS VARCHAR) AS id, org_id, name, breed_primary, CAST(breed_mixed AS VARCHAR) AS breed_mixed,
+                        age, sex, size, CAST(fixed AS VARCHAR) AS fixed, CAST(house_trained AS VARCHAR) AS house_trained,
+                        CAST(shots_current AS VARCHAR) AS shots_current, posted, contact_city, contact_state, contact_zip
+                 FROM dog_listings)
+  UNPIVOT INCLUDE NULLS (v FOR c IN (id, org_id, name, breed_primary, breed_mixed, age, sex, size, fixed, house_trained,
+                                      shots_current, posted, contact_city, contact_state, contact_zip)))
+SELECT c AS "COLUMN", v AS "VALUE", count(*) AS COUNT, 100.0 * count(*) / (SELECT count(*) FROM dog_listings) AS PCT
 FROM cells GROUP BY ALL
 """

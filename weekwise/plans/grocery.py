@@ -148,7 +148,7 @@ def similar_products(spark: SparkSession, data_dir: str, product_id: int = 1, k:
 # Reference SQL (DuckDB dialect).
 
 _LABEL = ("replace(list_aggr(list_transform(regexp_extract_all(lower(category), '[^- ]+|[- ]+'), "
-          "x -> upper(x[1]) || x[2:]), 'string_agg', ''), '-', ' ')")
+          "lambda x: upper(x[1]) || x[2:]), 'string_agg', ''), '-', ' ')")
 
 CATEGORY_MEANS_SQL = f"""
 SELECT {_LABEL} AS CATEGORY, count(*) AS PRODUCTS,
@@ -176,7 +176,7 @@ NUTRITION_FLAGS_SQL = """
 SELECT product_id AS PRODUCT_ID,
        (coalesce(total_fat > 20, false)::INT + coalesce(sugars > 15, false)::INT + coalesce(sodium > 500, false)::INT) AS FLAGS,
        list_filter(['high in fats', 'high in sugars', 'high in sodium'],
-                   (x, i) -> [coalesce(total_fat > 20, false), coalesce(sugars > 15, false), coalesce(sodium > 500, false)][i]) AS NOTES
+                   lambda x, i: [coalesce(total_fat > 20, false), coalesce(sugars > 15, false), coalesce(sodium > 500, false)][i]) AS NOTES
 FROM grocery_products
 """
 

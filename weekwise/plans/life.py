@@ -160,8 +160,8 @@ def rank_series(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_IND
 
 LIFE_SERIES_SQL = """
 SELECT country_code AS COUNTRY_CODE, country_name AS COUNTRY_NAME, CAST(substr(y, 2) AS INT) AS YEAR, CAST(v AS DOUBLE) AS VALUE
-FROM (UNPIVOT (SELECT * EXCLUDE (indicator_name) FROM life_expectancy WHERE indicator_code = 'LE.TOT')
-      ON COLUMNS('^y[0-9]{4}$') INTO NAME y VALUE v INCLUDE NULLS)
+FROM (SELECT * FROM life_expectancy WHERE indicator_code = 'LE.TOT')
+UNPIVOT INCLUDE NULLS (v FOR y IN (""" + ", ".join(f"y{y}" for y in range(1960, 2024)) + """))
 """
 
 NORMALISED_SERIES_SQL = f"""

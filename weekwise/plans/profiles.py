@@ -61,6 +61,9 @@ def country_key_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect).
 
+_DOG_COLUMNS = ['id', 'org_id', 'name', 'breed_primary', 'breed_mixed', 'age', 'sex', 'size', 'fixed', 'house_trained', 'shots_current', 'posted', 'contact_city', 'contact_state', 'contact_zip']
+_GROCERY_NUMERIC = ['product_id', 'price', 'calories', 'total_fat', 'saturated_fat', 'cholesterol', 'sodium', 'carbohydrate', 'fiber', 'sugars', 'protein', 'vitamin_c', 'calcium', 'iron']
+
 COUNTRY_KEY_DIFFERENCES_SQL = """
 WITH l AS (SELECT DISTINCT country_name AS c FROM country_codes WHERE NOT is_aggregate AND country_name IS NOT NULL),
      o AS (SELECT DISTINCT country AS c FROM store_orders WHERE country IS NOT NULL),
@@ -72,19 +75,16 @@ UNION ALL SELECT 'survey', c, 'unused' FROM l WHERE c NOT IN (SELECT c FROM s)
 """
 
 NULL_PROFILE_DOGS_SQL = """
-SELECT name AS "COLUMN", nulls AS NULLS, round(100.0 * nulls / (SELECT count(*) FROM dog_listings), 2) AS PCT
-FROM (UNPIVOT (SELECT """ + ", ".join(
-    f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in [
-        "id", "org_id", "name", "breed_primary", "breed_mixed", "age", "sex", "size", "fixed", "house_trained",
-        "shots_current", "posted", "contact_city", "contact_state", "contact_zip"]
-) + """ FROM dog_listings) ON COLUMNS(*) INTO NAME name VALUE nulls)
+SELECT c AS "COLUMN", n AS NULLS, round(100.0 * n / (SELECT count(*) FROM dog_listings), 2) AS PCT
+FROM (SELECT """ + ", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in _DOG_COLUMNS) + """ FROM dog_listings)
+UNPIVOT INCLUDE NULLS (n FOR c IN (""" + ", ".join(_DOG_COLUMNS) + """))
 """
 
 DESCRIBE_GROCERY_SQL = """
-WITH c AS (UNPIVOT (SELECT * EXCLUDE (name, brand, category) FROM grocery_products)
-           ON COLUMNS(*) INTO NAME col VALUE v INCLUDE NULLS)
+WITH c AS (SELECT * FROM (SELECT """ + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _GROCERY_NUMERIC) + """ FROM grocery_products)
+           UNPIVOT INCLUDE NULLS (v FOR col IN (""" + ", ".join(_GROCERY_NUMERIC) + """)))
 SELECT col AS "COLUMN", count(v) AS COUNT, count(*) - count(v) AS NULL_COUNT, avg(v) AS MEAN,
        CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS STD, min(v) AS MIN, quantile_cont(v, 0.25) AS Q25,
        median(v) AS MEDIAN, quantile_cont(v, 0.75) AS Q75, max(v) AS MAX
-FROM (SELECT col, CAST(v AS DOUBLE) AS v FROM c) GROUP BY 1
+FROM c GROUP BY 1
 """
