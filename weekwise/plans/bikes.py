@@ -139,3 +139,9 @@ WITH d AS (SELECT DATE, sum(PASSAGES) AS p FROM ({BIKE_DAILY_SQL}) GROUP BY 1)
 SELECT date_trunc('week', DATE)::DATE AS PERIOD_START, count(*) AS DAYS, sum(p) AS TOTAL, sum(p) / count(*) AS MEAN_DAILY
 FROM d GROUP BY 1
 """
+
+STREAM_HOURLY_TOTALS_SQL = """
+SELECT id_compteur AS ID, strptime(date || ' ' || substr(heure, 1, 2), '%m/%d/%Y %H') AS HOUR_START,
+       coalesce(sum(nb_passages), 0) AS PASSAGES
+FROM bike_counts WHERE id_compteur IS NOT NULL GROUP BY 1, 2
+"""

@@ -232,3 +232,12 @@ SELECT borough AS BOROUGH, locker_name AS LOCKER_NAME, split_part(address, ',',
        count(*) AS RENTALS, count(DISTINCT locker_box_door) AS DOORS
 FROM locker_rentals GROUP BY ALL
 """
+
+STREAM_DAILY_COUNTS_SQL = """
+SELECT borough AS BOROUGH, CAST(try_strptime(delivery_date, '%m/%d/%Y %H:%M') AS DATE) AS DAY, count(*) AS RENTALS
+FROM locker_rentals WHERE try_strptime(delivery_date, '%m/%d/%Y %H:%M') IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAM_DEDUPE_SQL = "SELECT DISTINCT * FROM locker_rentals"
+
+STREAM_RUNNING_BY_LOCKER_SQL = "SELECT locker_name AS LOCKER_NAME, count(*) AS RENTALS FROM locker_rentals GROUP BY 1"

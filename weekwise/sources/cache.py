@@ -41,19 +41,19 @@ class CacheReport:
 REPORTS: dict[str, CacheReport] = {}
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def _input_signature(spark: SparkSession, path: str) -> list:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     status = fs.getFileStatus(hpath)
     summary = fs.getContentSummary(hpath)
     return [str(status.getPath().toString()), int(summary.getLength()), int(status.getModificationTime())]
@@ -104,8 +104,8 @@ def materialize(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
 
-    fs, staged = _fs(spark, staging)
-    _, final = _fs(spark, target)
+    fs, staged = hadoop_path(spark, staging)
+    _, final = hadoop_path(spark, target)
     if not fs.rename(staged, final):
         # Another run committed the same table first; ours is redundant.
         fs.delete(staged, True)
