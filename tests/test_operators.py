@@ -120,3 +120,40 @@ def test_null_and_value_profiles(spark):
     assert nulls == {"a": (0, 0.0), "b": (1, 33.33)}
     values = {(r.COLUMN, r.VALUE): r.COUNT for r in profile.value_profile(df).collect()}
     assert values == {("a", "1"): 1, ("a", "2"): 2, ("b", None): 1, ("b", "x"): 1, ("b", ""): 1}
+
+
+def test_frame_steps(spark):
+    from weekwise.operators import frames
+
+    df = spark.createDataFrame([("a", 1, 10.0), ("a", 2, 12.0), ("a", 3, None), ("b", 1, 0.0), ("b", 2, 5.0)], "s string, t int, v double")
+    got = {(r.s, r.t): r for r in frames.percent_change(frames.first_difference(df, ["s"], "t", "v"), ["s"], "t", "v").collect()}
+    assert got[("a", 1)].DIFF is None and got[("a", 2)].DIFF == 2.0 and got[("a", 2)].PCT_CHANGE == pytest.approx(20.0)
+    assert got[("b", 2)].PCT_CHANGE is None  # previous value 0
+    base = {(r.s, r.t): (r.DIFF, r.PCT) for r in frames.baseline_change(df, ["s"], "t", "v").collect()}
+    assert base[("a", 2)] == (2.0, pytest.approx(20.0)) and base[("b", 2)] == (5.0, None)
+    run = {(r.s, r.t): r.CUMULATIVE for r in frames.running_sum(df, ["s"], "t", "v").collect()}
+    assert run[("a", 3)] == 22.0 and run[("b", 2)] == 5.0
+    assert frames.rename_columns(df, frames.upper_snake).columns == ["S", "T", "V"]
+    with pytest.raises(ValueError):
+        frames.rename_columns(df, lambda c: "x")
+    assert frames.lookup_value(df, "v", 12.0, "t") == 2
+    with pytest.raises(LookupError):
+        frames.lookup_value(df, "s", "a", "t")
+
+
+def test_mode_counts_and_lists(spark):
+    from weekwise.operators import frames
+
+    df = spark.createDataFrame([("g", "Adult"), ("g", "Baby"), ("g", "Adult"), ("g", "Baby"), ("h", None), ("h", "Senior")], "k string, age string")
+    got = {r.k: r.MODE for r in frames.mode(df, ["k"], "age", order=["Baby", "Young", "Adult", "Senior"]).collect()}
+    assert got == {"g": "Baby", "h": "Senior"}
+    reps = spark.createDataFrame([(1,), (1,), (2,)], "id int")
+    flags = sorted(tuple(r) for r in frames.flag_repeats(reps, ["id"]).collect())
+    assert flags == [(1, 2, False), (1, 2, True), (2, 1, True)]
+    coc = {r.N: r.KEYS for r in frames.count_of_counts(spark.createDataFrame([("o", 1), ("o", 2), ("o", 2), ("p", 3)], "k string, i int"), "k", "i", "N", "KEYS").collect()}
+    assert coc == {2: 1, 1: 1}
+    lists = {r.ITEM: (r.KEYS, r.KEYS_COUNT) for r in frames.invert_lists(
+        spark.createDataFrame([("p1", "Chile, Peru"), ("p2", "Peru")], "k string, c string"), "k", "c", ",", "ITEM", "KEYS").collect()}
+    assert lists == {"Chile": (["p1"], 1), "Peru": (["p1", "p2"], 2)}
+    pace = spark.createDataFrame([("7:30",), ("bad",)], "p string").select(frames.parse_pace_minutes("p")).collect()
+    assert [r[0] for r in pace] == [7.5, None]

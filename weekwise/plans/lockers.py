@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from weekwise.functions.dates import WEEKDAYS, iso_weekday, parse_wallclock, period_start
 from weekwise.functions.numbers import pct, truncate_to_long
 from weekwise.functions.text import before_first, last_token, recode
+from weekwise.operators.frames import running_sum
 from weekwise.operators.joins import checked_broadcast
 from weekwise.operators.selection import normalize_selection
 from weekwise.sources.cache import count_rows, materialize
@@ -109,8 +110,7 @@ def cumulative_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = dated(spark, data_dir).groupBy("BOROUGH", F.to_date("DELIVERY_DATE").alias("DAY")).agg(
         F.count(F.lit(1)).alias("DAILY")
     )
-    w = Window.partitionBy("BOROUGH").orderBy("DAY").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return daily.withColumn("CUMULATIVE", F.sum("DAILY").over(w))
+    return running_sum(daily, ["BOROUGH"], "DAY", "DAILY")
 
 
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +141,7 @@ def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_projection(spark: SparkSession, data_dir: str, base_year: int = 2024) -> DataFrame:
     """Yearly rentals plus a projected next year: c(b) + 0.5 x (c(b) - c(b-2))."""
     yearly = dated(spark, data_dir).groupBy(F.year("DELIVERY_DATE").alias("YEAR")).agg(F.count(F.lit(1)).alias("RENTALS"))
+
     def c(y: int):
         return F.coalesce(F.sum(F.when(F.col("YEAR") == y, F.col("RENTALS"))), F.lit(0))
 

@@ -11,12 +11,12 @@ stored silently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekwise.functions.dates import parse_month_year
-from weekwise.functions.numbers import pct
 from weekwise.functions.text import point_coordinates, remove_first_literal, snake_name
+from weekwise.operators.frames import first_difference, percent_change
 from weekwise.operators.quantiles import approx_quantiles
 from weekwise.operators.ranking import rank_all, sort_cols, top_and_bottom
 from weekwise.operators.reshape import pivot
@@ -144,8 +144,8 @@ def yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     yearly = port_clean_cache(spark, data_dir).groupBy("BORDER", F.year("DATE").cast("int").alias("YEAR")).agg(
         F.sum("ENTRY_NUM").alias("TOTAL")
     )
-    prev = F.lag("TOTAL").over(Window.partitionBy("BORDER").orderBy("YEAR"))
-    return yearly.select("BORDER", "YEAR", "TOTAL", (F.col("TOTAL") - prev).alias("DIFF"), pct(F.col("TOTAL") - prev, prev).alias("PCT_CHANGE"))
+    out = percent_change(first_difference(yearly, ["BORDER"], "YEAR", "TOTAL"), ["BORDER"], "YEAR", "TOTAL")
+    return out.select("BORDER", "YEAR", "TOTAL", "DIFF", "PCT_CHANGE")
 
 
 def state_summary(spark: SparkSession, data_dir: str, top: int = 15) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from weekwise.functions.dates import month_abbr, parse_date, period_start
 from weekwise.functions.numbers import pct, sum_or_zero
 from weekwise.functions.text import before_first, parse_number
+from weekwise.operators.frames import above_mean, running_sum
 from weekwise.operators.joins import checked_broadcast, unique_on
 from weekwise.operators.quantiles import exact_median
 from weekwise.operators.reshape import pivot
@@ -72,16 +73,14 @@ def monthly_vs_mean(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(sum_or_zero("SALES").cast("double").alias("SALES"))
     )
     # one row per month: the whole series fits one window partition
-    mean = F.avg("SALES").over(Window.partitionBy())
-    return monthly.select("MONTH", "SALES", mean.alias("MEAN")).withColumn("ABOVE_MEAN", F.col("SALES") > F.col("MEAN"))
+    return above_mean(monthly, "SALES").select("MONTH", "SALES", "MEAN", "ABOVE_MEAN")
 
 
 def _cumulative(lines: DataFrame, series: list[str]) -> DataFrame:
     monthly = lines.groupBy(*series, period_start("DATE", "month").alias("MONTH")).agg(
         sum_or_zero("SALES").cast("double").alias("MONTH_SALES")
     )
-    w = Window.partitionBy(*series).orderBy("MONTH").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return monthly.withColumn("CUMULATIVE", F.sum("MONTH_SALES").over(w))
+    return running_sum(monthly, series, "MONTH", "MONTH_SALES")
 
 
 def cumulative_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
