@@ -50,10 +50,13 @@ def daily_counts(counts: DataFrame, counters: DataFrame) -> DataFrame:
 def bike_clean_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily passages per counter with position, total and names; stored once."""
     seen = count_rows("bike_counts")
-    counts = read_table(spark, data_dir, "bike_counts").observe(seen, F.count(F.lit(1)).alias("rows"))
-    counters = read_table(spark, data_dir, "bike_counters")
+
+    def build() -> DataFrame:
+        counts = read_table(spark, data_dir, "bike_counts").observe(seen, F.count(F.lit(1)).alias("rows"))
+        return daily_counts(counts, read_table(spark, data_dir, "bike_counters"))
+
     inputs = [table_path(data_dir, "bike_counts"), table_path(data_dir, "bike_counters")]
-    return materialize(spark, "bike_daily", daily_counts(counts, counters), inputs=inputs, read_observation=seen).select(
+    return materialize(spark, "bike_daily", build, inputs=inputs, read_observation=seen).select(
         *DAILY_COLUMNS
     )
 

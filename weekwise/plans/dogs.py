@@ -62,11 +62,15 @@ def clean_listing_rows(raw: DataFrame) -> DataFrame:
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = count_rows("dog_listings")
-    raw = read_table(spark, data_dir, "dog_listings").observe(seen, F.count(F.lit(1)).alias("rows"))
+
+    def build() -> DataFrame:
+        raw = read_table(spark, data_dir, "dog_listings").observe(seen, F.count(F.lit(1)).alias("rows"))
+        return clean_listing_rows(raw)
+
     return materialize(
         spark,
         "dog_clean",
-        clean_listing_rows(raw),
+        build,
         inputs=[table_path(data_dir, "dog_listings")],
         partition_by=["QUARANTINED"],
         read_observation=seen,

@@ -51,9 +51,13 @@ def long_series(wide: DataFrame, indicator: str) -> DataFrame:
 def life_expectancy_cache(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR) -> DataFrame:
     """One indicator's yearly series per area, stored long once and reused."""
     seen = count_rows("life_expectancy")
-    wide = read_table(spark, data_dir, "life_expectancy").observe(seen, F.count(F.lit(1)).alias("rows"))
+
+    def build() -> DataFrame:
+        wide = read_table(spark, data_dir, "life_expectancy").observe(seen, F.count(F.lit(1)).alias("rows"))
+        return long_series(wide, indicator)
+
     return materialize(
-        spark, "life_series", long_series(wide, indicator), inputs=[table_path(data_dir, "life_expectancy")],
+        spark, "life_series", build, inputs=[table_path(data_dir, "life_expectancy")],
         params={"indicator": indicator}, read_observation=seen,
     ).select(*SERIES_COLUMNS)
 

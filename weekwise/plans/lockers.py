@@ -59,7 +59,7 @@ def with_address_counts(rows: DataFrame) -> DataFrame:
         "RENTAL_COUNT",
         F.when(F.col("ADDRESS").isNull(), F.lit(0)).otherwise(F.sum("LOCKER_COUNT").over(Window.partitionBy("ADDRESS"))).cast("bigint"),
     )
-    counts = checked_broadcast(per_door.withColumnsRenamed({"ADDRESS": "_a", "LOCKER_BOX_DOOR": "_d"}), persist=True)
+    counts = checked_broadcast(per_door.withColumnsRenamed({"ADDRESS": "_a", "LOCKER_BOX_DOOR": "_d"}))
     same_key = rows["ADDRESS"].eqNullSafe(F.col("_a")) & rows["LOCKER_BOX_DOOR"].eqNullSafe(F.col("_d"))
     return rows.join(counts, same_key, "left").select(*CLEAN_COLUMNS, "LOCKER_BOX_DOOR")
 
@@ -67,11 +67,12 @@ def with_address_counts(rows: DataFrame) -> DataFrame:
 def stored_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored clean table (clean columns plus the raw box door)."""
     seen = count_rows("locker_rentals")
-    raw = read_table(spark, data_dir, "locker_rentals").observe(seen, F.count(F.lit(1)).alias("rows"))
-    cleaned = with_address_counts(clean_rows(raw))
-    return materialize(
-        spark, "locker_clean", cleaned, inputs=[table_path(data_dir, "locker_rentals")], read_observation=seen
-    )
+
+    def build() -> DataFrame:
+        raw = read_table(spark, data_dir, "locker_rentals").observe(seen, F.count(F.lit(1)).alias("rows"))
+        return with_address_counts(clean_rows(raw))
+
+    return materialize(spark, "locker_clean", build, inputs=[table_path(data_dir, "locker_rentals")], read_observation=seen)
 
 
 def locker_clean_cache(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,10 +78,13 @@ def port_clean_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     so a bad border fails the job and never reaches the stored table.
     """
     seen = count_rows("port_crossings")
-    raw = read_table(spark, data_dir, "port_crossings").observe(seen, F.count(F.lit(1)).alias("rows"))
-    grouped = require_borders(group_entries(clean_row_values(usable_rows(raw))))
+
+    def build() -> DataFrame:
+        raw = read_table(spark, data_dir, "port_crossings").observe(seen, F.count(F.lit(1)).alias("rows"))
+        return require_borders(group_entries(clean_row_values(usable_rows(raw))))
+
     path = table_path(data_dir, "port_crossings")
-    stored = materialize(spark, "port_clean", grouped, inputs=[path], read_observation=seen)
+    stored = materialize(spark, "port_clean", build, inputs=[path], read_observation=seen)
     return stored.select(*GROUP_KEYS, "ENTRY_NUM")
 
 

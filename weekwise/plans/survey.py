@@ -108,10 +108,13 @@ def to_long(kept: DataFrame) -> DataFrame:
 def survey_clean_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long survey rows with fractional weights, stored once as Parquet and reused."""
     seen = count_rows("survey_responses")
-    raw = responses(spark, data_dir).observe(seen, F.count(F.lit(1)).alias("rows"))
+
+    def build() -> DataFrame:
+        raw = responses(spark, data_dir).observe(seen, F.count(F.lit(1)).alias("rows"))
+        return to_long(kept_respondents(raw))
+
     return materialize(
-        spark, "survey_long", to_long(kept_respondents(raw)), inputs=[table_path(data_dir, "survey_responses")],
-        read_observation=seen,
+        spark, "survey_long", build, inputs=[table_path(data_dir, "survey_responses")], read_observation=seen
     ).select(*LONG_COLUMNS)
 
 

@@ -15,6 +15,7 @@ import hashlib
 import json
 import logging
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -77,7 +78,7 @@ def cached_table_path(spark: SparkSession, name: str, inputs: list[str], params:
 def materialize(
     spark: SparkSession,
     name: str,
-    df: DataFrame,
+    build: Callable[[], DataFrame] | DataFrame,
     *,
     inputs: list[str],
     params: dict | None = None,
@@ -85,9 +86,11 @@ def materialize(
     partition_by: list[str] | None = None,
     read_observation: Observation | None = None,
 ) -> DataFrame:
-    """Write ``df`` once under a key of its inputs, then always read it back.
+    """Write the built table once under a key of its inputs, then always read it back.
 
-    ``read_observation`` may be attached by the caller to the raw input
+    ``build`` is called only when no stored copy exists, so a rerun does no
+    work on the raw input at all (not even size checks of join sides).
+    ``read_observation`` may be attached by the builder to the raw input
     (``raw.observe(obs, count(1).alias('rows'))``) to report rows read.
     """
     target = cached_table_path(spark, name, inputs, params, root)
@@ -97,6 +100,7 @@ def materialize(
         LOG.info("%s: reusing %s", name, target)
         return spark.read.parquet(target)
 
+    df = build() if callable(build) else build
     staging = f"{target}.staging-{uuid.uuid4().hex}"
     written = Observation(f"{name}_written_{uuid.uuid4().hex[:8]}")
     writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
