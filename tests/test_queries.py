@@ -68,6 +68,11 @@ CASES = {
     "life_normalised_series": (life.normalised_series, life.NORMALISED_SERIES_SQL),
     "life_decade_distribution": (life.decade_distribution, life.DECADE_DISTRIBUTION_SQL),
     "life_mean_gain_top_bottom": (life.mean_gain_top_bottom, life.MEAN_GAIN_TOP_BOTTOM_SQL),
+    "survey_clean_long": (survey.survey_clean_long, survey.SURVEY_LONG_SQL),
+    "survey_option_pareto": (survey.option_pareto, survey.OPTION_PARETO_SQL),
+    "survey_gender_barbell": (survey.gender_barbell, survey.GENDER_BARBELL_SQL),
+    "survey_multi_choice_stats": (survey.multi_choice_stats, survey.MULTI_CHOICE_STATS_SQL),
+    "survey_question_stats": (survey.question_stats, survey.QUESTION_STATS_SQL),
     "survey_experience_histogram": (survey.experience_histogram, survey.EXPERIENCE_HISTOGRAM_SQL),
     "survey_country_counts": (survey.country_counts, survey.COUNTRY_COUNTS_SQL),
     "survey_single_choice_stats": (survey.single_choice_stats, survey.SINGLE_CHOICE_STATS_SQL),

@@ -384,3 +384,70 @@ MASK_SUBSET_SQL = """
 SELECT resp_id AS RESP_ID FROM survey_responses
 WHERE (coalesce(q02_gender = 'Woman', false) AND q62_helix IS NOT NULL) OR NOT coalesce(q70_accuracy = 'Very satisfied', false)
 """
+
+# Option columns of the three multi-choice questions of the export, in table order.
+_OPTIONS = {
+    "q44_": ["q44_python", "q44_javascript", "q44_typescript", "q44_java", "q44_c_cpp", "q44_csharp", "q44_go",
+             "q44_rust", "q44_sql", "q44_r", "q44_other"],
+    "q62_": ["q62_helix", "q62_orbit", "q62_nimbus", "q62_lumen", "q62_tessel", "q62_brightline", "q62_none"],
+    "q63_": ["q63_completion", "q63_explain", "q63_debug", "q63_tests", "q63_docs", "q63_refactor", "q63_review",
+             "q63_learn"],
+}
+
+
+def _opts_sql(prefix: str) -> str:
+    return "list_filter([" + ", ".join(_OPTIONS[prefix]) + "], lambda x: x IS NOT NULL)"
+
+
+def _one_or_null(col: str) -> str:
+    return f"CASE WHEN len({col}) = 0 THEN [NULL::VARCHAR] ELSE {col} END"
+
+
+def _wt(col: str) -> str:
+    return f"CASE WHEN len({col}) > 0 THEN 1.0 / len({col}) ELSE 0.0 END"
+
+
+SURVEY_LONG_SQL = f"""
+WITH k AS (SELECT *, {_opts_sql("q44_")} AS langs, {_opts_sql("q62_")} AS assts, {_opts_sql("q63_")} AS feats
+           FROM ({KEPT_RESPONDENTS_SQL}))
+SELECT RESP_ID, COUNTRY, GENDER, AGE_RANGE, EDUCATION, JOB_LEVEL, YEARS_EXPERIENCE,
+       a.CS_LANG, len(langs)::INT AS CS_LANG_COUNT, {_wt("langs")} AS CS_LANG_WT,
+       b.AI_ASST, len(assts)::INT AS AI_ASST_COUNT, {_wt("assts")} AS AI_ASST_WT,
+       c.AI_FEATURE, len(feats)::INT AS AI_FEATURE_COUNT, {_wt("feats")} AS AI_FEATURE_WT, WEIGHT
+FROM k
+CROSS JOIN LATERAL (SELECT unnest({_one_or_null("k.langs")}) AS CS_LANG) a
+CROSS JOIN LATERAL (SELECT unnest({_one_or_null("k.assts")}) AS AI_ASST) b
+CROSS JOIN LATERAL (SELECT unnest({_one_or_null("k.feats")}) AS AI_FEATURE) c
+"""
+
+_WEIGHTS_Q62 = f"""
+SELECT GENDER, unnest(opts) AS OPTION, 1.0 / len(opts) AS W
+FROM (SELECT *, {_opts_sql("q62_")} AS opts FROM ({KEPT_RESPONDENTS_SQL})) WHERE len(opts) > 0
+"""
+
+OPTION_PARETO_SQL = f"""
+WITH s AS (SELECT OPTION, sum(W) AS SCORE FROM ({_WEIGHTS_Q62}) GROUP BY 1),
+     r AS (SELECT *, row_number() OVER (ORDER BY SCORE DESC, OPTION) AS RANK, 100 * SCORE / sum(SCORE) OVER () AS PCT FROM s)
+SELECT RANK::INT AS RANK, OPTION, SCORE, PCT, sum(PCT) OVER (ORDER BY RANK) AS CUM_PCT FROM r WHERE RANK <= 10
+"""
+
+GENDER_BARBELL_SQL = f"""
+WITH w AS ({_WEIGHTS_Q62}),
+     g AS (SELECT OPTION, sum(W) FILTER (WHERE GENDER = 'Man') AS m, sum(W) FILTER (WHERE GENDER = 'Woman') AS f FROM w GROUP BY 1),
+     p AS (SELECT RANK, OPTION FROM ({OPTION_PARETO_SQL}))
+SELECT p.RANK, p.OPTION, 100 * coalesce(g.m, 0) / (SELECT sum(m) FROM g) AS MAN_PCT,
+       100 * coalesce(g.f, 0) / (SELECT sum(f) FROM g) AS WOMAN_PCT
+FROM p LEFT JOIN g USING (OPTION)
+"""
+
+_BASE_Q62 = "(" + " OR ".join(f"{c} IS NOT NULL" for c in _OPTIONS["q62_"]) + ")"
+
+MULTI_CHOICE_STATS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c[4:]}' AS OPTION, count({c}) AS COUNT, coalesce(sum(weight) FILTER (WHERE {c} IS NOT NULL), 0) AS WEIGHTED, "
+    f"round(100.0 * count({c}) / count(*) FILTER (WHERE {_BASE_Q62}), 1) AS PCT, "
+    f"round(100.0 * coalesce(sum(weight) FILTER (WHERE {c} IS NOT NULL), 0) / sum(weight) FILTER (WHERE {_BASE_Q62}), 1) AS WEIGHTED_PCT "
+    "FROM survey_responses"
+    for c in _OPTIONS["q62_"]
+)
+
+QUESTION_STATS_SQL = f"SELECT 'multi' AS QTYPE, NULL::VARCHAR AS ITEM, * FROM ({MULTI_CHOICE_STATS_SQL})"
