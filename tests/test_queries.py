@@ -61,6 +61,10 @@ CASES = {
     "sales_country_totals": (sales.country_totals, sales.COUNTRY_TOTALS_SQL),
     "sales_country_share_by_year": (sales.country_share_by_year, sales.COUNTRY_SHARE_BY_YEAR_SQL),
     "sales_median_by_country": (sales.median_by_country, sales.MEDIAN_BY_COUNTRY_SQL),
+    "sales_segment_country_grid": (sales.segment_country_grid, sales.SEGMENT_COUNTRY_GRID_SQL),
+    "sales_top_products_per_subcategory": (sales.top_products_per_subcategory, sales.TOP_PRODUCTS_PER_SUBCATEGORY_SQL),
+    "locker_repeated_reservations": (lockers.repeated_reservations, lockers.REPEATED_RESERVATIONS_SQL),
+    "port_ports_per_state": (ports.ports_per_state, ports.PORTS_PER_STATE_SQL),
     "life_expectancy_cache": (life.life_expectancy_cache, life.LIFE_SERIES_SQL),
     "life_linear_trend": (life.linear_trend, life.LINEAR_TREND_SQL),
     "life_regional_medians": (life.regional_medians, life.REGIONAL_MEDIANS_SQL),

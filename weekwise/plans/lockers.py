@@ -167,6 +167,13 @@ def map_by_address(spark: SparkSession, data_dir: str, boroughs: list[str] | Non
     )
 
 
+def repeated_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reservation ids exported more than once, with their number of copies (a load check)."""
+    raw = read_table(spark, data_dir, "locker_rentals")
+    copies = raw.groupBy(F.col("reservation_id").alias("RESERVATION_ID")).agg(F.count(F.lit(1)).alias("COPIES"))
+    return copies.where(F.col("COPIES") > 1)
+
+
 def distinct_doors_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct (locker, door) pairs per borough from a HyperLogLog++ sketch."""
     raw = read_table(spark, data_dir, "locker_rentals")
@@ -243,3 +250,7 @@ FROM locker_rentals WHERE try_strptime(delivery_date, '%m/%d/%Y %H:%M') IS NOT N
 STREAM_DEDUPE_SQL = "SELECT DISTINCT * FROM locker_rentals"
 
 STREAM_RUNNING_BY_LOCKER_SQL = "SELECT locker_name AS LOCKER_NAME, count(*) AS RENTALS FROM locker_rentals GROUP BY 1"
+
+REPEATED_RESERVATIONS_SQL = """
+SELECT reservation_id AS RESERVATION_ID, count(*) AS COPIES FROM locker_rentals GROUP BY 1 HAVING count(*) > 1
+"""

@@ -198,6 +198,13 @@ def clean_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.crossJoin(grouped).select(cells)
 
 
+def ports_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, the sorted list of its cleaned ports and their number (state -> ports menu)."""
+    rows = port_clean_cache(spark, data_dir).select("STATE", "PORT").distinct()
+    out = rows.groupBy("STATE").agg(F.array_sort(F.collect_list("PORT")).alias("PORTS"))
+    return out.withColumn("PORT_COUNT", F.size("PORTS"))
+
+
 def value_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of positive values per measure."""
     raw = read_table(spark, data_dir, "port_crossings").where(F.col("value").isNotNull() & (F.col("value") > 0))
@@ -282,3 +289,7 @@ MEASURE_YEAR_PIVOT_SQL = (
     + ", ".join(f"sum(value) FILTER (WHERE measure = '{m}') AS {snake_name(m)}" for m in MEASURES)
     + " FROM port_crossings WHERE value IS NOT NULL GROUP BY 1"
 )
+
+PORTS_PER_STATE_SQL = f"""
+SELECT STATE, list_sort(list(DISTINCT PORT)) AS PORTS, count(DISTINCT PORT) AS PORT_COUNT FROM ({PORT_CLEAN_SQL}) GROUP BY 1
+"""

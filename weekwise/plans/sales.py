@@ -19,6 +19,7 @@ from weekwise.functions.text import before_first, parse_number
 from weekwise.operators.frames import above_mean, running_sum
 from weekwise.operators.joins import checked_broadcast, unique_on
 from weekwise.operators.quantiles import exact_median
+from weekwise.operators.ranking import top_n_per_group
 from weekwise.operators.reshape import pivot
 from weekwise.operators.stats import equal_width_histogram
 from weekwise.sources.tables import read_table
@@ -157,6 +158,33 @@ def month_year_pivot(spark: SparkSession, data_dir: str, country: str | None = N
     return table.select("MONTH", month_abbr("MONTH").alias("MONTH_NAME"), *[f"Y{y}" for y in years])
 
 
+SEGMENTS = ["Consumer", "Corporate", "Home Office"]
+
+
+def segment_country_grid(spark: SparkSession, data_dir: str, segments: list[str] = SEGMENTS) -> DataFrame:
+    """Sales grid: one row per country, one column per customer segment (null when none)."""
+    lines = dated_lines(spark, data_dir)
+    table = pivot(lines, ["COUNTRY"], "SEGMENT", list(segments), F.sum("SALES"), names=lambda s: s.upper().replace(" ", "_"))
+    return table.select("COUNTRY", *[s.upper().replace(" ", "_") for s in segments])
+
+
+def top_products_per_subcategory(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """The n best-selling products of every sub-category (ties by product name).
+
+    Product totals are partial aggregates; the per-sub-category limit runs
+    before the shuffle, so a sub-category with most of the lines costs no more
+    than the others.
+    """
+    orders = read_table(spark, data_dir, "store_orders")
+    lines = orders.select("sub_category", "product_name", parse_number("sales", strip=",").alias("SALES"))
+    totals = lines.groupBy(F.col("sub_category").alias("SUB_CATEGORY"), F.col("product_name").alias("PRODUCT")).agg(
+        sum_or_zero("SALES").cast("double").alias("SALES")
+    )
+    order = [F.col("SALES").desc(), F.col("PRODUCT").asc_nulls_last()]
+    top = top_n_per_group(totals, ["SUB_CATEGORY"], order, n)
+    return top.select("SUB_CATEGORY", F.col("RANK").cast("int"), "PRODUCT", "SALES")
+
+
 # Reference SQL (DuckDB dialect) stating what the queries above return.
 
 SALES_CLEAN_SQL = """
@@ -231,3 +259,18 @@ SELECT month(DATE)::INT AS MONTH, strftime(min(DATE), '%b') AS MONTH_NAME,
        CASE WHEN count(*) FILTER (WHERE year(DATE) = 2024) > 0 THEN coalesce(sum(SALES) FILTER (WHERE year(DATE) = 2024), 0) END AS Y2024
 FROM {_LINES} GROUP BY 1
 """
+
+SEGMENT_COUNTRY_GRID_SQL = f"""
+SELECT COUNTRY, sum(SALES) FILTER (WHERE SEGMENT = 'Consumer') AS CONSUMER,
+       sum(SALES) FILTER (WHERE SEGMENT = 'Corporate') AS CORPORATE,
+       sum(SALES) FILTER (WHERE SEGMENT = 'Home Office') AS HOME_OFFICE
+FROM {_LINES} GROUP BY 1
+"""
+
+TOP_PRODUCTS_PER_SUBCATEGORY_SQL = """
+WITH t AS (SELECT sub_category AS SUB_CATEGORY, product_name AS PRODUCT,
+                  coalesce(sum(TRY_CAST(NULLIF(replace(sales, ',', ''), '') AS DOUBLE)), 0) AS SALES
+           FROM store_orders GROUP BY 1, 2),
+     r AS (SELECT *, row_number() OVER (PARTITION BY SUB_CATEGORY ORDER BY SALES DESC, PRODUCT NULLS LAST) AS RANK FROM t)
+SELECT SUB_CATEGORY, RANK::INT AS RANK, PRODUCT, SALES FROM r WHERE RANK <= 3
+"""
