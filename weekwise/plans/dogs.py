@@ -163,14 +163,17 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def random_sample(spark: SparkSession, data_dir: str, n: int = 10, seed: int = 7) -> DataFrame:
-    """A reproducible sample of n raw rows.
+    """A reproducible sample of n raw rows for a quick look.
 
     Each row gets a seeded hash of its position (file and offset inside the
     file, which Parquet scans expose as metadata) and the n smallest keys are
-    taken with a take-ordered plan, so no row is favoured and the same seed
-    on the same table always draws the same rows.
+    taken with a take-ordered plan (n rows kept per task), so no row is
+    favoured and the same seed on the same table always draws the same rows.
+    When n reaches the row count the whole table is returned.
     """
     raw = read_table(spark, data_dir, "dog_listings")
+    if n >= raw.count():
+        return raw
     meta = F.col("_metadata")
     keyed = raw.withColumn(
         "_key", F.xxhash64(F.lit(seed), meta.getField("file_path"), meta.getField("row_index"))
