@@ -21,6 +21,7 @@ CASES = {
     "grocery_median_price_shift": (grocery.median_price_shift, grocery.MEDIAN_PRICE_SHIFT_SQL),
     "grocery_price_five_number": (grocery.price_five_number, grocery.PRICE_FIVE_NUMBER_SQL),
     "dog_clean_cache": (dogs.dog_clean_cache, dogs.DOG_CLEAN_SQL),
+    "dog_quarantine": (dogs.dog_quarantine, dogs.DOG_QUARANTINE_SQL),
     "dog_selection_summary": (dogs.selection_summary, dogs.SELECTION_SUMMARY_SQL),
     "dog_monthly_postings": (dogs.monthly_postings, dogs.MONTHLY_POSTINGS_SQL),
     "dog_top_names": (dogs.top_names, dogs.TOP_NAMES_SQL),

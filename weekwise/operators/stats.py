@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekwise.operators.joins import checked_broadcast
-
 
 def equal_width_histogram(df: DataFrame, value_col: str, lo: float, hi: float, n: int) -> DataFrame:
     """Counts per equal-width bin between ``lo`` and ``hi``.
@@ -97,9 +95,12 @@ def cosine_to_reference(df: DataFrame, ref: DataFrame, vec_col: str, ref_vec_col
     """Cosine similarity of each row's vector to the single reference vector.
 
     The reference (one row, checked) is broadcast; a zero vector on either
-    side gives 0.
+    side gives 0.  An empty reference gives an empty result.
     """
-    ref1 = checked_broadcast(ref.select(F.col(ref_vec_col).alias("_ref")), max_rows=1)
+    ref1 = ref.select(F.col(ref_vec_col).alias("_ref"))
+    if ref1.limit(2).count() > 1:
+        raise ValueError("the reference must be a single row")
+    ref1 = F.broadcast(ref1)
     a, b = F.col(vec_col), F.col("_ref")
     dot = F.aggregate(F.zip_with(a, b, lambda p, q: p * q), F.lit(0.0), lambda acc, t: acc + t)
     na = F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, t: acc + t * t))

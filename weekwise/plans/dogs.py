@@ -4,9 +4,9 @@
 state, types the zip and the posting stamp, and checks age, sex and size
 against their declared domains.  Rows failing the domain check are not
 dropped silently: cleaning writes every kept row once, partitioned by a
-QUARANTINED flag, so the clean table and the quarantine are two partitions
-of one atomic write, and readers of the clean rows only scan their
-partition.
+STATUS of 'clean' or 'quarantine', so the clean table and the quarantine are
+two partitions of one atomic write, and readers of the clean rows only scan
+their partition.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ CLEAN_COLUMNS = [
 
 
 def clean_listing_rows(raw: DataFrame) -> DataFrame:
-    """Valid name and state only; typed zip, date and time; QUARANTINED flag for domain failures."""
+    """Valid name and state only; typed zip, date and time; STATUS 'quarantine' for domain failures."""
     kept = raw.where(F.col("name").rlike(r"^[A-Za-z\s]+$") & F.col("contact_state").rlike("^[A-Z]{2}$"))
     zip_ = F.when(F.col("contact_zip").rlike("^[0-9]+$"), F.col("contact_zip").try_cast("bigint"))
     return kept.select(
@@ -56,7 +56,7 @@ def clean_listing_rows(raw: DataFrame) -> DataFrame:
         F.col("shots_current").alias("SHOTS_CURRENT"),
         parse_date(first_match("posted", r"([0-9]{4}-[0-9]{2}-[0-9]{2})"), "yyyy-MM-dd").alias("DATE"),
         first_match("posted", r"([0-9]{2}:[0-9]{2}:[0-9]{2})").alias("TIME"),
-        (~all_in_domain(DOMAINS)).alias("QUARANTINED"),
+        F.when(all_in_domain(DOMAINS), F.lit("clean")).otherwise(F.lit("quarantine")).alias("STATUS"),
     )
 
 
@@ -72,19 +72,19 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
         "dog_clean",
         build,
         inputs=[table_path(data_dir, "dog_listings")],
-        partition_by=["QUARANTINED"],
+        partition_by=["STATUS"],
         read_observation=seen,
     )
 
 
 def dog_clean_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned listings (quarantined rows excluded), stored once and reused."""
-    return _stored(spark, data_dir).where(~F.col("QUARANTINED")).select(*CLEAN_COLUMNS)
+    return _stored(spark, data_dir).where(F.col("STATUS") == "clean").select(*CLEAN_COLUMNS)
 
 
 def dog_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept listings whose age, sex or size is outside its domain."""
-    return _stored(spark, data_dir).where(F.col("QUARANTINED")).select(*CLEAN_COLUMNS)
+    return _stored(spark, data_dir).where(F.col("STATUS") == "quarantine").select(*CLEAN_COLUMNS)
 
 
 def domain_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,3 +258,12 @@ WITH cells AS (
 SELECT c AS "COLUMN", v AS "VALUE", count(*) AS COUNT, 100.0 * count(*) / (SELECT count(*) FROM dog_listings) AS PCT
 FROM cells GROUP BY ALL
 """
+
+DOG_QUARANTINE_SQL = DOG_CLEAN_SQL.replace(
+    """  AND (age IS NULL OR age IN ('Baby', 'Young', 'Adult', 'Senior'))
+  AND (sex IS NULL OR sex IN ('Male', 'Female', 'Unknown'))
+  AND (size IS NULL OR size IN ('Small', 'Medium', 'Large', 'Extra Large'))""",
+    """  AND NOT ((age IS NULL OR age IN ('Baby', 'Young', 'Adult', 'Senior'))
+  AND (sex IS NULL OR sex IN ('Male', 'Female', 'Unknown'))
+  AND (size IS NULL OR size IN ('Small', 'Medium', 'Large', 'Extra Large')))""",
+)

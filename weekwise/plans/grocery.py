@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 
 from weekwise.functions.numbers import count_true
 from weekwise.functions.text import title_case
-from weekwise.operators.joins import checked_broadcast
 from weekwise.operators.quantiles import exact_median, five_number_summary
 from weekwise.operators.ranking import sort_cols, top_k
 from weekwise.operators.reshape import record_view
-from weekwise.operators.stats import min_max_scale
+from weekwise.operators.stats import cosine_to_reference, min_max_scale
 from weekwise.sources.tables import read_table
 
 # Nutrient columns per serving, in table order.
@@ -131,13 +130,9 @@ def similar_products(spark: SparkSession, data_dir: str, product_id: int = 1, k:
     scaled = min_max_scale(cand, NUTRIENTS, suffix="_s").select(
         "product_id", "name", "brand", "price", F.array(*[F.col(f"{c}_s").cast("double") for c in NUTRIENTS]).alias("_v")
     )
-    ref = checked_broadcast(scaled.where(F.col("product_id") == F.lit(product_id)).select(F.col("_v").alias("_r")), max_rows=1)
-    a, b = F.col("_v"), F.col("_r")
-    dot = F.aggregate(F.zip_with(a, b, lambda p, q: p * q), F.lit(0.0), lambda acc, t: acc + t)
-    na = F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, t: acc + t * t))
-    nb = F.sqrt(F.aggregate(b, F.lit(0.0), lambda acc, t: acc + t * t))
-    sim = F.when((na == 0) | (nb == 0), F.lit(0.0)).otherwise(dot / (na * nb))
-    scored = scaled.where(F.col("product_id") != F.lit(product_id)).join(ref, how="inner").withColumn("SIMILARITY", sim)
+    ref = scaled.where(F.col("product_id") == F.lit(product_id))
+    others = scaled.where(F.col("product_id") != F.lit(product_id))
+    scored = cosine_to_reference(others, ref, "_v", "_v")
     best = top_k(scored, sort_cols([("SIMILARITY", False), ("product_id", True)]), k)
     return best.select(
         F.col("RANK").cast("int"), F.col("product_id").alias("PRODUCT_ID"), F.col("name").alias("NAME"),

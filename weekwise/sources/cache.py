@@ -26,7 +26,7 @@ from weekwise.session import shared_dir
 LOG = logging.getLogger("weekwise.cache")
 
 # Bump when the meaning of a stored table changes, so old copies are ignored.
-FORMAT_VERSION = 1
+FORMAT_VERSION = 2
 
 
 @dataclass
