@@ -25,7 +25,8 @@ def test_parquet_and_csv_round_trip(spark, scratch, sf):
     pq = os.path.join(scratch, "codes_pq")
     tables.write_parquet(df, pq, partition_by=["is_aggregate"])
     # partition values come back as text unless they look numeric or like dates
-    back = spark.read.parquet(pq).withColumn("is_aggregate", spark.read.parquet(pq)["is_aggregate"].cast("boolean")).select(*df.columns)
+    stored = spark.read.parquet(pq)
+    back = stored.withColumn("is_aggregate", stored["is_aggregate"].cast("boolean")).select(*df.columns)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
     out = os.path.join(scratch, "codes_csv")
     tables.write_csv(df.select("country_code", "country_name"), out)
