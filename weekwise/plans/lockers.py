@@ -117,25 +117,28 @@ def cumulative_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rentals per calendar day of each weekday between the first and last delivery.
 
-    The number of days of each weekday in the span is computed arithmetically
-    from the span's first day and length (no calendar table).
+    One aggregate gives the span and the rentals of each weekday; the number
+    of days of each weekday in the span follows arithmetically from the
+    span's first day and length, so no calendar table is built.
     """
     days = dated(spark, data_dir).select(F.to_date("DELIVERY_DATE").alias("DAY"))
     per_day = days.groupBy("DAY").agg(F.count(F.lit(1)).alias("_n"))
-    span = per_day.agg(F.min("DAY").alias("_first"), F.max("DAY").alias("_last"))
-    rentals = per_day.groupBy(iso_weekday("DAY").alias("WEEKDAY_NUM")).agg(F.sum("_n").alias("RENTALS"))
-    weekdays = per_day.sparkSession.createDataFrame(
-        [(i + 1, name) for i, name in enumerate(WEEKDAYS)], "WEEKDAY_NUM int, WEEKDAY string"
+    wd = iso_weekday("DAY")
+    summary = per_day.agg(
+        F.min("DAY").alias("_first"),
+        F.max("DAY").alias("_last"),
+        *[F.coalesce(F.sum(F.when(wd == i + 1, F.col("_n"))), F.lit(0)).alias(f"_r{i + 1}") for i in range(7)],
+    )
+    weekdays = F.inline(
+        F.array(*[F.struct(F.lit(name).alias("WEEKDAY"), F.lit(i + 1).alias("WEEKDAY_NUM"), F.col(f"_r{i + 1}").alias("RENTALS"))
+                  for i, name in enumerate(WEEKDAYS)])
     )
     total = F.datediff("_last", "_first") + 1
     offset = (F.col("WEEKDAY_NUM") - iso_weekday("_first") + 7) % 7
     n_days = (F.floor(total / 7) + F.when(offset < total % 7, 1).otherwise(0)).cast("bigint")
-    out = weekdays.crossJoin(span).join(rentals, "WEEKDAY_NUM", "left")
+    out = summary.select("_first", "_last", weekdays)
     return out.select(
-        "WEEKDAY",
-        "WEEKDAY_NUM",
-        F.coalesce("RENTALS", F.lit(0)).cast("bigint").alias("RENTALS"),
-        n_days.alias("DAYS"),
+        "WEEKDAY", F.col("WEEKDAY_NUM").cast("int"), F.col("RENTALS").cast("bigint"), n_days.alias("DAYS")
     ).withColumn("MEAN_PER_DAY", F.try_divide(F.col("RENTALS").cast("double"), F.col("DAYS")))
 
 
