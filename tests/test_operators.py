@@ -157,3 +157,17 @@ def test_mode_counts_and_lists(spark):
     assert lists == {"Chile": (["p1"], 1), "Peru": (["p1", "p2"], 2)}
     pace = spark.createDataFrame([("7:30",), ("bad",)], "p string").select(frames.parse_pace_minutes("p")).collect()
     assert [r[0] for r in pace] == [7.5, None]
+
+
+def test_narrowed_quantiles_match_numpy_on_large_distinct_groups(spark):
+    rng = random.Random(5)
+    rows = [("a", rng.random() * 1000) for _ in range(40_000)] + [("b", float(v)) for v in [3, 1, 2]] + [("b", None)]
+    rows += [("c", 7.0)] + [("d", 1.0)] * 500 + [("d", 2.0)] * 10
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = {"MIN": 0.0, "Q1": 0.25, "MED": 0.5, "Q3": 0.75, "MAX": 1.0}
+    got = {r.g: r for r in quantiles.exact_quantiles_narrowed(df, ["g"], "v", probs, accuracy=1000).collect()}
+    for g in "abcd":
+        vals = [v for k, v in rows if k == g and v is not None]
+        for name, p in probs.items():
+            assert getattr(got[g], name) == pytest.approx(interp(vals, p)), (g, name)
+        assert got[g].N == len(vals)

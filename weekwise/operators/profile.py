@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weekwise.operators.quantiles import exact_quantiles
+from weekwise.operators.quantiles import exact_quantiles_narrowed
 from weekwise.operators.reshape import labelled_unpivot
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -33,8 +33,10 @@ def null_profile(df: DataFrame, digits: int = 2) -> DataFrame:
 def describe_numeric(df: DataFrame) -> DataFrame:
     """COUNT, NULL_COUNT, MEAN, STD, MIN, Q25, MEDIAN, Q75, MAX per numeric column.
 
-    Moments come from one aggregate; exact quartiles from one grouped
-    value-count pass over the unpivoted numeric cells.
+    Moments come from one aggregate.  Exact quartiles use a sketch to
+    bracket each order statistic and sort only the values inside the
+    brackets, because a single column (an id, a coordinate) can have as many
+    distinct values as rows and must not be sorted in one task.
     """
     cols = numeric_columns(df)
     if not cols:
@@ -56,7 +58,7 @@ def describe_numeric(df: DataFrame) -> DataFrame:
     cells = labelled_unpivot(
         df.select(*[F.col(c).cast("double").alias(c) for c in cols]), [], [(c, c) for c in cols], "COLUMN", "_v"
     )
-    quart = exact_quantiles(cells, ["COLUMN"], "_v", {"MIN": 0.0, "Q25": 0.25, "MEDIAN": 0.5, "Q75": 0.75, "MAX": 1.0}, None)
+    quart = exact_quantiles_narrowed(cells, ["COLUMN"], "_v", {"MIN": 0.0, "Q25": 0.25, "MEDIAN": 0.5, "Q75": 0.75, "MAX": 1.0}, None)
     out = moments.join(quart, "COLUMN", "left")
     return out.select(
         "COLUMN",

@@ -60,6 +60,79 @@ def exact_quantiles(
     return ranked.groupBy(*group_cols).agg(*aggs)
 
 
+def exact_quantiles_narrowed(
+    df: DataFrame,
+    group_cols: list[str],
+    value_col: str,
+    probs: dict[str, float],
+    count_name: str | None = "N",
+    accuracy: int = 20_000,
+) -> DataFrame:
+    """Exact interpolated quantiles for a few very large groups with many distinct values.
+
+    A bounded-memory quantile sketch first brackets every wanted order
+    statistic between two values whose ranks are guaranteed to lie below and
+    above it (rank error of the sketch is at most N/accuracy, and the bracket
+    is wider than that on both sides).  Then one pass counts, per group, the
+    values below each bracket and keeps only the values inside it (about
+    10 N/accuracy rows per bracket); only those are sorted to read off the
+    exact order statistics.  No task ever holds a whole group.  Meant for a
+    handful of groups (the per-group brackets are broadcast); for many small
+    groups :func:`exact_quantiles` is cheaper.
+    """
+    v = F.col(value_col).cast("double")
+    vals = df.where(F.col(value_col).isNotNull()).select(*group_cols, v.alias("_v"))
+    margin = 5.0 / accuracy
+    bounds = []
+    for p in probs.values():
+        bounds += [max(0.0, p - margin), min(1.0, p + margin)]
+    sketch = vals.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", bounds, accuracy).alias("_b")
+    )
+    # a bracket must span a few positions beyond the sketch error; smaller
+    # groups (under about `accuracy` rows) are simply taken whole
+    wide = F.col("_n") * F.lit(margin) >= 4
+    brackets = sketch.select(
+        *group_cols,
+        "_n",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("_p"),
+                        F.lit(float(p)).alias("_prob"),
+                        F.when((F.lit(p - margin) > 0) & wide, F.col("_b")[2 * i]).alias("_lo"),
+                        F.when((F.lit(p + margin) < 1) & wide, F.col("_b")[2 * i + 1]).alias("_hi"),
+                    )
+                    for i, p in enumerate(probs.values())
+                ]
+            )
+        ),
+    )
+    brackets = F.broadcast(brackets)
+    tagged = vals.join(brackets, group_cols, "inner") if group_cols else vals.crossJoin(brackets)
+    below = F.col("_lo").isNotNull() & (F.col("_v") < F.col("_lo"))
+    inside = ~below & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi")))
+    keys = [*group_cols, "_p"]
+    below_counts = tagged.groupBy(*keys).agg(F.count_if(below).alias("_below"))
+    band = tagged.where(inside).select(*keys, "_v", "_n", "_prob")
+    ranked = band.withColumn("_pos", F.row_number().over(Window.partitionBy(*keys).orderBy("_v")) - 1)
+    ranked = ranked.join(below_counts, keys, "inner").withColumn("_pos", F.col("_pos") + F.col("_below"))
+    h = (F.col("_n") - 1).cast("double") * F.col("_prob")
+    picked = ranked.groupBy(*keys).agg(
+        F.max(F.when(F.col("_pos") == F.floor(h), F.col("_v"))).alias("_lo_v"),
+        F.max(F.when(F.col("_pos") == F.ceil(h), F.col("_v"))).alias("_hi_v"),
+        F.max(h - F.floor(h)).alias("_frac"),
+        F.max("_n").alias("_n"),
+    )
+    value = F.when(F.col("_frac") == 0, F.col("_lo_v")).otherwise(F.col("_lo_v") + (F.col("_hi_v") - F.col("_lo_v")) * F.col("_frac"))
+    names = list(probs)
+    aggs = [F.max(F.when(F.col("_p") == i, value)).alias(name) for i, name in enumerate(names)]
+    if count_name:
+        aggs.append(F.max("_n").alias(count_name))
+    return picked.groupBy(*group_cols).agg(*aggs)
+
+
 def exact_median(df: DataFrame, group_cols: list[str], value_col: str, name: str = "MEDIAN", count_name: str | None = None) -> DataFrame:
     return exact_quantiles(df, group_cols, value_col, {name: 0.5}, count_name)
 
