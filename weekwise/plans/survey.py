@@ -94,7 +94,11 @@ def to_long(kept: DataFrame) -> DataFrame:
     """One row per respondent and (language, assistant, feature) combination.
 
     An empty choice contributes one null, so a respondent yields the product
-    of max(count, 1) rows.  The fan-out is per respondent only.
+    of max(count, 1) rows.  The fan-out is per respondent only.  Each *_WT
+    column is 1/count of its own question, so summing one weight over this
+    table counts every answer once per combination of the other two
+    questions; per-question shares (:func:`option_pareto`) therefore weight
+    the respondent's options directly instead of summing this table.
     """
     out = kept
     for name in LONG_QUESTIONS.values():
