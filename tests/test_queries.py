@@ -86,6 +86,10 @@ CASES = {
     "table_null_profile": (profiles.table_null_profile, profiles.NULL_PROFILE_DOGS_SQL),
     "table_describe": (profiles.table_describe, profiles.DESCRIBE_GROCERY_SQL),
     "country_key_differences": (profiles.country_key_differences, profiles.COUNTRY_KEY_DIFFERENCES_SQL),
+    "life_female_male_gap": (life.female_male_gap, life.FEMALE_MALE_GAP_SQL),
+    "port_measure_share_by_border": (ports.measure_share_by_border, ports.MEASURE_SHARE_BY_BORDER_SQL),
+    "sales_weekly_running_mean": (sales.weekly_running_mean, sales.WEEKLY_RUNNING_MEAN_SQL),
+    "survey_weighted_crosstab": (survey.weighted_crosstab, survey.WEIGHTED_CROSSTAB_SQL),
     "locker_stream_daily_counts": (locker_stream.daily_counts, lockers.STREAM_DAILY_COUNTS_SQL),
     "locker_stream_dedupe": (locker_stream.dedupe, lockers.STREAM_DEDUPE_SQL),
     "locker_stream_running_by_locker": (locker_stream.running_by_locker, lockers.STREAM_RUNNING_BY_LOCKER_SQL),

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weekwise.operators.joins import checked_broadcast
+
 FIVE_NUMBERS = {"MIN": 0.0, "Q1": 0.25, "MEDIAN": 0.5, "Q3": 0.75, "MAX": 1.0}
 
 
@@ -76,9 +78,9 @@ def exact_quantiles_narrowed(
     is wider than that on both sides).  Then one pass counts, per group, the
     values below each bracket and keeps only the values inside it (about
     10 N/accuracy rows per bracket); only those are sorted to read off the
-    exact order statistics.  No task ever holds a whole group.  Meant for a
-    handful of groups (the per-group brackets are broadcast); for many small
-    groups :func:`exact_quantiles` is cheaper.
+    exact order statistics.  No task ever holds a whole group.  Best for a
+    handful of large groups (the brackets are then broadcast); with many
+    small groups :func:`exact_quantiles` is cheaper.
     """
     v = F.col(value_col).cast("double")
     vals = df.where(F.col(value_col).isNotNull()).select(*group_cols, v.alias("_v"))
@@ -109,7 +111,7 @@ def exact_quantiles_narrowed(
             )
         ),
     )
-    brackets = F.broadcast(brackets)
+    brackets = checked_broadcast(brackets, max_rows=1_000_000)
     tagged = vals.join(brackets, group_cols, "inner") if group_cols else vals.crossJoin(brackets)
     below = F.col("_lo").isNotNull() & (F.col("_v") < F.col("_lo"))
     inside = ~below & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi")))

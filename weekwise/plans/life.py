@@ -137,6 +137,20 @@ def mean_gain_top_bottom(
     return out.select("END", F.col("RANK").cast("int"), "COUNTRY_CODE", "COUNTRY_NAME", "MEAN", "GAIN", "PCT_GAIN")
 
 
+def female_male_gap(spark: SparkSession, data_dir: str, female: str = "LE.FEM", male: str = "LE.MAL") -> DataFrame:
+    """Yearly gap between the female and male series of each area (female minus male).
+
+    Both series come from their stored long tables and meet in one join on
+    (area, year); years where either value is missing are left out.
+    """
+    fem = life_expectancy_cache(spark, data_dir, female).where(F.col("VALUE").isNotNull())
+    mal = life_expectancy_cache(spark, data_dir, male).where(F.col("VALUE").isNotNull())
+    both = fem.select("COUNTRY_CODE", "COUNTRY_NAME", "YEAR", F.col("VALUE").alias("FEMALE")).join(
+        mal.select("COUNTRY_CODE", "YEAR", F.col("VALUE").alias("MALE")), ["COUNTRY_CODE", "YEAR"], "inner"
+    )
+    return both.withColumn("GAP", F.col("FEMALE") - F.col("MALE")).select("COUNTRY_CODE", "COUNTRY_NAME", "YEAR", "FEMALE", "MALE", "GAP")
+
+
 def _countries(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = read_table(spark, data_dir, "country_codes").where(~F.col("is_aggregate"))
     return codes.select(F.col("country_code").alias("COUNTRY_CODE"), F.col("region").alias("REGION")).dropDuplicates(["COUNTRY_CODE"])
@@ -218,3 +232,10 @@ SELECT s.COUNTRY_CODE, s.YEAR, s.VALUE, rank() OVER (PARTITION BY s.YEAR ORDER B
 FROM ({LIFE_SERIES_SQL}) s JOIN country_codes c ON c.country_code = s.COUNTRY_CODE AND NOT c.is_aggregate
 WHERE s.VALUE IS NOT NULL
 """
+
+FEMALE_MALE_GAP_SQL = f"""
+SELECT f.COUNTRY_CODE, f.COUNTRY_NAME, f.YEAR, f.VALUE AS FEMALE, m.VALUE AS MALE, f.VALUE - m.VALUE AS GAP
+FROM ({LIFE_SERIES_SQL.replace("'LE.TOT'", "'LE.FEM'")}) f
+JOIN ({LIFE_SERIES_SQL.replace("'LE.TOT'", "'LE.MAL'")}) m USING (COUNTRY_CODE, YEAR)
+WHERE f.VALUE IS NOT NULL AND m.VALUE IS NOT NULL
+"""

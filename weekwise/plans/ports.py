@@ -11,7 +11,7 @@ stored silently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekwise.functions.dates import parse_month_year
@@ -198,6 +198,14 @@ def clean_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.crossJoin(grouped).select(cells)
 
 
+def measure_share_by_border(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each measure's share of its border's yearly crossings (kept rows as in the cleaning)."""
+    rows = clean_row_values(usable_rows(read_table(spark, data_dir, "port_crossings")))
+    per = rows.groupBy("BORDER", F.year("DATE").cast("int").alias("YEAR"), "MEASURE").agg(F.sum("ENTRY_NUM").alias("ENTRY_NUM"))
+    total = F.sum("ENTRY_NUM").over(Window.partitionBy("BORDER", "YEAR"))
+    return per.withColumn("SHARE", F.col("ENTRY_NUM") * 100.0 / total)
+
+
 def ports_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state, the sorted list of its cleaned ports and their number (state -> ports menu)."""
     rows = port_clean_cache(spark, data_dir).select("STATE", "PORT").distinct()
@@ -293,3 +301,8 @@ MEASURE_YEAR_PIVOT_SQL = (
 PORTS_PER_STATE_SQL = f"""
 SELECT STATE, list_sort(list(DISTINCT PORT)) AS PORTS, count(DISTINCT PORT) AS PORT_COUNT FROM ({PORT_CLEAN_SQL}) GROUP BY 1
 """
+
+MEASURE_SHARE_BY_BORDER_SQL = f"""
+WITH m AS (SELECT BORDER, year(DATE)::INT AS YEAR, MEASURE, sum(ENTRY_NUM) AS ENTRY_NUM FROM ({_ROW_CLEAN}) GROUP BY 1, 2, 3)
+SELECT *, 100.0 * ENTRY_NUM / sum(ENTRY_NUM) OVER (PARTITION BY BORDER, YEAR) AS SHARE FROM m
+"""

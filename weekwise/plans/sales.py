@@ -185,6 +185,19 @@ def top_products_per_subcategory(spark: SparkSession, data_dir: str, n: int = 3)
     return top.select("SUB_CATEGORY", F.col("RANK").cast("int"), "PRODUCT", "SALES")
 
 
+def weekly_running_mean(spark: SparkSession, data_dir: str, weeks: int = 4) -> DataFrame:
+    """Weekly sales per segment with the mean of the last ``weeks`` weeks having sales.
+
+    The window runs over the weekly series of each segment (a few hundred rows
+    per segment), partitioned by segment.
+    """
+    weekly = dated_lines(spark, data_dir).groupBy("SEGMENT", period_start("DATE", "week").alias("WEEK")).agg(
+        sum_or_zero("SALES").cast("double").alias("SALES")
+    )
+    w = Window.partitionBy("SEGMENT").orderBy("WEEK").rowsBetween(-(weeks - 1), Window.currentRow)
+    return weekly.withColumn("RUNNING_MEAN", F.avg("SALES").over(w))
+
+
 # Reference SQL (DuckDB dialect) stating what the queries above return.
 
 SALES_CLEAN_SQL = """
@@ -274,3 +287,9 @@ WITH t AS (SELECT sub_category AS SUB_CATEGORY, product_name AS PRODUCT,
      r AS (SELECT *, row_number() OVER (PARTITION BY SUB_CATEGORY ORDER BY SALES DESC, PRODUCT NULLS LAST) AS RANK FROM t)
 SELECT SUB_CATEGORY, RANK::INT AS RANK, PRODUCT, SALES FROM r WHERE RANK <= 3
 """
+
+WEEKLY_RUNNING_MEAN_SQL = f"""
+WITH w AS (SELECT SEGMENT, date_trunc('week', DATE)::DATE AS WEEK, coalesce(sum(SALES), 0)::DOUBLE AS SALES FROM {_LINES} GROUP BY 1, 2)
+SELECT SEGMENT, WEEK, SALES, avg(SALES) OVER (PARTITION BY SEGMENT ORDER BY WEEK ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS RUNNING_MEAN
+FROM w
+"""

@@ -237,6 +237,22 @@ def matrix_stats(
     )
 
 
+def weighted_crosstab(
+    spark: SparkSession, data_dir: str, row: str = "YEARS_EXPERIENCE", column: str = "JOB_LEVEL", precision: int = 1
+) -> DataFrame:
+    """Weighted share of each ``column`` answer within each ``row`` answer, for kept respondents.
+
+    Rows and columns are cleaned single-choice labels; respondents missing
+    either answer are left out.  Shares sum to 100 within each row answer.
+    """
+    kept = kept_respondents(responses(spark, data_dir)).where(F.col(row).isNotNull() & F.col(column).isNotNull())
+    cells = kept.groupBy(F.col(row).alias("ROW_ANSWER"), F.col(column).alias("COLUMN_ANSWER")).agg(
+        F.count(F.lit(1)).alias("RESPONDENTS"), F.sum("WEIGHT").alias("WEIGHTED")
+    )
+    share = pct("WEIGHTED", F.sum("WEIGHTED").over(Window.partitionBy("ROW_ANSWER")), precision)
+    return cells.withColumn("WEIGHTED_PCT", share)
+
+
 def question_type(raw: DataFrame, prefix: str) -> str:
     """'single', 'multi' or 'matrix' from the column layout (one probe aggregate for several columns)."""
     cols = columns_with_prefix(raw, prefix)
@@ -455,3 +471,9 @@ MULTI_CHOICE_STATS_SQL = "\nUNION ALL\n".join(
 )
 
 QUESTION_STATS_SQL = f"SELECT 'multi' AS QTYPE, NULL::VARCHAR AS ITEM, * FROM ({MULTI_CHOICE_STATS_SQL})"
+
+WEIGHTED_CROSSTAB_SQL = f"""
+SELECT YEARS_EXPERIENCE AS ROW_ANSWER, JOB_LEVEL AS COLUMN_ANSWER, count(*) AS RESPONDENTS, sum(WEIGHT) AS WEIGHTED,
+       round(100.0 * sum(WEIGHT) / sum(sum(WEIGHT)) OVER (PARTITION BY YEARS_EXPERIENCE), 1) AS WEIGHTED_PCT
+FROM ({KEPT_RESPONDENTS_SQL}) WHERE YEARS_EXPERIENCE IS NOT NULL AND JOB_LEVEL IS NOT NULL GROUP BY 1, 2
+"""
