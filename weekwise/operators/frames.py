@@ -14,6 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add the columns of a global aggregate (one row by construction) to every row.
+
+    The single row is broadcast; this is how a total or a mean computed over
+    the whole frame is compared with each row, without a collect.
+    """
+    return df.crossJoin(F.broadcast(totals))
+
+
 def rename_columns(df: DataFrame, fn: Callable[[str], str]) -> DataFrame:
     """Rename every column by a function; fails on a name collision instead of shadowing."""
     new = [fn(c) for c in df.columns]

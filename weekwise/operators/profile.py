@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from weekwise.operators.frames import attach_totals
 from weekwise.operators.quantiles import exact_quantiles_narrowed
 from weekwise.operators.reshape import labelled_unpivot
 
@@ -83,6 +84,6 @@ def value_profile(df: DataFrame) -> DataFrame:
     cells = labelled_unpivot(df.select(*[F.col(c).cast("string").alias(c) for c in cols]), [], [(c, c) for c in cols], "COLUMN", "VALUE")
     counts = cells.groupBy("COLUMN", "VALUE").agg(F.count(F.lit(1)).alias("COUNT"))
     total = df.agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.crossJoin(F.broadcast(total)).select(
+    return attach_totals(counts, total).select(
         "COLUMN", "VALUE", "COUNT", (F.col("COUNT") * 100.0 / F.col("_rows")).alias("PCT")
     )

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weekwise.operators.frames import attach_totals
 from weekwise.operators.joins import checked_broadcast
 
 FIVE_NUMBERS = {"MIN": 0.0, "Q1": 0.25, "MEDIAN": 0.5, "Q3": 0.75, "MAX": 1.0}
@@ -143,7 +144,7 @@ def five_number_summary(df: DataFrame, group_cols: list[str], value_col: str) ->
     """N, MIN, Q1, MEDIAN, Q3, MAX and MEAN per group (box-plot figures)."""
     quant = exact_quantiles(df, group_cols, value_col, FIVE_NUMBERS, count_name="N")
     means = df.groupBy(*group_cols).agg(F.avg(F.col(value_col).cast("double")).alias("MEAN"))
-    out = quant.join(means, group_cols, "inner") if group_cols else quant.crossJoin(means)
+    out = quant.join(means, group_cols, "inner") if group_cols else attach_totals(quant, means)
     return out.select(*group_cols, "N", *FIVE_NUMBERS.keys(), "MEAN")
 
 

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weekwise.operators.frames import attach_totals
+
 
 def top_n_per_group(df: DataFrame, group_cols: list[str], order: list[Column], n: int, rank_name: str = "RANK") -> DataFrame:
     w = Window.partitionBy(*group_cols).orderBy(*order)
@@ -72,6 +74,6 @@ def top_and_bottom(
         bottom = bottom.withColumnRenamed("_from_end", rank_name)
     else:
         total = df.agg(F.count(F.lit(1)).alias("_total"))
-        bottom = bottom.crossJoin(total).withColumn(rank_name, F.col("_total") - F.col("_from_end") + 1).drop("_from_end", "_total")
+        bottom = attach_totals(bottom, total).withColumn(rank_name, F.col("_total") - F.col("_from_end") + 1).drop("_from_end", "_total")
     bottom = bottom.withColumn(end_name, F.lit("bottom"))
     return top.unionByName(bottom)

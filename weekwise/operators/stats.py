@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weekwise.operators.frames import attach_totals
+
 
 def equal_width_histogram(df: DataFrame, value_col: str, lo: float, hi: float, n: int) -> DataFrame:
     """Counts per equal-width bin between ``lo`` and ``hi``.
@@ -83,7 +85,7 @@ def min_max_scale(df: DataFrame, cols: list[str], suffix: str = "") -> DataFrame
     The minima and maxima form one small row joined back by broadcast.
     """
     bounds = df.agg(*[F.min(c).alias(f"_min_{c}") for c in cols], *[F.max(c).alias(f"_max_{c}") for c in cols])
-    joined = df.crossJoin(F.broadcast(bounds))
+    joined = attach_totals(df, bounds)
     scaled = {}
     for c in cols:
         lo, hi = F.col(f"_min_{c}"), F.col(f"_max_{c}")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekwise.functions.dates import parse_date, period_start
+from weekwise.operators.frames import attach_totals
 from weekwise.operators.joins import checked_broadcast, unique_on
 from weekwise.operators.quantiles import exact_quantiles
 from weekwise.operators.ranking import rank_all, sort_cols
@@ -98,7 +99,7 @@ def map_centre(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = bike_clean_cache(spark, data_dir)
     lat = exact_quantiles(rows, [], "LAT", {"MEDIAN_LAT": 0.5}, None)
     lon = exact_quantiles(rows, [], "LON", {"MEDIAN_LON": 0.5}, None)
-    return lat.crossJoin(lon)
+    return attach_totals(lat, lon)
 
 
 def period_mean(spark: SparkSession, data_dir: str, period: str = "week") -> DataFrame:

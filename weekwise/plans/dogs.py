@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from weekwise.functions.dates import parse_date, period_start
 from weekwise.functions.numbers import pct, pct_or_zero
 from weekwise.functions.text import first_match, strip_whitespace, title_case
+from weekwise.operators.frames import attach_totals
 from weekwise.operators.profile import value_profile
 from weekwise.operators.ranking import rank_all, sort_cols, top_k
 from weekwise.operators.selection import all_in_domain, apply_selection, domain_violations
@@ -145,7 +146,7 @@ def breed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = rows.groupBy("BREED_PRIMARY").agg(F.count(F.lit(1)).alias("DOGS"))
     total = rows.agg(F.count(F.lit(1)).alias("_all"))
     ranked = rank_all(counts, sort_cols([("DOGS", False), ("BREED_PRIMARY", True)]))
-    return ranked.crossJoin(F.broadcast(total)).select(
+    return attach_totals(ranked, total).select(
         "BREED_PRIMARY", "DOGS", pct("DOGS", "_all").alias("PCT"), F.col("RANK").cast("bigint")
     )
 

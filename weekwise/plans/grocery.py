@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from weekwise.functions.numbers import count_true
 from weekwise.functions.text import title_case
+from weekwise.operators.frames import attach_totals
 from weekwise.operators.joins import checked_broadcast
 from weekwise.operators.quantiles import exact_median, five_number_summary
 from weekwise.operators.ranking import sort_cols, top_k
@@ -77,7 +78,7 @@ def median_price_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     glob = glob.withColumn("_G", F.sum("_g").over(Window.orderBy("price").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
     total = priced.agg(F.count(F.lit(1)).alias("_N"))
-    bands = inside.select("category", "_n_in").crossJoin(total).select(
+    bands = attach_totals(inside.select("category", "_n_in"), total).select(
         "category",
         "_n_in",
         F.floor((F.col("_N") - F.col("_n_in") - 1) / 2).alias("_k1"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from weekwise.functions.dates import parse_month_year
 from weekwise.functions.text import point_coordinates, remove_first_literal, snake_name
-from weekwise.operators.frames import first_difference, percent_change
+from weekwise.operators.frames import attach_totals, first_difference, percent_change
 from weekwise.operators.quantiles import approx_quantiles
 from weekwise.operators.ranking import rank_all, sort_cols, top_and_bottom
 from weekwise.operators.reshape import pivot
@@ -195,7 +195,7 @@ def clean_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = F.inline(
         F.array(*[F.struct(F.lit(i + 1).alias("STAGE_NUM"), F.lit(n).alias("STAGE"), F.col(f"r{i + 1}").alias("ROWS"), F.col(f"v{i + 1}").alias("VALUE_SUM")) for i, n in enumerate(names)])
     )
-    return stages.crossJoin(grouped).select(cells)
+    return attach_totals(stages, grouped).select(cells)
 
 
 def measure_share_by_border(spark: SparkSession, data_dir: str) -> DataFrame:

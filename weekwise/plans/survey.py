@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from weekwise.functions.numbers import non_null_array, pct, share_weight
 from weekwise.functions.text import recode, recode_by_prefix, remove_first_literal
+from weekwise.operators.frames import attach_totals
 from weekwise.operators.ranking import sort_cols, top_k
 from weekwise.operators.reshape import labelled_unpivot
 from weekwise.sources.cache import count_rows, materialize
@@ -155,7 +156,7 @@ def option_pareto(spark: SparkSession, data_dir: str, question: str = "q62_", co
     scores = _option_weights(spark, data_dir, question, country).groupBy("OPTION").agg(F.sum("W").alias("SCORE"))
     total = scores.agg(F.sum("SCORE").alias("_total"))
     top = top_k(scores, sort_cols([("SCORE", False), ("OPTION", True)]), n)
-    out = top.crossJoin(F.broadcast(total)).withColumn("PCT", pct("SCORE", "_total"))
+    out = attach_totals(top, total).withColumn("PCT", pct("SCORE", "_total"))
     cum = F.sum("PCT").over(Window.orderBy("RANK").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return out.select(F.col("RANK").cast("int"), "OPTION", "SCORE", "PCT", cum.alias("CUM_PCT"))
 
@@ -169,7 +170,7 @@ def gender_barbell(spark: SparkSession, data_dir: str, question: str = "q62_", c
     )
     totals = per_option.agg(F.sum("_man").alias("_tm"), F.sum("_woman").alias("_tw"))
     top = option_pareto(spark, data_dir, question, country, n).select("RANK", "OPTION")
-    out = top.join(per_option, "OPTION", "left").crossJoin(F.broadcast(totals))
+    out = attach_totals(top.join(per_option, "OPTION", "left"), totals)
     return out.select(
         "RANK", "OPTION",
         pct(F.coalesce("_man", F.lit(0.0)), "_tm").alias("MAN_PCT"),
