@@ -33,11 +33,14 @@ from weekwise.sources.tables import table_path
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Stream the files of one input table from its folder (schema from the table itself).
 
     Files named ``<name>*.parquet`` count as the table, so later arrivals
-    (``<name>-0002.parquet``, ...) are picked up by a restarted job.
+    (``<name>-0002.parquet``, ...) are picked up by a restarted job.  A
+    backlog is taken in micro-batches of at most ``max_files_per_trigger``
+    files (oldest first), so a first run over years of files does not plan
+    one giant batch.
     """
     schema = spark.read.parquet(table_path(data_dir, name)).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
