@@ -171,3 +171,27 @@ def test_narrowed_quantiles_match_numpy_on_large_distinct_groups(spark):
         for name, p in probs.items():
             assert getattr(got[g], name) == pytest.approx(interp(vals, p)), (g, name)
         assert got[g].N == len(vals)
+
+
+def test_grid_value_counts_types_and_stage_totals(spark):
+    from pyspark.sql import Observation
+    from pyspark.sql import types as T
+
+    from weekwise.operators import frames
+
+    df = spark.createDataFrame([("x", "A", 1.0), ("x", "B", 2.0), ("y", "A", 3.0), ("y", "A", None)], "r string, c string, v double")
+    got = {r.r: (r.A, r.B) for r in frames.grid(df, "r", "c", "v", ["A", "B"]).collect()}
+    assert got == {"x": (1.0, 2.0), "y": (3.0, None)}
+    assert [tuple(r) for r in frames.value_counts(df, "c").collect()] == [("A", 3), ("B", 1)]
+    assert frames.columns_of_type(df, T.DoubleType) == ["v"]
+    obs = Observation("stage")
+    frames.stage_totals(df, obs, "read", "v").write.format("noop").mode("overwrite").save()
+    assert obs.get == {"read_rows": 4, "read_sum": 6.0}
+
+
+def test_first_words_and_flag_counts(spark):
+    from weekwise.functions import numbers, text
+
+    df = spark.createDataFrame([("one two three four", 25.0, None), ("solo", 10.0, 600.0)], "t string, fat double, sodium double")
+    got = [tuple(r) for r in df.select(text.first_words("t", 2), numbers.count_true(df.fat > 20, df.sodium > 500)).collect()]
+    assert got == [("one two", 1), ("solo", 1)]
