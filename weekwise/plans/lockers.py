@@ -72,7 +72,11 @@ def stored_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
         raw = read_table(spark, data_dir, "locker_rentals").observe(seen, F.count(F.lit(1)).alias("rows"))
         return with_address_counts(clean_rows(raw))
 
-    return materialize(spark, "locker_clean", build, inputs=[table_path(data_dir, "locker_rentals")], read_observation=seen)
+    # stored by borough, so borough selections read only their folders
+    return materialize(
+        spark, "locker_clean", build, inputs=[table_path(data_dir, "locker_rentals")],
+        partition_by=["BOROUGH"], read_observation=seen,
+    )
 
 
 def locker_clean_cache(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,9 @@ from weekwise.session import shared_dir
 
 LOG = logging.getLogger("weekwise.cache")
 
-# Bump when the meaning of a stored table changes, so old copies are ignored.
-FORMAT_VERSION = 2
+# Part of every stored table's key: bump it whenever a cleaning rule or the
+# stored layout changes, so copies written by older code are never reused.
+FORMAT_VERSION = 3
 
 
 @dataclass

@@ -32,6 +32,10 @@ from weekwise.sources.tables import table_path
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Part of every job folder's key: bump it when a job's query changes, so a
+# restarted job never resumes from a checkpoint written for another query.
+JOB_VERSION = 2
+
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Stream the files of one input table from its folder (schema from the table itself).
@@ -60,7 +64,7 @@ def stream_folder(spark: SparkSession, folder: str, schema, pattern: str = "*.pa
 def job_dir(spark: SparkSession, job: str, inputs: list[str], root: str | None = None) -> str:
     """Checkpoint-and-sink folder of a job, keyed by its inputs."""
     base = root.rstrip("/") if root else shared_dir(spark, "streams")
-    return f"{base}/{job}/{fingerprint(spark, inputs)}"
+    return f"{base}/{job}/{fingerprint(spark, inputs, {'job_version': JOB_VERSION})}"
 
 
 @contextlib.contextmanager
