@@ -18,7 +18,7 @@ from weekwise.operators.joins import checked_broadcast, unique_on
 from weekwise.operators.quantiles import exact_quantiles
 from weekwise.operators.ranking import rank_all, sort_cols
 from weekwise.sources.cache import count_rows, materialize
-from weekwise.sources.tables import read_table, table_path
+from weekwise.sources.tables import read_table, spread_small_input, table_path
 
 DAILY_COLUMNS = ["ID", "DATE", "LON", "LAT", "PASSAGES", "PASSAGES_BY_ID", "LOCATION_NAME", "NEARBY"]
 
@@ -53,7 +53,7 @@ def bike_clean_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = count_rows("bike_counts")
 
     def build() -> DataFrame:
-        counts = read_table(spark, data_dir, "bike_counts").observe(seen, F.count(F.lit(1)).alias("rows"))
+        counts = spread_small_input(read_table(spark, data_dir, "bike_counts")).observe(seen, F.count(F.lit(1)).alias("rows"))
         return daily_counts(counts, read_table(spark, data_dir, "bike_counters"))
 
     inputs = [table_path(data_dir, "bike_counts"), table_path(data_dir, "bike_counters")]

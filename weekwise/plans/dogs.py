@@ -22,7 +22,7 @@ from weekwise.operators.profile import value_profile
 from weekwise.operators.ranking import rank_all, sort_cols, top_k
 from weekwise.operators.selection import all_in_domain, apply_selection, domain_violations
 from weekwise.sources.cache import count_rows, materialize
-from weekwise.sources.tables import read_table, table_path
+from weekwise.sources.tables import read_table, spread_small_input, table_path
 
 # Declared value domains of the categorical columns (exact, case-sensitive).
 AGES = ["Baby", "Young", "Adult", "Senior"]
@@ -65,7 +65,7 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = count_rows("dog_listings")
 
     def build() -> DataFrame:
-        raw = read_table(spark, data_dir, "dog_listings").observe(seen, F.count(F.lit(1)).alias("rows"))
+        raw = spread_small_input(read_table(spark, data_dir, "dog_listings")).observe(seen, F.count(F.lit(1)).alias("rows"))
         return clean_listing_rows(raw)
 
     return materialize(

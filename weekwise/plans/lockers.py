@@ -23,7 +23,7 @@ from weekwise.operators.frames import running_sum
 from weekwise.operators.joins import checked_broadcast
 from weekwise.operators.selection import normalize_selection
 from weekwise.sources.cache import count_rows, materialize
-from weekwise.sources.tables import read_table, table_path
+from weekwise.sources.tables import read_table, spread_small_input, table_path
 
 # Locker size codes and their labels; a missing size means Small.
 SIZE_LABELS = {"S": "Small", "M": "Medium", "L": "Large", "XL": "Extra Large"}
@@ -69,7 +69,7 @@ def stored_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = count_rows("locker_rentals")
 
     def build() -> DataFrame:
-        raw = read_table(spark, data_dir, "locker_rentals").observe(seen, F.count(F.lit(1)).alias("rows"))
+        raw = spread_small_input(read_table(spark, data_dir, "locker_rentals")).observe(seen, F.count(F.lit(1)).alias("rows"))
         return with_address_counts(clean_rows(raw))
 
     # stored by borough, so borough selections read only their folders

@@ -21,7 +21,7 @@ from weekwise.operators.quantiles import approx_quantiles
 from weekwise.operators.ranking import rank_all, sort_cols, top_and_bottom
 from weekwise.operators.reshape import pivot
 from weekwise.sources.cache import count_rows, materialize
-from weekwise.sources.tables import read_table, table_path
+from weekwise.sources.tables import read_table, spread_small_input, table_path
 
 # The two borders a cleaned row may belong to.
 BORDERS = ["US-Canada", "US-Mexico"]
@@ -80,7 +80,7 @@ def port_clean_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = count_rows("port_crossings")
 
     def build() -> DataFrame:
-        raw = read_table(spark, data_dir, "port_crossings").observe(seen, F.count(F.lit(1)).alias("rows"))
+        raw = spread_small_input(read_table(spark, data_dir, "port_crossings")).observe(seen, F.count(F.lit(1)).alias("rows"))
         return require_borders(group_entries(clean_row_values(usable_rows(raw))))
 
     path = table_path(data_dir, "port_crossings")

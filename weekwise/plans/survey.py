@@ -26,7 +26,7 @@ from weekwise.operators.frames import attach_totals
 from weekwise.operators.ranking import sort_cols, top_k
 from weekwise.operators.reshape import labelled_unpivot
 from weekwise.sources.cache import count_rows, materialize
-from weekwise.sources.tables import read_table, table_path
+from weekwise.sources.tables import read_table, spread_small_input, table_path
 
 # Education answers recoded by their leading words (first match wins).
 EDUCATION_PREFIXES = [
@@ -115,7 +115,7 @@ def survey_clean_long(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = count_rows("survey_responses")
 
     def build() -> DataFrame:
-        raw = responses(spark, data_dir).observe(seen, F.count(F.lit(1)).alias("rows"))
+        raw = spread_small_input(responses(spark, data_dir)).observe(seen, F.count(F.lit(1)).alias("rows"))
         return to_long(kept_respondents(raw))
 
     return materialize(
