@@ -59,7 +59,11 @@ def describe_numeric(df: DataFrame) -> DataFrame:
     cells = labelled_unpivot(
         df.select(*[F.col(c).cast("double").alias(c) for c in cols]), [], [(c, c) for c in cols], "COLUMN", "_v"
     )
-    quart = exact_quantiles_narrowed(cells, ["COLUMN"], "_v", {"MIN": 0.0, "Q25": 0.25, "MEDIAN": 0.5, "Q75": 0.75, "MAX": 1.0}, None)
+    # sketch accuracy grows with the table so each bracket keeps at most ~5 million values
+    rows = df.count()
+    accuracy = int(min(1_000_000, max(2_000, -(-rows // 500_000))))
+    probs = {"MIN": 0.0, "Q25": 0.25, "MEDIAN": 0.5, "Q75": 0.75, "MAX": 1.0}
+    quart = exact_quantiles_narrowed(cells, ["COLUMN"], "_v", probs, None, accuracy=accuracy)
     out = moments.join(quart, "COLUMN", "left")
     return out.select(
         "COLUMN",
