@@ -1,15 +1,15 @@
 """Athlete season ranks: career figures, league top-five, decade medians.
 
 Per-athlete figures (career counts, median and mean rank, first year) are
-computed as grouped aggregates and joined back to the season rows; season
-rows per athlete are few, and the exact medians use the value-count method
-of :mod:`weekwise.operators.quantiles`, so a league or decade holding a large
-share of all seasons never has to fit one task's memory.
+windows partitioned by name (a name has at most one season row per league
+and year).  League and decade medians, where one league may hold a large
+share of all seasons, use the value-count method of
+:mod:`weekwise.operators.quantiles`, so no group has to fit one task's memory.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekwise.functions.dates import decade_label
@@ -36,32 +36,30 @@ def athlete_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Played seasons with career counts, median/mean rank, first year and labels.
 
     RANK_MED groups by raw name and league, RANK_MEAN and the counts by raw
-    name only (as the displayed figures were defined).
+    name only (as the displayed figures were defined).  A name holds at most
+    one row per league and year (6 leagues x 40 seasons), so the per-name
+    figures are windows over one shuffle by name: the (name, league) window
+    reuses that partitioning, and no name can grow into a hot partition.
     """
     seasons = played_seasons(spark, data_dir)
-    per_name = seasons.groupBy("name").agg(
-        F.count(F.lit(1)).alias("NAME_COUNT"),
-        F.avg("rank").alias("RANK_MEAN"),
-        F.min("year").alias("FIRST_YEAR"),
-    )
-    per_league = exact_median(seasons, ["name", "league"], "rank", "RANK_MED")
+    by_name = Window.partitionBy("name")
+    by_league = Window.partitionBy("name", "league")
     name = title_case("name")
     league = F.upper("league")
-    out = seasons.join(per_name, "name", "inner").join(per_league, ["name", "league"], "left")
-    return out.select(
+    return seasons.select(
         name.alias("NAME"),
         last_token(name, " ").alias("FAMILY_NAME"),
-        "NAME_COUNT",
+        F.count(F.lit(1)).over(by_name).alias("NAME_COUNT"),
         F.col("year").alias("YEAR"),
-        F.col("NAME_COUNT").alias("YEARS_TOT"),
+        F.count(F.lit(1)).over(by_name).alias("YEARS_TOT"),
         (F.col("year_index") + 1).alias("CAREER_YEAR"),
         F.col("peak_year_index").alias("PEAK_CAREER_YEAR"),
         F.col("team").alias("TEAM"),
         F.col("played_val").alias("PLAYED_VAL"),
         F.col("rank").alias("RANK"),
-        "RANK_MED",
-        "RANK_MEAN",
-        "FIRST_YEAR",
+        F.median("rank").over(by_league).cast("double").alias("RANK_MED"),
+        F.avg("rank").over(by_name).alias("RANK_MEAN"),
+        F.min("year").over(by_name).alias("FIRST_YEAR"),
         league.alias("LEAGUE_ABBR"),
         F.concat(league, F.lit(": "), name).alias("NAME_ORG"),
     )
