@@ -1,4 +1,4 @@
-"""Column helpers on small rows built here, including awkward values."""
+"""Column helpers on small rows built here, including awkward values (all made up for the tests)."""
 
 import datetime as dt
 

@@ -1,4 +1,4 @@
-"""Operators against brute-force Python on small rows built here (with nulls, ties and a hot group)."""
+"""Operators against brute-force Python on small rows built here (with nulls, ties and a hot group; all made up for the tests)."""
 
 import random
 import statistics

@@ -1,4 +1,4 @@
-"""Readers and writers on small files written here (including a byte-order mark and bad cells)."""
+"""Readers and writers on small files written here (including a byte-order mark and bad cells, made up for the tests)."""
 
 import os
 
