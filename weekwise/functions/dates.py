@@ -60,9 +60,5 @@ def iso_weekday(col: Column | str) -> Column:
     return ((F.dayofweek(as_col(col)) + 5) % 7 + 1).cast("int")
 
 
-def weekday_name(num: Column | str) -> Column:
-    return F.element_at(F.array(*[F.lit(d) for d in WEEKDAYS]), as_col(num).cast("int"))
-
-
 def month_abbr(month_num: Column | str) -> Column:
     return F.element_at(F.array(*[F.lit(m) for m in MONTH_ABBR]), as_col(month_num).cast("int"))

@@ -17,7 +17,7 @@ from weekwise.functions.dates import month_abbr, parse_date, period_start
 from weekwise.functions.numbers import pct, sum_or_zero
 from weekwise.functions.text import before_first, parse_number
 from weekwise.operators.frames import above_mean, running_sum
-from weekwise.operators.joins import checked_broadcast, unique_on
+from weekwise.operators.joins import join_dimension, unique_on
 from weekwise.operators.quantiles import exact_median
 from weekwise.operators.ranking import top_n_per_group
 from weekwise.operators.reshape import pivot
@@ -48,7 +48,7 @@ def clean_order_lines(orders: DataFrame) -> DataFrame:
 
 
 def enrich_with_codes(lines: DataFrame, codes: DataFrame) -> DataFrame:
-    out = lines.join(checked_broadcast(codes, max_rows=100_000), "COUNTRY", "left")
+    out = join_dimension(lines, codes, "COUNTRY", "left", max_rows=100_000)
     return out.select("ROW_ID", "ORDER_ID", "DATE", "SALES", "COUNTRY", "SEGMENT", "ISO_3")
 
 

@@ -47,14 +47,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     one giant batch.
     """
     schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir.rstrip("/"))
+    return stream_folder(spark, data_dir.rstrip("/"), schema, f"{name}*.parquet", max_files_per_trigger)
 
 
 def stream_folder(spark: SparkSession, folder: str, schema, pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream every Parquet file that appears in ``folder``."""
+    """Stream every Parquet file matching ``pattern`` that appears in ``folder``."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
