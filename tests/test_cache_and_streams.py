@@ -31,7 +31,8 @@ def test_materialize_reports_rows_and_leaves_no_staging(spark, sf, scratch):
     assert not rep.reused and rep.rows_read == len(pd.read_parquet(f"{sf}/store_orders.parquet"))
     assert rep.rows_written == out.count()
     cache.materialize(spark, "orders_copy", df, inputs=[f"{sf}/store_orders.parquet"], root=root)
-    assert cache.REPORTS["orders_copy"].reused
+    again = cache.REPORTS["orders_copy"]
+    assert again.reused and (again.rows_read, again.rows_written) == (rep.rows_read, rep.rows_written)
     assert not [d for d in os.listdir(os.path.join(root, "orders_copy")) if "staging" in d]
 
 

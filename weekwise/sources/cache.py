@@ -97,6 +97,9 @@ def materialize(
     target = cached_table_path(spark, name, inputs, params, root)
     if path_exists(spark, f"{target}/_SUCCESS"):
         report = CacheReport(name, target, reused=True)
+        if path_exists(spark, f"{target}/_report.json"):
+            built = stored_report(spark, target)
+            report.rows_read, report.rows_written = built.get("rows_read"), built.get("rows_written")
         REPORTS[name] = report
         LOG.info("%s: reusing %s", name, target)
         return spark.read.parquet(target)
@@ -109,6 +112,13 @@ def materialize(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
 
+    rows_read = None
+    if read_observation is not None:
+        rows_read = int(read_observation.get.get("rows", 0))
+    report = CacheReport(name, target, reused=False, rows_read=rows_read, rows_written=int(written.get.get("rows", 0)))
+    # the report travels with the table: written into the staging folder, moved with it
+    _write_text(spark, f"{staging}/_report.json", json.dumps({"table": name, "rows_read": report.rows_read, "rows_written": report.rows_written}))
+
     fs, staged = hadoop_path(spark, staging)
     _, final = hadoop_path(spark, target)
     if not fs.rename(staged, final):
@@ -117,15 +127,31 @@ def materialize(
         if not fs.exists(final):
             raise RuntimeError(f"could not move {staging} to {target}")
 
-    rows_read = None
-    if read_observation is not None:
-        rows_read = int(read_observation.get.get("rows", 0))
-    report = CacheReport(name, target, reused=False, rows_read=rows_read, rows_written=int(written.get.get("rows", 0)))
     REPORTS[name] = report
     LOG.info("%s: read %s rows, wrote %s rows to %s", name, report.rows_read, report.rows_written, target)
     return spark.read.parquet(target)
 
 
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, hpath = hadoop_path(spark, path)
+    stream = fs.create(hpath, True)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+
+
+def stored_report(spark: SparkSession, table_path: str) -> dict:
+    """Rows read and written when a stored table was built (from its ``_report.json``)."""
+    fs, hpath = hadoop_path(spark, f"{table_path}/_report.json")
+    stream = fs.open(hpath)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return json.loads(reader.readLine())
+    finally:
+        stream.close()
+
+
 def count_rows(name: str) -> Observation:
     """Observation to attach to a raw input so materialize can report rows read."""
     return Observation(f"{name}_read_{uuid.uuid4().hex[:8]}")
