@@ -27,7 +27,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m weekwise", description=__doc__.splitlines()[0])
     parser.add_argument("query", help="<module>.<function>, e.g. sales.cumulative_by_country")
     parser.add_argument("data_dir", help="folder holding the <table>.parquet inputs")
-    parser.add_argument("--out", help="write the result here")
+    parser.add_argument("--out", help="write the result here (a new folder)")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
     parser.add_argument("--master", default=None)
@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(master=args.master, checkpoint_dir=args.checkpoint_dir)
     result = resolve(args.query)(spark, args.data_dir)
     if args.out:
-        writer = result.write.mode("overwrite")
+        writer = result.write.mode("errorifexists")
         (writer.option("header", True).csv(args.out) if args.format == "csv" else writer.parquet(args.out))
     if args.show:
         result.show(args.show, truncate=False)

@@ -19,8 +19,7 @@ from weekwise.operators.quantiles import exact_median, five_number_summary
 from weekwise.operators.ranking import sort_cols, top_and_bottom
 from weekwise.operators.reshape import labelled_unpivot
 from weekwise.operators.stats import linear_fit
-from weekwise.session import shared_dir
-from weekwise.sources.cache import count_rows, materialize
+from weekwise.sources.cache import count_rows, export_once, materialize
 from weekwise.sources.tables import read_table, table_path, write_csv
 
 DEFAULT_INDICATOR = "LE.TOT"
@@ -123,15 +122,18 @@ def mean_gain_top_bottom(
 ) -> DataFrame:
     """Per-area mean, gain and percent gain; the n highest and n lowest by ``measure``.
 
-    The per-area table is also written as CSV with a header (to ``csv_path``,
-    or next to the stored series by default).
+    The per-area table is also written as CSV with a header: to ``csv_path``
+    (which must not exist yet), or by default once per input version under the
+    shared folder's ``exports``.
     """
     if measure not in ("MEAN", "GAIN", "PCT_GAIN"):
         raise ValueError("measure must be MEAN, GAIN or PCT_GAIN")
     gains = area_gains(spark, data_dir, first, last, indicator)
     if csv_path is None:
-        csv_path = shared_dir(spark, "exports", f"life_gains_{indicator}_{first}_{last}")
-    write_csv(gains, csv_path)
+        export_once(spark, "life_gains", gains, inputs=[table_path(data_dir, "life_expectancy")],
+                    params={"indicator": indicator, "first": first, "last": last})
+    else:
+        write_csv(gains, csv_path)
     ranked = gains.where(F.col(measure).isNotNull())
     out = top_and_bottom(ranked, [(measure, False), ("COUNTRY_CODE", True)], n, rank_from_each_end=True)
     return out.select("END", F.col("RANK").cast("int"), "COUNTRY_CODE", "COUNTRY_NAME", "MEAN", "GAIN", "PCT_GAIN")

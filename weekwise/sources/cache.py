@@ -132,6 +132,30 @@ def materialize(
     return spark.read.parquet(target)
 
 
+def export_once(
+    spark: SparkSession, name: str, df: DataFrame, *, inputs: list[str], params: dict | None = None, fmt: str = "csv"
+) -> str:
+    """Write a result file set once per input version (CSV with header by default) and return its folder.
+
+    Like :func:`materialize`, the files are staged and moved into place, and a
+    later call with the same inputs and parameters finds them and writes
+    nothing; no existing folder is ever replaced.
+    """
+    target = cached_table_path(spark, name, inputs, params, shared_dir(spark, "exports"))
+    if path_exists(spark, f"{target}/_SUCCESS"):
+        return target
+    staging = f"{target}.staging-{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists").format(fmt)
+    if fmt == "csv":
+        writer = writer.option("header", True)
+    writer.save(staging)
+    fs, staged = hadoop_path(spark, staging)
+    _, final = hadoop_path(spark, target)
+    if not fs.rename(staged, final):
+        fs.delete(staged, True)
+    return target
+
+
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, hpath = hadoop_path(spark, path)
     stream = fs.create(hpath, True)

@@ -70,13 +70,14 @@ def read_csv(
     return df
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
+    """Parquet folder, optionally partitioned; an existing folder is an error unless ``mode`` says otherwise."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite") -> None:
-    """CSV folder with a header line in each part file."""
+def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
+    """CSV folder with a header line in each part file; an existing folder is an error by default."""
     df.write.mode(mode).option("header", True).option("sep", sep).csv(path)
