@@ -151,25 +151,34 @@ def _option_weights(spark: SparkSession, data_dir: str, question: str, country:
     return rows.select("RESP_ID", "GENDER", share_weight("_opts").alias("W"), F.explode("_opts").alias("OPTION"))
 
 
-def option_pareto(spark: SparkSession, data_dir: str, question: str = "q62_", country: str | None = None, n: int = 10) -> DataFrame:
-    """Top options of a multi-choice question by fractional respondent weight, with cumulative share."""
-    scores = _option_weights(spark, data_dir, question, country).groupBy("OPTION").agg(F.sum("W").alias("SCORE"))
+def _pareto(scores: DataFrame, n: int) -> DataFrame:
+    """Top n of (OPTION, SCORE) with shares of the total score and their running sum."""
     total = scores.agg(F.sum("SCORE").alias("_total"))
-    top = top_k(scores, sort_cols([("SCORE", False), ("OPTION", True)]), n)
+    top = top_k(scores.select("OPTION", "SCORE"), sort_cols([("SCORE", False), ("OPTION", True)]), n)
     out = attach_totals(top, total).withColumn("PCT", pct("SCORE", "_total"))
     cum = F.sum("PCT").over(Window.orderBy("RANK").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return out.select(F.col("RANK").cast("int"), "OPTION", "SCORE", "PCT", cum.alias("CUM_PCT"))
 
 
+def option_pareto(spark: SparkSession, data_dir: str, question: str = "q62_", country: str | None = None, n: int = 10) -> DataFrame:
+    """Top options of a multi-choice question by fractional respondent weight, with cumulative share."""
+    scores = _option_weights(spark, data_dir, question, country).groupBy("OPTION").agg(F.sum("W").alias("SCORE"))
+    return _pareto(scores, n)
+
+
 def gender_barbell(spark: SparkSession, data_dir: str, question: str = "q62_", country: str | None = None, n: int = 10) -> DataFrame:
-    """Share of men and of women choosing each of the question's top options."""
-    weights = _option_weights(spark, data_dir, question, country)
-    per_option = weights.groupBy("OPTION").agg(
+    """Share of men and of women choosing each of the question's top options.
+
+    One aggregate per option gives the overall score (which picks the top
+    options, as in :func:`option_pareto`) and the two gender sums.
+    """
+    per_option = _option_weights(spark, data_dir, question, country).groupBy("OPTION").agg(
+        F.sum("W").alias("SCORE"),
         F.sum(F.when(F.col("GENDER") == "Man", F.col("W"))).alias("_man"),
         F.sum(F.when(F.col("GENDER") == "Woman", F.col("W"))).alias("_woman"),
     )
     totals = per_option.agg(F.sum("_man").alias("_tm"), F.sum("_woman").alias("_tw"))
-    top = option_pareto(spark, data_dir, question, country, n).select("RANK", "OPTION")
+    top = _pareto(per_option, n).select("RANK", "OPTION")
     out = attach_totals(top.join(per_option, "OPTION", "left"), totals)
     return out.select(
         "RANK", "OPTION",
