@@ -68,3 +68,25 @@ def test_stream_restart_neither_loses_nor_repeats_rows(spark, sf, scratch):
     deduped = locker_stream.dedupe(spark, data, root=root)
     assert deduped.count() == table.reservation_id.nunique()
     assert deduped.select("reservation_id").distinct().count() == deduped.count()
+
+
+def test_port_stream_restart_appends_only_new_rows(spark, sf, scratch):
+    from weekwise.plans import ports as port_plans
+    from weekwise.streaming import ports as port_stream
+
+    table = pd.read_parquet(f"{sf}/port_crossings.parquet")
+    cut = len(table) // 3
+    data = os.path.join(scratch, "incoming")
+    os.makedirs(data)
+    table.iloc[:cut].to_parquet(os.path.join(data, "port_crossings.parquet"), index=False)
+    root = os.path.join(scratch, "streams")
+    first = port_stream.clean_to_parquet(spark, data, root=root).count()
+    assert first == len(duck(data, port_plans.PORT_STREAM_ROWS_SQL))
+    table.iloc[cut:].to_parquet(os.path.join(data, "port_crossings-0002.parquet"), index=False)
+    port_stream.clean_to_parquet(spark, data, root=root)
+    # a rerun with nothing new changes nothing
+    out = port_stream.clean_to_parquet(spark, data, root=root)
+    whole = os.path.join(scratch, "whole")
+    os.makedirs(whole)
+    table.to_parquet(os.path.join(whole, "port_crossings.parquet"), index=False)
+    assert_frames_match(out, duck(whole, port_plans.PORT_STREAM_ROWS_SQL))
