@@ -32,3 +32,16 @@ def test_parquet_and_csv_round_trip(spark, scratch, sf):
     tables.write_csv(df.select("country_code", "country_name"), out)
     again = tables.read_csv(spark, out, schema="country_code string, country_name string")
     assert again.count() == df.count()
+
+
+def test_csv_after_preamble_lines(spark, scratch):
+    folder = os.path.join(scratch, "with_preamble")
+    os.makedirs(folder)
+    # made-up export with a two-line preamble in each file
+    for part, rows in [("a", [("x", "1"), ("y", "oops")]), ("b", [("z", "3")])]:
+        with open(os.path.join(folder, f"{part}.csv"), "w") as f:
+            f.write("Exported by the water board\nUnits: cubic metres\nsite,flow\n")
+            for r in rows:
+                f.write(",".join(r) + "\n")
+    df = tables.read_csv_after_preamble(spark, folder, "site string, flow double", skip_lines=2)
+    assert sorted(tuple(r) for r in df.collect()) == [("x", 1.0), ("y", None), ("z", 3.0)]

@@ -7,7 +7,8 @@ the table is optimised, so readers never select or collect anything here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -70,6 +71,40 @@ def read_csv(
     return df
 
 
+def read_csv_after_preamble(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | str,
+    skip_lines: int,
+    sep: str = ",",
+    header: bool = True,
+) -> DataFrame:
+    """Delimited text whose files start with ``skip_lines`` lines of preamble (then a header).
+
+    Lines are read as text with their file and position; the first
+    ``skip_lines`` (+1 for the header) lines of every file are found with a
+    per-file row limit that Spark applies before the shuffle, so only those
+    few lines move, and they are removed with an anti join against that
+    small set (its size is files x skipped lines, so it is broadcast).  The remaining
+    lines are parsed with ``from_csv`` (unparsable cells become null).
+    """
+    ddl = schema if isinstance(schema, str) else schema.simpleString()[len("struct<"):-1].replace(":", " ")
+    meta = F.col("_metadata")
+    lines = spark.read.text(path).select(
+        "value",
+        meta.getField("file_path").alias("_file"),
+        meta.getField("file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_line"),
+    )
+    drop = skip_lines + (1 if header else 0)
+    if drop > 0:
+        order = Window.partitionBy("_file").orderBy("_block", "_line")
+        head = lines.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= drop).select("_file", "_line")
+        lines = lines.join(F.broadcast(head), ["_file", "_line"], "left_anti")
+    parsed = lines.select(F.from_csv("value", ddl, {"sep": sep, "mode": "PERMISSIVE"}).alias("_row"))
+    return parsed.select("_row.*")
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
     """Parquet folder, optionally partitioned; an existing folder is an error unless ``mode`` says otherwise."""
     writer = df.write.mode(mode)
