@@ -132,8 +132,13 @@ def grid(df: DataFrame, rows: str, cols: str, value: str, col_values: list, agg=
 
 
 def above_mean(df: DataFrame, value: str, name: str = "ABOVE_MEAN") -> DataFrame:
-    """Flag rows above the mean of a small result (one unpartitioned window)."""
-    return df.withColumn("MEAN", F.avg(value).over(Window.partitionBy())).withColumn(name, F.col(value) > F.col("MEAN"))
+    """Add MEAN (of ``value`` over all rows) and flag the rows above it.
+
+    The mean is a two-phase aggregate attached as one broadcast row, so no
+    step gathers the rows into a single partition.
+    """
+    mean = df.agg(F.avg(value).alias("MEAN"))
+    return attach_totals(df, mean).withColumn(name, F.col(value) > F.col("MEAN"))
 
 
 def parse_pace_minutes(col: Column | str) -> Column:

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from weekwise.functions.dates import month_abbr, parse_date, period_start
 from weekwise.functions.numbers import pct, sum_or_zero
 from weekwise.functions.text import before_first, parse_number
-from weekwise.operators.frames import above_mean, running_sum
+from weekwise.operators.frames import above_mean, attach_totals, running_sum
 from weekwise.operators.joins import join_dimension, unique_on
 from weekwise.operators.quantiles import exact_median
-from weekwise.operators.ranking import top_n_per_group
+from weekwise.operators.ranking import sort_cols, top_k, top_n_per_group
 from weekwise.operators.reshape import pivot
 from weekwise.operators.stats import equal_width_histogram
 from weekwise.sources.tables import read_table
@@ -112,25 +112,25 @@ def country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_share_by_year(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """Each country's share of its year's sales, completeness and top-5 flag.
 
-    All windows run over the aggregated (year, country) table, whose size is
-    bounded by years x countries.
+    Shares use a window per year over the aggregated (year, country) table;
+    the number of years is a global aggregate attached as one row, and the
+    top countries come from a take-ordered plan over per-country totals.
     """
     yearly = dated_lines(spark, data_dir).groupBy(F.year("DATE").alias("YEAR"), "COUNTRY").agg(
         sum_or_zero("SALES").cast("double").alias("SALES")
     )
-    by_year = Window.partitionBy("YEAR")
-    by_country = Window.partitionBy("COUNTRY")
-    everything = Window.partitionBy()
-    with_totals = yearly.select(
-        "YEAR",
-        "COUNTRY",
-        "SALES",
-        pct("SALES", F.sum("SALES").over(by_year)).alias("PCT_OF_YEAR"),
-        (F.count(F.lit(1)).over(by_country) == F.size(F.collect_set("YEAR").over(everything))).alias("COMPLETE"),
-        F.sum("SALES").over(by_country).alias("_country_total"),
+    per_country = yearly.groupBy("COUNTRY").agg(F.count(F.lit(1)).alias("_years"), F.sum("SALES").alias("_total"))
+    years = yearly.agg(F.count_distinct("YEAR").alias("_all_years"))
+    leaders = top_k(per_country, sort_cols([("_total", False), ("COUNTRY", True)]), top, rank_name=None).select(
+        "COUNTRY", F.lit(True).alias("TOP5")
     )
-    order = Window.orderBy(F.col("_country_total").desc(), F.col("COUNTRY").asc_nulls_last())
-    return with_totals.withColumn("TOP5", F.dense_rank().over(order) <= top).drop("_country_total")
+    flags = attach_totals(per_country, years).select("COUNTRY", (F.col("_years") == F.col("_all_years")).alias("COMPLETE"))
+    out = (
+        yearly.withColumn("PCT_OF_YEAR", pct("SALES", F.sum("SALES").over(Window.partitionBy("YEAR"))))
+        .join(flags, "COUNTRY", "left")
+        .join(F.broadcast(leaders), "COUNTRY", "left")
+    )
+    return out.select("YEAR", "COUNTRY", "SALES", "PCT_OF_YEAR", "COMPLETE", F.coalesce("TOP5", F.lit(False)).alias("TOP5"))
 
 
 def sales_histogram(spark: SparkSession, data_dir: str, lo: float = 0.0, hi: float = 2000.0, n: int = 20) -> DataFrame:

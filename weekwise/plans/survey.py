@@ -196,11 +196,11 @@ def single_choice_stats(spark: SparkSession, data_dir: str, column: str = "q03_a
     per = answered.groupBy(F.col(column).alias("ANSWER")).agg(
         F.count(F.lit(1)).alias("COUNT"), F.sum("weight").alias("WEIGHTED")
     )
-    whole = Window.partitionBy()
-    return per.select(
+    totals = answered.agg(F.count(F.lit(1)).alias("_n"), F.sum("weight").alias("_w"))
+    return attach_totals(per, totals).select(
         "ANSWER", "COUNT", "WEIGHTED",
-        pct("COUNT", F.sum("COUNT").over(whole), precision).alias("PCT"),
-        pct("WEIGHTED", F.sum("WEIGHTED").over(whole), precision).alias("WEIGHTED_PCT"),
+        pct("COUNT", "_n", precision).alias("PCT"),
+        pct("WEIGHTED", "_w", precision).alias("WEIGHTED_PCT"),
     )
 
 
