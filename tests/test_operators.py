@@ -147,9 +147,10 @@ def test_mode_counts_and_lists(spark):
     df = spark.createDataFrame([("g", "Adult"), ("g", "Baby"), ("g", "Adult"), ("g", "Baby"), ("h", None), ("h", "Senior")], "k string, age string")
     got = {r.k: r.MODE for r in frames.mode(df, ["k"], "age", order=["Baby", "Young", "Adult", "Senior"]).collect()}
     assert got == {"g": "Baby", "h": "Senior"}
-    reps = spark.createDataFrame([(1,), (1,), (2,)], "id int")
-    flags = sorted(tuple(r) for r in frames.flag_repeats(reps, ["id"]).collect())
-    assert flags == [(1, 2, False), (1, 2, True), (2, 1, True)]
+    reps = spark.createDataFrame([(1,), (1,), (2,), (None,)], "id int")
+    flags = sorted(tuple(r) for r in frames.flag_repeats(reps, ["id"]).collect() if r.id is not None)
+    assert flags == [(1, 2), (1, 2), (2, 1)]
+    assert [r.COPIES for r in frames.flag_repeats(reps, ["id"]).collect() if r.id is None] == [1]
     coc = {r.N: r.KEYS for r in frames.count_of_counts(spark.createDataFrame([("o", 1), ("o", 2), ("o", 2), ("p", 3)], "k string, i int"), "k", "i", "N", "KEYS").collect()}
     assert coc == {2: 1, 1: 1}
     lists = {r.ITEM: (r.KEYS, r.KEYS_COUNT) for r in frames.invert_lists(

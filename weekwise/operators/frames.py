@@ -78,11 +78,20 @@ def running_sum(df: DataFrame, series: list[str], order: str, value: str, name:
     return df.withColumn(name, F.sum(value).over(w))
 
 
-def flag_repeats(df: DataFrame, keys: list[str], order: list[Column] | None = None) -> DataFrame:
-    """COPIES = rows sharing the key (all copies flagged), FIRST_COPY for one deterministic row per key."""
-    w = Window.partitionBy(*keys)
-    ordered = w.orderBy(*(order or [F.col(k) for k in keys]))
-    return df.withColumns({"COPIES": F.count(F.lit(1)).over(w), "FIRST_COPY": F.row_number().over(ordered) == 1})
+def flag_repeats(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Add COPIES, the number of rows sharing the row's key (1 for a unique key).
+
+    Counts are a partial aggregate joined back on the (null-safe) key, so a
+    key holding a large share of the rows is never gathered in one task; keep
+    one row per key with ``dropDuplicates(keys)`` when the copies are equal.
+    """
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("COPIES"))
+    renamed = counts.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "COPIES")
+    cond = None
+    for k in keys:
+        c = df[k].eqNullSafe(F.col(f"_k_{k}"))
+        cond = c if cond is None else cond & c
+    return df.join(renamed, cond, "left").drop(*[f"_k_{k}" for k in keys])
 
 
 def value_counts(df: DataFrame, col: str, name: str = "COUNT") -> DataFrame:
