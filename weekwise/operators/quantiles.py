@@ -29,8 +29,13 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per group with the linearly interpolated quantiles of ``value_col``.
 
-    Nulls are skipped.  Groups without any non-null value are absent.
+    Nulls are skipped.  Groups without any non-null value are absent.  With
+    no grouping columns the whole frame is one group, which may have as many
+    distinct values as rows; that case goes to :func:`exact_quantiles_narrowed`
+    so the distinct values are never sorted in one task.
     """
+    if not group_cols:
+        return exact_quantiles_narrowed(df, [], value_col, probs, count_name)
     v = F.col(value_col).cast("double")
     counts = (
         df.where(F.col(value_col).isNotNull())
