@@ -196,3 +196,17 @@ def test_first_words_and_flag_counts(spark):
     df = spark.createDataFrame([("one two three four", 25.0, None), ("solo", 10.0, 600.0)], "t string, fat double, sodium double")
     got = [tuple(r) for r in df.select(text.first_words("t", 2), numbers.count_true(df.fat > 20, df.sodium > 500)).collect()]
     assert got == [("one two", 1), ("solo", 1)]
+
+
+def test_running_count_by_value_matches_cumulative_sum(spark):
+    rng = random.Random(9)
+    values = {}
+    for _ in range(5000):
+        v = round(rng.random() * 100, 1)
+        values[v] = values.get(v, 0) + 1
+    df = spark.createDataFrame(list(values.items()), "v double, c bigint")
+    got = {r.v: r.CUM for r in quantiles.running_count_by_value(df, "v", "c", buckets=16).collect()}
+    running = 0
+    for v in sorted(values):
+        running += values[v]
+        assert got[v] == running

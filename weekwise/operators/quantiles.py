@@ -141,6 +141,28 @@ def exact_quantiles_narrowed(
     return picked.groupBy(*group_cols).agg(*aggs)
 
 
+def running_count_by_value(df: DataFrame, value_col: str, count_col: str, name: str = "CUM", buckets: int = 64) -> DataFrame:
+    """For one row per distinct value with its count, add the count of all values <= it.
+
+    A global running total would need every distinct value in one ordered
+    window.  Instead the value range is cut at sketch quantiles (a probe of
+    ``buckets`` numbers), each bucket runs its own window, and bucket totals
+    (at most ``buckets`` rows) give each bucket's offset.
+    """
+    cuts = df.agg(F.percentile_approx(value_col, [i / buckets for i in range(1, buckets)], 10 * buckets).alias("c")).first().c
+    cuts = sorted({c for c in (cuts or []) if c is not None})
+    v = F.col(value_col)
+    bucket = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < v)) if cuts else F.lit(0)
+    keyed = df.withColumn("_bucket", bucket.cast("int"))
+    within = Window.partitionBy("_bucket").orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    keyed = keyed.withColumn("_within", F.sum(count_col).over(within))
+    sizes = keyed.groupBy("_bucket").agg(F.sum(count_col).alias("_size"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    out = keyed.join(checked_broadcast(offsets, max_rows=buckets + 1), "_bucket", "inner")
+    return out.withColumn(name, F.col("_offset") + F.col("_within")).drop("_bucket", "_within", "_offset")
+
+
 def exact_median(df: DataFrame, group_cols: list[str], value_col: str, name: str = "MEDIAN", count_name: str | None = None) -> DataFrame:
     return exact_quantiles(df, group_cols, value_col, {name: 0.5}, count_name)
 

@@ -18,7 +18,7 @@ from weekwise.functions.numbers import count_true
 from weekwise.functions.text import title_case
 from weekwise.operators.frames import attach_totals
 from weekwise.operators.joins import checked_broadcast
-from weekwise.operators.quantiles import exact_median, five_number_summary
+from weekwise.operators.quantiles import exact_median, five_number_summary, running_count_by_value
 from weekwise.operators.ranking import sort_cols, top_k
 from weekwise.operators.reshape import record_view
 from weekwise.operators.stats import cosine_to_reference, min_max_scale
@@ -73,9 +73,8 @@ def median_price_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     by_cat = Window.partitionBy("category").orderBy("price")
     own = own.withColumn("_own_cum", F.sum("_own").over(by_cat.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
-    # global running count over distinct prices (one row per distinct price)
-    glob = priced.groupBy("price").agg(F.count(F.lit(1)).alias("_g"))
-    glob = glob.withColumn("_G", F.sum("_g").over(Window.orderBy("price").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # global running count over the distinct prices, computed bucket by bucket
+    glob = running_count_by_value(priced.groupBy("price").agg(F.count(F.lit(1)).alias("_g")), "price", "_g", "_G")
 
     total = priced.agg(F.count(F.lit(1)).alias("_N"))
     bands = attach_totals(inside.select("category", "_n_in"), total).select(
