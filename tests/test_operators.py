@@ -210,3 +210,14 @@ def test_running_count_by_value_matches_cumulative_sum(spark):
     for v in sorted(values):
         running += values[v]
         assert got[v] == running
+
+
+def test_rank_all_by_ranges_matches_python_order(spark):
+    rng = random.Random(4)
+    rows = [(f"k{i:04d}", rng.choice([None, *range(40)])) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, n bigint")
+    for ascending in (True, False):
+        got = {r.k: r.RANK for r in ranking.rank_all(df, [("n", ascending), ("k", True)], buckets=8).collect()}
+        present = sorted((r for r in rows if r[1] is not None), key=lambda r: (r[1] if ascending else -r[1], r[0]))
+        expected = present + sorted(r for r in rows if r[1] is None)
+        assert [got[k] for k, _ in expected] == list(range(1, len(rows) + 1))

@@ -5,28 +5,59 @@
   partition travel, whatever the group sizes.
 * Global top-k uses ``orderBy().limit(k)`` (take-ordered: each partition keeps
   its k best, then one merge of k x partitions rows).
-* Global ranks (:func:`rank_all`) are meant for aggregated results whose row
-  count is bounded by a dimension (ports, states, breeds); they run in one
-  window partition.
+* Global ranks (:func:`rank_all`) number rows range by range (ranges of an
+  exact first sort column cut at sketch quantiles), so no single task orders
+  all rows; a floating-point first column uses one ordered window.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from weekwise.operators.frames import attach_totals
 
 
+EXACT_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType)
+
+
 def top_n_per_group(df: DataFrame, group_cols: list[str], order: list[Column], n: int, rank_name: str = "RANK") -> DataFrame:
     w = Window.partitionBy(*group_cols).orderBy(*order)
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= n)
 
 
-def rank_all(df: DataFrame, order: list[Column], rank_name: str = "RANK", method: str = "row_number") -> DataFrame:
-    """Rank every row of a small aggregated result by ``order``."""
-    fn = {"row_number": F.row_number, "rank": F.rank, "dense_rank": F.dense_rank}[method]
-    return df.withColumn(rank_name, fn().over(Window.orderBy(*order)))
+def rank_all(df: DataFrame, order: list[tuple[str, bool]], rank_name: str = "RANK", buckets: int = 64) -> DataFrame:
+    """Position of every row in a total order (1 = first), nulls last.
+
+    Rows are cut into ranges of the first (numeric) sort column at sketch
+    quantiles (a probe of ``buckets`` numbers); each range is numbered by its
+    own window, and range sizes (at most ``buckets`` rows) give the offsets.
+    Equal first-column values always share a range, so the order inside a
+    range is the full order.  The ranges and their sizes are read by two
+    branches of the plan, so the first column must come out identical from
+    every computation: integers and decimals do, floating sums may differ in
+    the last bit between two runs, so a floating-point or non-numeric first
+    column falls back to one ordered window.
+    """
+    first, ascending = order[0]
+    if not isinstance(df.schema[first].dataType, EXACT_NUMERIC):
+        return df.withColumn(rank_name, F.row_number().over(Window.orderBy(*sort_cols(order))))
+    key = F.col(first).cast("double")
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = df.agg(F.percentile_approx(key, probs, 10 * buckets).alias("c")).first().c
+    cuts = sorted({c for c in (cuts or []) if c is not None})
+    edges = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")
+    before = F.size(F.filter(edges, (lambda c: c < key) if ascending else (lambda c: c > key)))
+    bucket = F.when(key.isNull(), F.lit(len(cuts) + 1)).otherwise(before).cast("int")
+    keyed = df.withColumn("_bucket", bucket)
+    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*sort_cols(order)))
+    keyed = keyed.withColumn("_local", local)
+    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    prior = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(prior), F.lit(0)).alias("_offset"))
+    out = keyed.join(F.broadcast(offsets), "_bucket", "inner")
+    return out.withColumn(rank_name, F.col("_offset") + F.col("_local")).drop("_bucket", "_local", "_offset")
 
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank_name: str | None = "RANK") -> DataFrame:

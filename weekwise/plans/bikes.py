@@ -16,7 +16,7 @@ from weekwise.functions.dates import parse_date, period_start
 from weekwise.operators.frames import attach_totals
 from weekwise.operators.joins import checked_broadcast, unique_on
 from weekwise.operators.quantiles import exact_quantiles
-from weekwise.operators.ranking import rank_all, sort_cols
+from weekwise.operators.ranking import rank_all
 from weekwise.sources.cache import count_rows, materialize
 from weekwise.sources.tables import read_table, spread_small_input, table_path
 
@@ -77,7 +77,7 @@ def counter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.first("LAT").alias("LAT"),
         F.first("LOCATION_NAME").alias("LOCATION_NAME"),
     )
-    ranked = rank_all(per_id, sort_cols([("PASSAGES_BY_ID", False), ("ID", True)]))
+    ranked = rank_all(per_id, [("PASSAGES_BY_ID", False), ("ID", True)])
     return ranked.select("ID", F.col("RANK").cast("bigint"), "PASSAGES_BY_ID", "LON", "LAT", "LOCATION_NAME")
 
 

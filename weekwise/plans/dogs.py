@@ -145,7 +145,7 @@ def breed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = dog_clean_cache(spark, data_dir)
     counts = rows.groupBy("BREED_PRIMARY").agg(F.count(F.lit(1)).alias("DOGS"))
     total = rows.agg(F.count(F.lit(1)).alias("_all"))
-    ranked = rank_all(counts, sort_cols([("DOGS", False), ("BREED_PRIMARY", True)]))
+    ranked = rank_all(counts, [("DOGS", False), ("BREED_PRIMARY", True)])
     return attach_totals(ranked, total).select(
         "BREED_PRIMARY", "DOGS", pct("DOGS", "_all").alias("PCT"), F.col("RANK").cast("bigint")
     )

@@ -156,7 +156,7 @@ def state_summary(spark: SparkSession, data_dir: str, top: int = 15) -> DataFram
     per_state = port_clean_cache(spark, data_dir).groupBy("STATE").agg(
         F.sum("ENTRY_NUM").alias("TOTAL"), F.avg("ENTRY_NUM").alias("MEAN"), F.count_distinct("PORT").alias("PORTS")
     )
-    ranked = rank_all(per_state, sort_cols([("TOTAL", False), ("STATE", True)]))
+    ranked = rank_all(per_state, [("TOTAL", False), ("STATE", True)])
     return ranked.select("STATE", "TOTAL", "MEAN", "PORTS", F.col("RANK").cast("bigint"), (F.col("RANK") <= top).alias("TOP15"))
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from weekwise.functions.numbers import non_null_array, pct, share_weight
 from weekwise.functions.text import recode, recode_by_prefix, remove_first_literal
 from weekwise.operators.frames import attach_totals
-from weekwise.operators.ranking import sort_cols, top_k
+from weekwise.operators.ranking import rank_all, sort_cols, top_k
 from weekwise.operators.reshape import labelled_unpivot
 from weekwise.sources.cache import count_rows, materialize
 from weekwise.sources.tables import read_table, spread_small_input, table_path
@@ -127,8 +127,7 @@ def country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept respondents per country (null included), ranked."""
     kept = kept_respondents(responses(spark, data_dir))
     counts = kept.groupBy("COUNTRY").agg(F.count_distinct("RESP_ID").alias("RESPONDENTS"))
-    w = Window.orderBy(*sort_cols([("RESPONDENTS", False), ("COUNTRY", True)]))
-    return counts.withColumn("RANK", F.row_number().over(w).cast("bigint"))
+    return rank_all(counts, [("RESPONDENTS", False), ("COUNTRY", True)]).withColumn("RANK", F.col("RANK").cast("bigint"))
 
 
 def experience_histogram(spark: SparkSession, data_dir: str, country: str | None = None) -> DataFrame:
