@@ -82,3 +82,14 @@ def test_null_skipping_row_sums_and_shares(spark):
 def test_truncate_toward_zero(spark):
     df = one_col(spark, [1.9, -1.9, 0.0], "double")
     assert [r[0] for r in df.select(numbers.truncate_to_long("v")).collect()] == [1, -1, 0]
+
+
+def test_wallclock_is_kept_in_a_daylight_saving_gap(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = one_col(spark, ["03/10/2024 02:30"])
+        got = df.select(dates.parse_wallclock("v", "MM/dd/yyyy HH:mm")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == dt.datetime(2024, 3, 10, 2, 30)

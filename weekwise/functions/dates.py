@@ -19,8 +19,14 @@ WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 
 
 def parse_wallclock(col: Column | str, fmt: str) -> Column:
-    """Timestamp without time zone from text in ``fmt``; null when unreadable."""
-    return F.try_to_timestamp(as_col(col), F.lit(fmt)).cast("timestamp_ntz")
+    """Timestamp without time zone from text in ``fmt``; null when unreadable.
+
+    The text is read straight into a zone-free timestamp, so the session's
+    time zone (and its daylight-saving gaps) never shifts the wall clock; the
+    tolerant parse only decides whether the text is readable.
+    """
+    c = as_col(col)
+    return F.when(F.try_to_timestamp(c, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(c, F.lit(fmt)))
 
 
 def parse_date(col: Column | str, fmt: str) -> Column:

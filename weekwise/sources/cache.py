@@ -27,7 +27,7 @@ LOG = logging.getLogger("weekwise.cache")
 
 # Part of every stored table's key: bump it whenever a cleaning rule or the
 # stored layout changes, so copies written by older code are never reused.
-FORMAT_VERSION = 4
+FORMAT_VERSION = 5
 
 
 @dataclass

@@ -34,7 +34,7 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 # Part of every job folder's key: bump it when a job's query changes, so a
 # restarted job never resumes from a checkpoint written for another query.
-JOB_VERSION = 2
+JOB_VERSION = 3
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
