@@ -11,7 +11,13 @@ def raw(sf, name):
     return pd.read_parquet(f"{sf}/{name}.parquet")
 
 
-def test_distinct_doors_estimate_within_five_percent(spark, sf):
+@pytest.fixture(params=["sf", "odd_dir"])
+def data(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_distinct_doors_estimate_within_five_percent(spark, data):
+    sf = data
     exact = raw(sf, "locker_rentals").drop_duplicates(["borough", "locker_name", "locker_box_door"]).groupby("borough").size()
     got = {r.BOROUGH: r.DOORS_EST for r in lockers.distinct_doors_approx(spark, sf).collect()}
     assert set(got) == set(exact.index)
@@ -19,7 +25,8 @@ def test_distinct_doors_estimate_within_five_percent(spark, sf):
         assert abs(got[b] - n) <= 0.05 * n
 
 
-def test_distinct_names_estimate_within_five_percent(spark, sf):
+def test_distinct_names_estimate_within_five_percent(spark, data):
+    sf = data
     clean = dogs.dog_clean_cache(spark, sf).toPandas()
     exact = clean.groupby("CONTACT_STATE").NAME.nunique()
     got = {r.CONTACT_STATE: r.NAMES_EST for r in dogs.distinct_names_approx(spark, sf).collect()}
@@ -35,7 +42,8 @@ def _rank_fraction_ok(values, estimate, p, tol=0.01):
     return lo - tol <= p <= hi + tol
 
 
-def test_port_value_quantiles_have_rank_error_below_one_percent(spark, sf):
+def test_port_value_quantiles_have_rank_error_below_one_percent(spark, data):
+    sf = data
     df = raw(sf, "port_crossings")
     df = df[df.value.notna() & (df.value > 0)]
     for r in ports.value_quantiles_approx(spark, sf).collect():
@@ -44,7 +52,8 @@ def test_port_value_quantiles_have_rank_error_below_one_percent(spark, sf):
             assert _rank_fraction_ok(vals, est, p)
 
 
-def test_athlete_median_estimate_rank_error(spark, sf):
+def test_athlete_median_estimate_rank_error(spark, data):
+    sf = data
     df = raw(sf, "athlete_seasons")
     df = df[(~df.dnp) & df["rank"].notna()]
     for r in athletes.median_rank_approx(spark, sf).collect():
@@ -62,7 +71,8 @@ def test_random_sample_is_reproducible_and_drawn_from_the_table(spark, sf):
     assert dogs.random_sample(spark, sf, n=10**9, seed=1).count() == len(raw(sf, "dog_listings"))
 
 
-def test_record_view_round_trips_the_row(spark, sf):
+def test_record_view_round_trips_the_row(spark, data):
+    sf = data
     df = raw(sf, "grocery_products")
     pid = int(df.product_id.iloc[3])
     rows = grocery.product_record_view(spark, sf, product_id=pid).orderBy("POSITION").collect()
