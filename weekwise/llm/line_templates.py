@@ -31,12 +31,17 @@ def common_templates(docs: DataFrame, *, depth: int = 4, similarity: float = 0.7
     """Columns ``line`` (hash of a line's text) and ``template`` of all lines whose template is boilerplate.
 
     A template has to occur in ``min_docs`` documents, and no family of
-    look-alike documents (same smallest leaf among their lines) may hold half
+    look-alike documents (same smallest leaf among their other lines) may hold half
     of them: the lines of a text that was copied as a whole are not boilerplate.
     """
-    leaves = F.transform(F.array_distinct(_lines(F.col("text"))), lambda x: F.struct(F.xxhash64(x).alias("line"), _leaf(x, depth).alias("leaf"), F.size(_tokens(x)).alias("tokens"), x.alias("words")))
-    lines = docs.select(leaves.alias("lines")).select(F.array_min(F.transform("lines", lambda x: x["leaf"])).alias("family"), "lines")
-    rows = lines.select("family", F.explode("lines").alias("l")).select("family", "l.*").where(F.col("tokens") >= min_tokens)
+    leaves = F.transform(
+        F.array_distinct(_lines(F.col("text"))),
+        lambda x: F.struct(F.xxhash64(x).alias("line"), _leaf(x, depth).alias("leaf"), F.size(_tokens(x)).alias("tokens"), x.alias("words")),
+    )
+    lines = docs.select(leaves.alias("lines")).select(F.array_sort(F.array_distinct(F.transform("lines", lambda x: x["leaf"]))).alias("leaves"), "lines")
+    lines = lines.select(F.get("leaves", F.lit(0)).alias("first"), F.get("leaves", F.lit(1)).alias("second"), F.explode("lines").alias("l"))
+    rows = lines.select(F.when(F.col("l.leaf") == F.col("first"), F.col("second")).otherwise(F.col("first")).alias("family"), "l.*")
+    rows = rows.where(F.col("tokens") >= min_tokens)
     seen = rows.groupBy("leaf", "line", "family").agg(F.count("*").alias("docs")).checkpoint()
 
     several = seen.groupBy("leaf").agg(F.min("line").alias("a"), F.max("line").alias("b"), F.sum("docs").alias("docs"))
