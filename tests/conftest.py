@@ -34,8 +34,7 @@ def spark():
         "weekwise-tests",
         master="local[*]",
         shuffle_partitions=8,
-        checkpoint_dir=os.path.join(work, "checkpoints"),
-        extra_conf={"spark.driver.memory": "8g"},
+        extra_conf={"spark.driver.memory": "8g", "spark.checkpoint.dir": os.path.join(work, "checkpoints")},
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

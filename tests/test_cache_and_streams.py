@@ -90,3 +90,42 @@ def test_port_stream_restart_appends_only_new_rows(spark, sf, scratch):
     os.makedirs(whole)
     table.to_parquet(os.path.join(whole, "port_crossings.parquet"), index=False)
     assert_frames_match(out, duck(whole, port_plans.PORT_STREAM_ROWS_SQL))
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf, scratch):
+    table = pd.read_parquet(f"{sf}/locker_rentals.parquet")
+    data, root = os.path.join(scratch, "incoming"), os.path.join(scratch, "streams")
+    folder = os.path.join(data, "locker_rentals.parquet")
+    os.makedirs(folder)
+    table.iloc[:500].to_parquet(os.path.join(folder, "part-0.parquet"), index=False)
+    table.iloc[500:].to_parquet(os.path.join(data, "locker_rentals_old.parquet"), index=False)
+    assert locker_stream.running_by_locker(spark, data, root=root).toPandas().RENTALS.sum() == 500
+    table.iloc[500:900].to_parquet(os.path.join(folder, "part-1.parquet"), index=False)
+    assert locker_stream.running_by_locker(spark, data, root=root).toPandas().RENTALS.sum() == 900
+
+
+def test_late_bike_counts_are_added(spark, scratch):
+    from weekwise.streaming import bikes
+
+    # made-up counts; the last file to arrive is the oldest
+    data, root = os.path.join(scratch, "bikes"), os.path.join(scratch, "streams")
+    os.makedirs(data)
+    names = ["bike_counts.parquet", "bike_counts-2.parquet", "bike_counts-3.parquet"]
+    for name, day in zip(names, ["06/01/2024", "09/01/2024", "01/01/2024"], strict=True):
+        pd.DataFrame({"id_compteur": [1], "date": [day], "heure": ["10:15"], "nb_passages": [5]}).to_parquet(os.path.join(data, name), index=False)
+        found = bikes.hourly_totals(spark, data, root=root).toPandas()
+    assert len(found) == 3 and found.PASSAGES.sum() == 15
+
+
+def test_a_slower_run_leaves_the_stored_table_whole(spark, scratch):
+    source = os.path.join(scratch, "source.parquet")
+    pd.DataFrame({"code": ["", "007", None]}).to_parquet(source, index=False)
+    build = lambda: spark.read.parquet(source)
+
+    def slow():
+        cache.materialize(spark, "codes", build, inputs=[source], root=scratch)
+        return build()
+
+    out = cache.materialize(spark, "codes", slow, inputs=[source], root=scratch)
+    assert {r.code for r in out.collect()} == {"", "007", None}
+    assert cache.materialize(spark, "codes", build, inputs=[source], root=scratch).count() == 3

@@ -93,3 +93,22 @@ def test_wallclock_is_kept_in_a_daylight_saving_gap(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == dt.datetime(2024, 3, 10, 2, 30)
+
+
+def test_numbers_are_plain_decimals_only(spark):
+    from weekwise.functions.text import parse_number
+
+    rows = spark.createDataFrame([("1,234.5",), ("12d",), ("NaN",), ("<5.2",), ("",), ("7\nx",)], "t string")
+    assert [r[0] for r in rows.select(parse_number("t")).collect()] == [1234.5, None, None, 5.2, None, None]
+
+
+def test_masks_name_what_their_question_needs(spark):
+    import pytest
+
+    from weekwise.plans.survey import answer, mask_column
+
+    raw = spark.createDataFrame([("x", "good", "bad"), ("y", "bad", "good")], "q02_gender string, q70_speed string, q70_cost string")
+    for wrong in (answer("q70", option="speed"), answer("q70", item="speed"), answer("q02", option="gender"), answer("q02")):
+        with pytest.raises(ValueError):
+            mask_column(raw, wrong)
+    assert raw.where(mask_column(raw, answer("q70", item="speed", value="good"))).count() == 1

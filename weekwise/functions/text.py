@@ -68,9 +68,9 @@ def recode_by_prefix(col: Column | str, prefixes: list[tuple[str, str]], default
 
 
 def parse_number(col: Column | str, strip: str = r"[,\s$£€%<>]", scale: float | None = None) -> Column:
-    """Number from decorated text ('1,234.5', '£4.99', '85%', '<5.2'); else null."""
+    """Number from decorated text ('1,234.5', '£4.99', '85%', '<5.2'); null for anything but a plain decimal."""
     cleaned = F.regexp_replace(as_col(col), strip, "")
-    value = F.when(cleaned == "", F.lit(None)).otherwise(cleaned).try_cast("double")
+    value = F.when(cleaned.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"), cleaned).try_cast("double")
     return value * F.lit(scale) if scale is not None else value
 
 

@@ -17,11 +17,6 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
-# Row counts (capped at the bound + 1) of plans already checked in this process,
-# keyed by the plan's semantic hash: a dimension is measured once per session.
-_CHECKED: dict[tuple[int, int], int] = {}
-
-
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS, persist: bool = False) -> DataFrame:
     """Return ``df`` with a broadcast hint if it has at most ``max_rows`` rows.
 
@@ -30,12 +25,7 @@ def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     """
     if persist:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    key = (df.semanticHash(), max_rows)
-    n = _CHECKED.get(key)
-    if n is None:
-        n = df.limit(max_rows + 1).count()
-        _CHECKED[key] = n
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def join_dimension(

@@ -38,8 +38,8 @@ CLEAN_COLUMNS = [
 
 def clean_listing_rows(raw: DataFrame) -> DataFrame:
     """Valid name and state only; typed zip, date and time; STATUS 'quarantine' for domain failures."""
-    kept = raw.where(F.col("name").rlike(r"^[A-Za-z\s]+$") & F.col("contact_state").rlike("^[A-Z]{2}$"))
-    zip_ = F.when(F.col("contact_zip").rlike("^[0-9]+$"), F.col("contact_zip").try_cast("bigint"))
+    kept = raw.where(F.col("name").rlike(r"^[A-Za-z\s]+\z") & F.col("contact_state").rlike(r"^[A-Z]{2}\z"))
+    zip_ = F.when(F.col("contact_zip").rlike(r"^[0-9]+\z"), F.col("contact_zip").try_cast("bigint"))
     return kept.select(
         F.col("id").alias("ID"),
         F.col("org_id").alias("ORG_ID"),

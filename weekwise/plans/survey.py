@@ -126,7 +126,7 @@ def survey_clean_long(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept respondents per country (null included), ranked."""
     kept = kept_respondents(responses(spark, data_dir))
-    counts = kept.groupBy("COUNTRY").agg(F.count_distinct("RESP_ID").alias("RESPONDENTS"))
+    counts = kept.groupBy("COUNTRY").agg(F.count("RESP_ID").alias("RESPONDENTS"))
     return rank_all(counts, [("RESPONDENTS", False), ("COUNTRY", True)]).withColumn("RANK", F.col("RANK").cast("bigint"))
 
 
@@ -135,7 +135,7 @@ def experience_histogram(spark: SparkSession, data_dir: str, country: str | None
     kept = kept_respondents(responses(spark, data_dir))
     if country is not None:
         kept = kept.where(F.col("COUNTRY") == country)
-    return kept.groupBy("YEARS_EXPERIENCE").agg(F.count_distinct("RESP_ID").alias("RESPONDENTS"))
+    return kept.groupBy("YEARS_EXPERIENCE").agg(F.count("RESP_ID").alias("RESPONDENTS"))
 
 
 def _option_weights(spark: SparkSession, data_dir: str, question: str, country: str | None) -> DataFrame:
@@ -269,8 +269,8 @@ def question_type(raw: DataFrame, prefix: str) -> str:
         raise ValueError(f"no column starts with {prefix!r}")
     if len(cols) == 1:
         return "single"
-    probe = raw.agg(F.greatest(*[F.count_distinct(c) for c in cols]).alias("m")).first()
-    return "multi" if (probe.m or 0) <= 1 else "matrix"
+    differ = [F.coalesce(F.min(c) != F.max(c), F.lit(False)) for c in cols]
+    return "matrix" if raw.agg(F.array_contains(F.array(*differ), True)).first()[0] else "multi"
 
 
 QUESTION_COLUMNS = ["QTYPE", "ITEM", "OPTION", "COUNT", "WEIGHTED", "PCT", "WEIGHTED_PCT"]
@@ -320,7 +320,7 @@ def answer(question: str, value: str | None = None, option: str | None = None, i
 
 
 def mask_column(raw: DataFrame, mask: Mask) -> Column:
-    """Boolean column for a mask; argument errors are raised before any job runs."""
+    """Boolean column for a mask; wrong arguments raise an error at once (the question's type is looked up first)."""
     if mask.kind == "and":
         return mask_column(raw, mask.parts[0]) & mask_column(raw, mask.parts[1])
     if mask.kind == "or":
@@ -332,24 +332,19 @@ def mask_column(raw: DataFrame, mask: Mask) -> Column:
     cols = [c for c in raw.columns if c.startswith(prefix)] or ([q] if q in raw.columns else [])
     if not cols:
         raise ValueError(f"unknown question {q!r}")
-    if len(cols) == 1 and mask.option is None and mask.item is None:
-        if mask.value is None:
-            raise ValueError(f"single-choice question {q!r} needs a value")
+    kind = question_type(raw, prefix) if len(cols) > 1 else "single"
+    wanted = {"single": ("value",), "multi": ("option",), "matrix": ("item", "value")}[kind]
+    given = tuple(a for a in ("option", "item", "value") if getattr(mask, a) is not None)
+    if given != wanted:
+        raise ValueError(f"{kind} question {q!r} needs {' and '.join(wanted)}, not {' and '.join(given) or 'nothing'}")
+    if kind == "single":
         cond = F.col(cols[0]) == F.lit(mask.value)
-    elif mask.option is not None:
-        col = mask.option if mask.option in raw.columns else prefix + mask.option
-        if col not in cols:
-            raise ValueError(f"unknown option {mask.option!r} of {q!r}")
-        cond = F.col(col).isNotNull()
-    elif mask.item is not None:
-        col = mask.item if mask.item in raw.columns else prefix + mask.item
-        if col not in cols:
-            raise ValueError(f"unknown item {mask.item!r} of {q!r}")
-        if mask.value is None:
-            raise ValueError(f"matrix question {q!r} needs a value")
-        cond = F.col(col) == F.lit(mask.value)
     else:
-        raise ValueError(f"question {q!r} has several columns: name an option or an item")
+        named = mask.option or mask.item
+        col = named if named in raw.columns else prefix + named
+        if col not in cols:
+            raise ValueError(f"{q!r} has no {wanted[0]} {named!r}")
+        cond = F.col(col).isNotNull() if kind == "multi" else F.col(col) == F.lit(mask.value)
     return F.coalesce(cond, F.lit(False))
 
 

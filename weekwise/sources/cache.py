@@ -3,9 +3,9 @@
 :func:`materialize` stores a cleaned DataFrame as Parquet under a key derived
 from its inputs (path, size, modification time) and its parameters.  A later
 call with the same inputs reads the stored table instead of re-running the
-cleaning plan.  The write goes to a staging folder that is renamed into place
-only after Spark's commit protocol finished, so a stopped run never leaves a
-partial table where readers look.  Row counts read and written are taken with
+cleaning plan.  Every run writes a folder of its own; a small pointer file that
+only the first run to finish can create names the folder to read, so a stopped
+or a slower run never changes what readers see.  Row counts read and written are taken with
 ``DataFrame.observe`` during the single write job (no extra pass) and logged.
 """
 
@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ LOG = logging.getLogger("weekwise.cache")
 
 # Part of every stored table's key: bump it whenever a cleaning rule or the
 # stored layout changes, so copies written by older code are never reused.
-FORMAT_VERSION = 5
+FORMAT_VERSION = 6
 
 
 @dataclass
@@ -55,10 +56,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _input_signature(spark: SparkSession, path: str) -> list:
-    fs, hpath = hadoop_path(spark, path)
-    status = fs.getFileStatus(hpath)
-    summary = fs.getContentSummary(hpath)
-    return [str(status.getPath().toString()), int(summary.getLength()), int(status.getModificationTime())]
+    """Path of a table with a digest over the path, size and time of each of its files."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    files = files.agg(F.count("*"), F.sum("length"), F.expr("bit_xor(xxhash64(path, length, modificationTime))"))
+    return [path, *files.first()]
 
 
 def fingerprint(spark: SparkSession, inputs: list[str], params: dict | None = None) -> str:
@@ -76,6 +77,24 @@ def cached_table_path(spark: SparkSession, name: str, inputs: list[str], params:
     return f"{base}/{name}/{fingerprint(spark, inputs, params)}"
 
 
+def published(spark: SparkSession, target: str) -> str | None:
+    """The folder that the pointer of ``target`` names, if a run has finished."""
+    pointer = f"{target}/current"
+    return f"{target}/{_read_text(spark, pointer)}" if path_exists(spark, pointer) else None
+
+
+def publish(spark: SparkSession, target: str, run: str) -> str:
+    """Point ``target`` at the folder ``run`` in it, unless another run was first; returns the folder to read."""
+    try:
+        _write_text(spark, f"{target}/current", run)
+    except Py4JJavaError:
+        if not published(spark, target):
+            raise
+        fs, own = hadoop_path(spark, f"{target}/{run}")
+        fs.delete(own, True)
+    return published(spark, target)
+
+
 def materialize(
     spark: SparkSession,
     name: str,
@@ -95,41 +114,30 @@ def materialize(
     (``raw.observe(obs, count(1).alias('rows'))``) to report rows read.
     """
     target = cached_table_path(spark, name, inputs, params, root)
-    if path_exists(spark, f"{target}/_SUCCESS"):
-        report = CacheReport(name, target, reused=True)
-        if path_exists(spark, f"{target}/_report.json"):
-            built = stored_report(spark, target)
-            report.rows_read, report.rows_written = built.get("rows_read"), built.get("rows_written")
+    if stored := published(spark, target):
+        built = stored_report(spark, stored)
+        report = CacheReport(name, stored, True, built.get("rows_read"), built.get("rows_written"))
         REPORTS[name] = report
-        LOG.info("%s: reusing %s", name, target)
-        return spark.read.parquet(target)
+        LOG.info("%s: reusing %s", name, stored)
+        return spark.read.parquet(stored)
 
     df = build() if callable(build) else build
-    staging = f"{target}.staging-{uuid.uuid4().hex}"
+    run = uuid.uuid4().hex
     written = Observation(f"{name}_written_{uuid.uuid4().hex[:8]}")
     writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
+    writer.parquet(f"{target}/{run}")
 
     rows_read = None
     if read_observation is not None:
         rows_read = int(read_observation.get.get("rows", 0))
-    report = CacheReport(name, target, reused=False, rows_read=rows_read, rows_written=int(written.get.get("rows", 0)))
-    # the report travels with the table: written into the staging folder, moved with it
-    _write_text(spark, f"{staging}/_report.json", json.dumps({"table": name, "rows_read": report.rows_read, "rows_written": report.rows_written}))
-
-    fs, staged = hadoop_path(spark, staging)
-    _, final = hadoop_path(spark, target)
-    if not fs.rename(staged, final):
-        # Another run committed the same table first; ours is redundant.
-        fs.delete(staged, True)
-        if not fs.exists(final):
-            raise RuntimeError(f"could not move {staging} to {target}")
-
-    REPORTS[name] = report
-    LOG.info("%s: read %s rows, wrote %s rows to %s", name, report.rows_read, report.rows_written, target)
-    return spark.read.parquet(target)
+    rows_written = int(written.get.get("rows", 0))
+    _write_text(spark, f"{target}/{run}/_report.json", json.dumps({"table": name, "rows_read": rows_read, "rows_written": rows_written}))
+    stored = publish(spark, target, run)
+    REPORTS[name] = CacheReport(name, stored, False, rows_read, rows_written)
+    LOG.info("%s: read %s rows, wrote %s rows to %s", name, rows_read, rows_written, stored)
+    return spark.read.parquet(stored)
 
 
 def export_once(
@@ -137,28 +145,24 @@ def export_once(
 ) -> str:
     """Write a result file set once per input version (CSV with header by default) and return its folder.
 
-    Like :func:`materialize`, the files are staged and moved into place, and a
+    Like :func:`materialize`, every run writes its own folder, and a
     later call with the same inputs and parameters finds them and writes
     nothing; no existing folder is ever replaced.
     """
     target = cached_table_path(spark, name, inputs, params, shared_dir(spark, "exports"))
-    if path_exists(spark, f"{target}/_SUCCESS"):
-        return target
-    staging = f"{target}.staging-{uuid.uuid4().hex}"
+    if stored := published(spark, target):
+        return stored
+    run = uuid.uuid4().hex
     writer = df.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
         writer = writer.option("header", True)
-    writer.save(staging)
-    fs, staged = hadoop_path(spark, staging)
-    _, final = hadoop_path(spark, target)
-    if not fs.rename(staged, final):
-        fs.delete(staged, True)
-    return target
+    writer.save(f"{target}/{run}")
+    return publish(spark, target, run)
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, hpath = hadoop_path(spark, path)
-    stream = fs.create(hpath, True)
+    stream = fs.create(hpath, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
@@ -167,11 +171,15 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def stored_report(spark: SparkSession, table_path: str) -> dict:
     """Rows read and written when a stored table was built (from its ``_report.json``)."""
-    fs, hpath = hadoop_path(spark, f"{table_path}/_report.json")
+    return json.loads(_read_text(spark, f"{table_path}/_report.json"))
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, hpath = hadoop_path(spark, path)
     stream = fs.open(hpath)
     try:
         reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return json.loads(reader.readLine())
+        return reader.readLine()
     finally:
         stream.close()
 

@@ -1,8 +1,7 @@
 """Hourly passages per counter from the stream of 15-minute counts.
 
-Counts arrive in time order, so the hour column carries an event-time
-watermark: once the stream has moved a day past an hour, that hour's state is
-dropped, keeping the state store bounded however long the stream runs.
+A counter may deliver its counts late, so no hour is ever closed: the state
+holds one sum for each counter and hour, in a RocksDB store on disk.
 """
 
 from __future__ import annotations
@@ -12,33 +11,35 @@ from pyspark.sql import functions as F
 
 from weekwise.functions.dates import parse_wallclock
 from weekwise.sources.tables import table_path
-from weekwise.streaming.common import changelog_writer, job_dir, read_changelog, run_until_caught_up, stream_table
+from weekwise.streaming.common import (
+    ROCKSDB,
+    changelog_writer,
+    job_dir,
+    read_changelog,
+    run_until_caught_up,
+    session_conf,
+    stream_table,
+)
 
 HOURLY_SCHEMA = "ID bigint, HOUR_START timestamp_ntz, PASSAGES bigint"
 
 
-def hourly_totals(
-    spark: SparkSession, data_dir: str, root: str | None = None, source: DataFrame | None = None, lateness: str = "1 day"
-) -> DataFrame:
+def hourly_totals(spark: SparkSession, data_dir: str, root: str | None = None, source: DataFrame | None = None) -> DataFrame:
     """Passages per counter and hour, maintained from the count stream."""
     base = job_dir(spark, "bike_hourly", [table_path(data_dir, "bike_counts")], root)
     rows = source if source is not None else stream_table(spark, data_dir, "bike_counts")
     hour = parse_wallclock(F.concat_ws(" ", "date", F.substring("heure", 1, 2)), "MM/dd/yyyy HH")
     keyed = rows.where(F.col("id_compteur").isNotNull()).select(
-        F.col("id_compteur").alias("ID"), hour.cast("timestamp").alias("_hour"), "nb_passages"
-    )
-    hourly = (
-        keyed.withWatermark("_hour", lateness)
-        .groupBy("ID", "_hour")
-        .agg(F.coalesce(F.sum("nb_passages"), F.lit(0)).alias("PASSAGES"))
-        .select("ID", F.col("_hour").cast("timestamp_ntz").alias("HOUR_START"), "PASSAGES")
-    )
-    query = (
-        hourly.writeStream.outputMode("update")
-        .foreachBatch(changelog_writer(f"{base}/table"))
-        .option("checkpointLocation", f"{base}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
+        F.col("id_compteur").alias("ID"), hour.alias("HOUR_START"), "nb_passages"
     )
+    hourly = keyed.groupBy("ID", "HOUR_START").agg(F.coalesce(F.sum("nb_passages"), F.lit(0)).alias("PASSAGES"))
+    with session_conf(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}):
+        query = (
+            hourly.writeStream.outputMode("update")
+            .foreachBatch(changelog_writer(f"{base}/table"))
+            .option("checkpointLocation", f"{base}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
     run_until_caught_up(query)
     return read_changelog(spark, f"{base}/table", ["ID", "HOUR_START"], HOURLY_SCHEMA).select("ID", "HOUR_START", "PASSAGES")

@@ -20,6 +20,7 @@ Two sinks are used:
 from __future__ import annotations
 
 import contextlib
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,41 +28,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weekwise.session import shared_dir
-from weekwise.sources.cache import fingerprint, hadoop_path
+from weekwise.sources.cache import hadoop_path
 from weekwise.sources.tables import table_path
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Part of every job folder's key: bump it when a job's query changes, so a
 # restarted job never resumes from a checkpoint written for another query.
-JOB_VERSION = 3
+JOB_VERSION = 4
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Stream the files of one input table from its folder (schema from the table itself).
 
-    Files named ``<name>*.parquet`` count as the table, so later arrivals
-    (``<name>-0002.parquet``, ...) are picked up by a restarted job.  A
+    The table is ``<name>.parquet``, a file or a folder of part files, and
+    whatever arrives beside it as ``<name>-<anything>.parquet``; a restarted
+    job picks up the files it has not seen.  A
     backlog is taken in micro-batches of at most ``max_files_per_trigger``
     files (oldest first), so a first run over years of files does not plan
     one giant batch.
     """
     schema = spark.read.parquet(table_path(data_dir, name)).schema
-    return stream_folder(spark, data_dir.rstrip("/"), schema, f"{name}*.parquet", max_files_per_trigger)
-
-
-def stream_folder(spark: SparkSession, folder: str, schema, pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream every Parquet file matching ``pattern`` that appears in ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}{{,-*}}.parquet")
 
 
 def job_dir(spark: SparkSession, job: str, inputs: list[str], root: str | None = None) -> str:
-    """Checkpoint-and-sink folder of a job, keyed by its inputs."""
+    """Checkpoint-and-sink folder of a job, keyed by the paths it reads, whatever they hold by now."""
     base = root.rstrip("/") if root else shared_dir(spark, "streams")
-    return f"{base}/{job}/{fingerprint(spark, inputs, {'job_version': JOB_VERSION})}"
+    key = hashlib.sha1("\n".join([str(JOB_VERSION), *inputs]).encode("utf-8")).hexdigest()[:20]
+    return f"{base}/{job}/{key}"
 
 
 @contextlib.contextmanager
