@@ -114,7 +114,8 @@ def encode(docs: DataFrame, ranks_path: str, *, text_col: str = "text", pattern:
             yield pd.DataFrame({"ids": [e.ids for e in found], "starts": [s[:, 0] for s in spans], "ends": [s[:, 1] for s in spans]})
 
     kept = [c for c in docs.columns if c.lower() not in fields]
-    return docs.select(*kept, tokens(F.col(text_col)).alias("_tokens")).select(*kept, "_tokens.*")
+    added = docs.select(F.struct(*kept).alias("doc"), tokens(F.col(text_col)).alias("new"))
+    return added.select("doc.*", "new.*")
 
 
 def decode(tokens: DataFrame, ranks_path: str, *, ids_col: str = "ids", out_col: str = "decoded") -> DataFrame:

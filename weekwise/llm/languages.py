@@ -157,7 +157,8 @@ def identify(docs: DataFrame, model: tuple, *, text_col: str = "text") -> DataFr
             yield pd.DataFrame([scores.predict(t) for t in texts], columns=["lang_pred", "score"])
 
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
-    return docs.select(*kept, predicted(F.col(text_col)).alias("_found")).select(*kept, "_found.*")
+    added = docs.select(F.struct(*kept).alias("doc"), predicted(F.col(text_col)).alias("new"))
+    return added.select("doc.*", "new.*")
 
 
 def held_out_languages(docs: DataFrame) -> DataFrame:

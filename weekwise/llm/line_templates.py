@@ -74,10 +74,11 @@ def drop_common_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     common = common_templates(slim, **options).select("line").checkpoint()
     lines = slim.select("id", F.explode(F.array_distinct(F.transform(_lines(F.col("text")), lambda x: F.xxhash64(x)))).alias("line"))
     found = lines.join(common, "line", "left_semi").groupBy("id").agg(F.collect_set("line").alias("_common"))
-    joined = docs.join(found.withColumnRenamed("id", "_id"), docs[id_col].eqNullSafe(F.col("_id")), "left")
-    kept = F.array_join(F.filter(_lines(F.col(text_col)), lambda x: ~F.array_contains("_common", F.xxhash64(x))), "\n")
-    new = F.when(F.col("_common").isNull() | F.col(text_col).isNull(), F.col(text_col)).otherwise(kept)
-    joined = joined.withColumn(text_col, new)
+    doc = docs.select(F.struct("*").alias("doc")).join(found, F.col("doc")[id_col].eqNullSafe(F.col("id")), "left")
+    old = F.col("doc")[text_col]
+    kept = F.array_join(F.filter(_lines(old), lambda x: ~F.array_contains("_common", F.xxhash64(x))), "\n")
+    doc = doc.select("doc", F.when(F.col("_common").isNull() | old.isNull(), old).otherwise(kept).alias("text"))
+    new = {text_col: F.col("text")}
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.length(text_col).cast(docs.schema["n_chars"].dataType))
-    return joined.select(*docs.columns)
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return doc.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
