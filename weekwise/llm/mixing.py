@@ -22,12 +22,16 @@ def features(text: Column) -> Column:
     return F.array_distinct(F.concat(words, marks))
 
 
-def learn_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], *, docs_per_domain: int, terms_per_domain: int) -> DataFrame:
+def learn_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], *, docs_per_domain: int, terms_per_domain: int, evidence: float = 15.0, effect: float = 2.0) -> DataFrame:
     """Weights of the most telling terms: columns ``term`` and ``w_<k>`` for domain k.
 
     At most ``docs_per_domain`` labelled documents of each domain are used,
     picked by a hash of the id, so the join with the texts broadcasts a bounded
-    list; the model has at most ``terms_per_domain`` terms a domain.
+    list; the model has at most ``terms_per_domain`` terms a domain.  A term whose
+    log odds do not lead those of the other domains by ``effect``, or by no more
+    than chance (``evidence``, about standard deviations), is left out: many
+    common words that lean a little would outweigh the few that tell.  ``b_<k>``
+    is what the absence of the term says.
     """
     order = Window.partitionBy("domain").orderBy(F.xxhash64("doc_id"), "doc_id")
     sample = labelled.where(F.col("domain").isin(domains)).withColumn("n", F.row_number().over(order)).where(F.col("n") <= docs_per_domain)
@@ -35,17 +39,19 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], *, d
     sizes = {r["domain"]: r["n"] for r in sample.groupBy("domain").agg(F.count("*").alias("n")).collect()}
     seen = [F.count(F.when(F.col("domain") == d, 1)) for d in domains]
     shares = terms.groupBy("term").agg(F.count("*").alias("n"), *[((c + 0.5) / (sizes.get(d, 0) + 1)).alias(f"s_{k}") for k, (d, c) in enumerate(zip(domains, seen, strict=True))]).where("n >= 5")
-    mean = sum((F.ln(f"s_{k}") for k in range(1, len(domains))), F.ln("s_0")) / len(domains)
-    weighed = shares.select("term", "n", *[(F.ln(f"s_{k}") - mean).alias(f"w_{k}") for k in range(len(domains))])
-    spread = sum((F.abs(f"w_{k}") for k in range(1, len(domains))), F.abs("w_0")) * F.sqrt("n")
-    return weighed.orderBy(F.desc(spread), "term").limit(terms_per_domain * len(domains)).drop("n")
+    odds = [F.ln(F.col(f"s_{k}") / (1 - F.col(f"s_{k}"))) for k in range(len(domains))]
+    weighed = shares.select("term", "n", *[o.alias(f"w_{k}") for k, o in enumerate(odds)], *[F.ln(1 - F.col(f"s_{k}")).alias(f"b_{k}") for k in range(len(domains))])
+    ordered = F.array_sort(F.array(*[F.col(f"w_{k}") for k in range(len(domains))]))
+    lead = F.element_at(ordered, -1) - F.element_at(ordered, -2) if len(domains) > 1 else F.lit(0.0)
+    return weighed.where((lead >= effect) & (lead * F.sqrt("n") >= evidence)).orderBy(F.desc(lead * F.sqrt("n")), "term").limit(terms_per_domain * len(domains)).drop("n")
 
 
-def domain_posteriors(docs: DataFrame, model: DataFrame, n_domains: int) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and probabilities ``p_<k>``; a text without a known term gets equal ones."""
+def domain_posteriors(docs: DataFrame, model: DataFrame, priors: list[float]) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and probabilities ``p_<k>``; a text without a known term keeps the prior ones."""
+    n_domains = len(priors)
     rows = docs.select("doc_id", F.size(F.split(F.translate(F.coalesce("text", F.lit("")), "\n\t", "  "), " ")).alias("n_tokens"), features(F.col("text")).alias("terms"))
     known = rows.select("doc_id", "n_tokens", F.explode("terms").alias("term")).join(F.broadcast(model), "term", "left")
-    scored = known.groupBy("doc_id", "n_tokens").agg(*[F.coalesce(F.sum(f"w_{k}"), F.lit(0.0)).alias(f"w_{k}") for k in range(n_domains)])
+    scored = known.groupBy("doc_id", "n_tokens").agg(*[(F.coalesce(F.sum(f"w_{k}"), F.lit(0.0)) + math.log(p)).alias(f"w_{k}") for k, p in enumerate(priors)])
     best = F.greatest(*[F.col(f"w_{k}") for k in range(n_domains)])
     weights = [F.exp(F.col(f"w_{k}") - best) for k in range(n_domains)]
     return scored.select("doc_id", "n_tokens", *[(w / sum(weights[1:], weights[0])).alias(f"p_{k}") for k, w in enumerate(weights)])
@@ -54,15 +60,16 @@ def domain_posteriors(docs: DataFrame, model: DataFrame, n_domains: int) -> Data
 def fit_rates(posteriors: DataFrame, targets: list[float], *, steps: int = 12, tolerance: float = 1e-4) -> tuple[Column, list[float]]:
     """The rate of a document as a column, and the expected share of tokens of each domain.
 
-    The total is the largest for which the domain that is scarcest against its
-    target needs no repetition.  A step moves every rate against the gradient
+    The total is such that the domain with the largest target stays whole;
+    scarcer ones get rates above 1 where they fall short.  A step moves every rate against the gradient
     of the squared error, scaled by the inverse of its curvature, and back to
-    zero where it became negative; steps end when all totals fit.
+    zero where it became negative; one that makes matters worse is halved.
     """
     n = len(targets)
     rate, p = F.lit(1.0), [F.col(f"p_{k}") for k in range(n)]
     wanted: list[float] = []
     shares = [0.0] * n
+    before, held, size = rate, math.inf, [0.0] * n
     for _ in range(steps + 1):
         live = F.when(rate > 0, F.col("n_tokens")).otherwise(0)
         now = posteriors.agg(
@@ -75,13 +82,19 @@ def fit_rates(posteriors: DataFrame, targets: list[float], *, steps: int = 12, t
             return F.lit(1.0), shares
         shares = [t / total for t in totals]
         if not wanted:
-            budget = min(t / w for t, w in zip(totals, targets, strict=True) if w > 0)
+            main = max(range(n), key=targets.__getitem__)
+            budget = totals[main] / targets[main]
             wanted = [w * budget for w in targets]
         error = [t - w for t, w in zip(totals, wanted, strict=True)]
         if max(map(abs, error)) <= tolerance * sum(wanted):
             break
-        step = _solve([[now[f"h{min(i, j)}_{max(i, j)}"] for j in range(n)] for i in range(n)], error)
-        rate = F.greatest(F.lit(0.0), rate - sum((p[k] * step[k] for k in range(1, n)), p[0] * step[0]))
+        if (off := sum(e * e for e in error)) > held:
+            size = [x / 2 for x in size]
+            rate = F.greatest(F.lit(0.0), before - sum((p[k] * size[k] for k in range(1, n)), p[0] * size[0]))
+            continue
+        before, held = rate, off
+        size = _solve([[now[f"h{min(i, j)}_{max(i, j)}"] for j in range(n)] for i in range(n)], error)
+        rate = F.greatest(F.lit(0.0), rate - sum((p[k] * size[k] for k in range(1, n)), p[0] * size[0]))
     return rate, shares
 
 
@@ -109,7 +122,11 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     domains = sorted(targets)
     weights = [targets[d] / sum(targets.values()) for d in domains]
     model = learn_domains(docs, labelled, domains, docs_per_domain=docs_per_domain, terms_per_domain=terms_per_domain).checkpoint()
-    found = domain_posteriors(docs, model, len(domains)).checkpoint()
+    counts = {r["domain"]: r["count"] for r in labelled.where(F.col("domain").isin(domains)).groupBy("domain").count().collect()}
+    priors = [(counts.get(d, 0) + 1) / (sum(counts.values()) + len(domains)) for d in domains]
+    absent = model.agg(*[F.coalesce(F.sum(f"b_{k}"), F.lit(0.0)) for k in range(len(domains))]).first()
+    priors = [p * math.exp(max(-600.0, b - max(absent))) for p, b in zip(priors, absent, strict=True)]
+    found = domain_posteriors(docs, model, priors).checkpoint()
     rate, _ = fit_rates(found, weights)
     return found.select("doc_id", "n_tokens", rate.alias("rate"), *[F.col(f"p_{k}").alias(f"p_{d}") for k, d in enumerate(domains)])
 
@@ -119,7 +136,11 @@ def domains_of_labels(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good").alias("domain"))
 
 
-def draw(docs: DataFrame, rates: DataFrame) -> DataFrame:
-    """The documents that their rates select, each at most once; a hash of the id decides for rates below 1."""
-    out = rates.where(F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 30)) >= F.col("rate") * (1 << 30)).select("doc_id")
+def draw(docs: DataFrame, rates: DataFrame, whole: float = 0.95) -> DataFrame:
+    """The documents that their rates select, each at most once.
+
+    A hash of the id decides; rates of ``whole`` or more always select, so that
+    small corrections do not cost text of the main domain.
+    """
+    out = rates.where((F.col("rate") < whole) & (F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 30)) >= F.col("rate") * (1 << 30))).select("doc_id")
     return docs.join(out, "doc_id", "left_anti")
