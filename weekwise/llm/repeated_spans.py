@@ -1,18 +1,21 @@
 """Byte spans of documents that occurred before, anywhere in the corpus.
 
 A span is removed if it is covered by strings of ``length`` bytes that also
-start earlier.  Every such window is filed under its anchor, the short string
-in it with the smallest hash; equal windows have equal anchors, and neighbours
-mostly share one.  A run of neighbouring windows with one anchor is handled as
-one string: runs whose anchor occurs once are done, equal runs are compared by
-their hash, and only where runs with one anchor differ are their windows
-compared one by one.  All comparisons are aggregates, so a passage that occurs
-in a third of the documents is counted where it is read.
+start earlier.  Every such window has an anchor, the short string in it with
+the smallest hash; equal windows have equal anchors in equal places, and
+neighbours mostly share one.  A run of neighbouring windows with one anchor is
+handled as one string, filed under the bytes that all its windows share: runs
+whose shared bytes occur once are done, and equal runs are compared by their
+hash.  Only where runs with the same shared bytes differ are they cut into
+shorter runs, and those at last into single windows.  All comparisons are
+aggregates, so a passage that occurs in a third of the documents is counted
+where it is read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -20,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ANCHOR_BYTES = 20
+SHORT_RUN = 9
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
@@ -41,59 +45,63 @@ class Rolling:
         return x ^ (x >> np.uint64(32))
 
 
-def anchored_runs(rolling: Rolling, n: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First window start and number of windows of every run, and the hash of its anchor."""
+def runs_of_windows(rolling: Rolling, n: int, length: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First window start, number of windows and hash of the shared bytes of every run of up to ``width`` windows.
+
+    Runs are cut by the distance from a window to its anchor, so equal windows
+    fall into runs with the same shared bytes.
+    """
     if n < length:
         return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),)
     at = np.arange(n - ANCHOR_BYTES + 1)
-    hashes = rolling.hashes(at, at + ANCHOR_BYTES)
-    ranked = (hashes & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
-    width, have = length - ANCHOR_BYTES + 1, 1
-    while have < width:
-        step = min(have, width - have)
-        ranked = np.minimum(ranked[:-step], ranked[step:])
+    lowest = (rolling.hashes(at, at + ANCHOR_BYTES) & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
+    places, have = length - ANCHOR_BYTES + 1, 1
+    while have < places:
+        step = min(have, places - have)
+        lowest = np.minimum(lowest[:-step], lowest[step:])
         have += step
-    anchor = (ranked & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
-    return first, np.diff(np.append(first, len(anchor))), hashes[anchor[first]]
+    anchor = (lowest & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    last = anchor - (anchor - at[: len(anchor)]) // width * width
+    first = np.flatnonzero((np.diff(last, prepend=-1) != 0) | (np.diff(anchor, prepend=-1) != 0))
+    shared = rolling.hashes(last[first], last[first] - width + 1 + length)
+    return first, np.diff(np.append(first, len(anchor))), shared
 
 
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     """``doc_id`` with ``start`` and number (``windows``) of neighbouring windows that also start earlier."""
 
-    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]:
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                data = text.encode("utf-8", "replace")
-                rolling = Rolling(data)
-                start, windows, anchor = anchored_runs(rolling, len(data), length)
-                content = rolling.hashes(start, start + windows + length - 1)
-                yield anchor.view(np.int64), content.view(np.int64), np.full(len(start), doc_id, np.int64), start, windows
-
-    found = docs.mapInPandas(framed(runs, "anchor content doc_id start windows"), "anchor long, content long, doc_id long, start int, windows int")
-    again = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("a"), F.max("content").alias("b")).where("n > 1")
-    found = found.join(again.select("anchor", (F.col("a") != F.col("b")).alias("varied")), "anchor").checkpoint()
-
-    firsts = found.groupBy("anchor", "content", "varied").agg(F.min(F.struct("doc_id", "start", "windows")).alias("first"))
-    later = found.join(firsts.select("anchor", "content", "first"), ["anchor", "content"])
-    later = later.where(F.struct("doc_id", "start") != F.struct("first.doc_id", "first.start")).select("doc_id", "start", "windows")
-
-    unlike = firsts.where("varied").select("anchor", "first.*")
-    of_doc = unlike.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("runs"))
-
-    def single(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]:
-        for batch in batches:
-            for doc_id, text, listed in zip(batch["doc_id"], batch["text"], batch["runs"], strict=True):
-                rolling = Rolling(text.encode("utf-8", "replace"))
-                anchor, first, windows = (np.array([r[k] for r in listed], np.int64) for k in ("anchor", "start", "windows"))
-                start = np.repeat(first - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
-                window = rolling.hashes(start, start + length).view(np.int64)
-                yield np.repeat(anchor, windows), window, np.full(len(start), doc_id, np.int64), start
-
-    each = docs.join(of_doc, "doc_id").mapInPandas(framed(single, "anchor window doc_id start"), "anchor long, window long, doc_id long, start int").checkpoint()
-    earliest = each.groupBy("anchor", "window").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    repeats = each.join(earliest, ["anchor", "window"]).where(F.struct("doc_id", "start") != F.col("first"))
-    return later.unionByName(repeats.select("doc_id", "start", F.lit(1).alias("windows")))
+    def cut_into_runs(width: int) -> Callable:
+        def runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]:
+            for batch in batches:
+                for doc_id, text, unlike in zip(batch["doc_id"], batch["text"], batch["unlike"], strict=True):
+                    data = text.encode("utf-8", "replace")
+                    rolling = Rolling(data)
+                    start, windows, shared = runs_of_windows(rolling, len(data), length, width)
+                    if unlike is not None:
+                        inside = np.zeros(len(data) + 1, bool)
+                        inside[[r["start"] for r in unlike if r["start"] < len(data)]] = True
+                        longer = runs_of_windows(rolling, len(data), length, coarser[width])[0]
+                        inside = inside[longer][np.searchsorted(longer, start, "right") - 1]
+                        start, windows, shared = start[inside], windows[inside], shared[inside]
+                    content = rolling.hashes(start, start + windows + length - 1)
+                    yield shared.view(np.int64), content.view(np.int64), np.full(len(start), doc_id, np.int64), start, windows
+
+        return framed(runs, "shared content doc_id start windows")
+
+    widths = [length - ANCHOR_BYTES + 1, SHORT_RUN, 1]
+    coarser = dict(zip(widths[1:], widths, strict=False))
+    to_cut = docs.withColumn("unlike", F.lit(None).cast("array<struct<start:int>>"))
+    repeats = []
+    for width in widths:
+        found = to_cut.mapInPandas(cut_into_runs(width), "shared long, content long, doc_id long, start int, windows int")
+        again = found.groupBy("shared").agg(F.count("*").alias("n"), F.min("content").alias("a"), F.max("content").alias("b")).where("n > 1")
+        found = found.join(again.select("shared", (F.col("a") != F.col("b")).alias("varied")), "shared").checkpoint()
+        firsts = found.groupBy("shared", "content", "varied").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+        later = found.join(firsts.select("shared", "content", "first"), ["shared", "content"])
+        repeats.append(later.where(F.struct("doc_id", "start") != F.col("first")).select("doc_id", "start", "windows"))
+        unlike = firsts.where("varied").groupBy("first.doc_id").agg(F.collect_list(F.struct("first.start")).alias("unlike"))
+        to_cut = docs.join(unlike, "doc_id")
+    return reduce(DataFrame.unionByName, repeats)
 
 
 def framed(columns: Callable, names: str, rows: int = 200_000) -> Callable:
