@@ -14,6 +14,7 @@ where it is read.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -22,8 +23,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weekwise.session import shared_dir
+
 ANCHOR_BYTES = 20
-SHORT_RUN = 9
+SHORT_RUN = 27
+BYTES_AT_ONCE = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
@@ -45,26 +49,29 @@ class Rolling:
         return x ^ (x >> np.uint64(32))
 
 
-def runs_of_windows(rolling: Rolling, n: int, length: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def runs_of_windows(rolling: Rolling, sizes: np.ndarray, length: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First window start, number of windows and hash of the shared bytes of every run of up to ``width`` windows.
 
-    Runs are cut by the distance from a window to its anchor, so equal windows
-    fall into runs with the same shared bytes.
+    ``rolling`` covers strings of the given ``sizes`` one after another; no
+    window crosses their borders.  Runs are cut by the distance from a window
+    to its anchor, so equal windows fall into runs with the same shared bytes.
     """
-    if n < length:
+    ends = np.repeat(np.cumsum(sizes), sizes)
+    at = np.flatnonzero(np.arange(len(ends)) + length <= ends)
+    if not len(at):
         return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),)
-    at = np.arange(n - ANCHOR_BYTES + 1)
-    lowest = (rolling.hashes(at, at + ANCHOR_BYTES) & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
-    places, have = length - ANCHOR_BYTES + 1, 1
-    while have < places:
-        step = min(have, places - have)
+    places = np.arange(len(ends) - ANCHOR_BYTES + 1)
+    lowest = (rolling.hashes(places, places + ANCHOR_BYTES) & np.uint64(0xFFFFFFFF00000000)) | places.astype(np.uint64)
+    wanted, have = length - ANCHOR_BYTES + 1, 1
+    while have < wanted:
+        step = min(have, wanted - have)
         lowest = np.minimum(lowest[:-step], lowest[step:])
         have += step
-    anchor = (lowest & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    last = anchor - (anchor - at[: len(anchor)]) // width * width
-    first = np.flatnonzero((np.diff(last, prepend=-1) != 0) | (np.diff(anchor, prepend=-1) != 0))
+    anchor = (lowest[at] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    last = anchor - (anchor - at) // width * width
+    first = np.flatnonzero((np.diff(last, prepend=-1) != 0) | (np.diff(anchor, prepend=-1) != 0) | (np.diff(at, prepend=-1) != 1))
     shared = rolling.hashes(last[first], last[first] - width + 1 + length)
-    return first, np.diff(np.append(first, len(anchor))), shared
+    return at[first], np.diff(np.append(first, len(at))), shared
 
 
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
@@ -73,37 +80,49 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     def cut_into_runs(width: int) -> Callable:
         def runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]:
             for batch in batches:
-                for doc_id, text, unlike in zip(batch["doc_id"], batch["text"], batch["unlike"], strict=True):
-                    data = text.encode("utf-8", "replace")
-                    rolling = Rolling(data)
-                    start, windows, shared = runs_of_windows(rolling, len(data), length, width)
-                    if unlike is not None:
-                        inside = np.zeros(len(data) + 1, bool)
-                        inside[[r["start"] for r in unlike if r["start"] < len(data)]] = True
-                        longer = runs_of_windows(rolling, len(data), length, coarser[width])[0]
-                        inside = inside[longer][np.searchsorted(longer, start, "right") - 1]
-                        start, windows, shared = start[inside], windows[inside], shared[inside]
+                sizes = batch["data"].map(len).to_numpy(np.int64)
+                for _, part in batch.groupby(np.cumsum(sizes) // BYTES_AT_ONCE):
+                    sizes = part["data"].map(len).to_numpy(np.int64)
+                    rolling = Rolling(b"".join(part["data"]))
+                    start, windows, shared = runs_of_windows(rolling, sizes, length, width)
                     content = rolling.hashes(start, start + windows + length - 1)
-                    yield shared.view(np.int64), content.view(np.int64), np.full(len(start), doc_id, np.int64), start, windows
+                    ends = np.cumsum(sizes)
+                    row = np.searchsorted(ends, start, "right")
+                    doc_id, at = (part[c].to_numpy(np.int64)[row] for c in ("doc_id", "at"))
+                    yield shared.view(np.int64), content.view(np.int64), doc_id, at, start - (ends - sizes)[row] + at, windows
 
-        return framed(runs, "shared content doc_id start windows")
+        return framed(runs, "shared content doc_id at start windows")
 
-    widths = [length - ANCHOR_BYTES + 1, SHORT_RUN, 1]
-    coarser = dict(zip(widths[1:], widths, strict=False))
-    to_cut = docs.withColumn("unlike", F.lit(None).cast("array<struct<start:int>>"))
-    repeats = []
-    for width in widths:
-        found = to_cut.mapInPandas(cut_into_runs(width), "shared long, content long, doc_id long, start int, windows int")
+    def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [
+                (doc_id, r["start"], data[r["start"] - at : r["start"] - at + r["windows"] + length - 1])
+                for doc_id, at, data, unlike in zip(batch["doc_id"], batch["at"], batch["data"], batch["unlike"], strict=True)
+                for r in unlike
+            ]
+            yield pd.DataFrame(rows, columns=["doc_id", "at", "data"])
+
+    parts, repeats = docs.select("doc_id", F.lit(0).alias("at"), "data"), []
+    for width in (length - ANCHOR_BYTES + 1, SHORT_RUN, 1):
+        found = parts.mapInPandas(cut_into_runs(width), "shared long, content long, doc_id long, at int, start int, windows int")
         again = found.groupBy("shared").agg(F.count("*").alias("n"), F.min("content").alias("a"), F.max("content").alias("b")).where("n > 1")
-        found = found.join(again.select("shared", (F.col("a") != F.col("b")).alias("varied")), "shared").checkpoint()
-        firsts = found.groupBy("shared", "content", "varied").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+        found = stored(found.join(again.select("shared", (F.col("a") != F.col("b")).alias("varied")), "shared"))
+        firsts = found.groupBy("shared", "content", "varied").agg(F.min(F.struct("doc_id", "start", "at", "windows")).alias("first"))
         later = found.join(firsts.select("shared", "content", "first"), ["shared", "content"])
-        repeats.append(later.where(F.struct("doc_id", "start") != F.col("first")).select("doc_id", "start", "windows"))
-        unlike = firsts.where("varied").groupBy("first.doc_id").agg(F.collect_list(F.struct("first.start")).alias("unlike"))
-        to_cut = docs.join(unlike, "doc_id")
+        repeats.append(later.where(F.struct("doc_id", "start") != F.struct("first.doc_id", "first.start")).select("doc_id", "start", "windows"))
+        if width > 1:
+            unlike = firsts.where("varied").groupBy("first.doc_id", "first.at").agg(F.collect_list(F.struct("first.start", "first.windows")).alias("unlike"))
+            parts = stored(parts.join(unlike, ["doc_id", "at"]).mapInPandas(cut_out, "doc_id long, at int, data binary"))
     return reduce(DataFrame.unionByName, repeats)
 
 
+def stored(table: DataFrame) -> DataFrame:
+    """The table, written to the shared folder: a lost executor costs no earlier step, and Parquet is smaller than a checkpoint."""
+    path = shared_dir(table.sparkSession, "repeated_spans", uuid.uuid4().hex)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def framed(columns: Callable, names: str, rows: int = 200_000) -> Callable:
     """Gathers the short columns that a function yields into frames of a useful size."""
 
@@ -131,14 +150,13 @@ def remove_repeated_spans(docs: DataFrame, *, length: int = 100, id_col: str = "
     repeat an id are compared as one document that starts anew in each row;
     those with a null id are compared with nothing and stay whole.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("data"))
     places = repeated_windows(docs.where("doc_id is not null"), length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("places"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text, found in zip(batch["doc_id"], batch["text"], batch["places"], strict=True):
-                data = text.encode("utf-8", "replace")
+            for doc_id, data, found in zip(batch["doc_id"], batch["data"], batch["places"], strict=True):
                 if found is None:
                     rows.append((doc_id, len(data), [], data))
                     continue
