@@ -56,14 +56,16 @@ def build_tokenizer(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> To
 
 
 class PieceIds(dict):
-    """Token ids by piece of text, as packed 32-bit numbers; new pieces are encoded in one call for a whole batch.
+    """Token ids by piece of text, as packed 32-bit numbers; each piece is encoded when it first occurs.
 
     The split pattern always starts a new match at a space before a word and
     after a run of letters, so a text may be cut there and each piece encoded
-    once, however often it occurs.
+    once, however often it occurs.  Plain words, most of the pieces, are one
+    match of the pattern and go straight to the merges.
     """
 
     CUT = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[\0-@\[-`{-~]|\Z)| ?\S+(?:\s+(?!\S))?|\s+(?!\S)|\s")
+    WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
     # Python counts these among white space, the split pattern does not.
     SEPARATORS = re.compile("[\x1c-\x1f]")
     REMEMBERED = 1_000_000
@@ -71,15 +73,22 @@ class PieceIds(dict):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.merge = tokenizer.model.tokenize
+        self.characters = dict(enumerate(byte_characters()))
+
+    def __missing__(self, piece: str) -> bytes:
+        if self.WORD.fullmatch(piece):
+            ids = [t.id for t in self.merge(piece.encode().decode("latin-1").translate(self.characters))]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        self[piece] = packed = pack(f"{len(ids)}i", *ids)
+        return packed
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         for text in texts:
             pieces = [text] if self.SEPARATORS.search(text) else self.CUT.findall(text)
             if len(self) > self.REMEMBERED:
                 self.clear()
-            if new := [p for p in set(pieces) if p not in self]:
-                found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                self.update((piece, pack(f"{len(e.ids)}i", *e.ids)) for piece, e in zip(new, found, strict=True))
             yield np.frombuffer(b"".join(map(self.__getitem__, pieces)), np.int32)
 
 
