@@ -106,7 +106,9 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     for width in (length - ANCHOR_BYTES + 1, SHORT_RUN, 1):
         found = parts.mapInPandas(cut_into_runs(width), "shared long, content long, doc_id long, at int, start int, windows int")
         again = found.groupBy("shared").agg(F.count("*").alias("n"), F.min("content").alias("a"), F.max("content").alias("b")).where("n > 1")
-        found = stored(found.join(again.select("shared", (F.col("a") != F.col("b")).alias("varied")), "shared"))
+        # stored first: a join of two plain shuffles can split a passage that very many documents share
+        again = stored(again.select("shared", (F.col("a") != F.col("b")).alias("varied")))
+        found = stored(found.join(again, "shared"))
         firsts = found.groupBy("shared", "content", "varied").agg(F.min(F.struct("doc_id", "start", "at", "windows")).alias("first"))
         later = found.join(firsts.select("shared", "content", "first"), ["shared", "content"])
         repeats.append(later.where(F.struct("doc_id", "start") != F.struct("first.doc_id", "first.start")).select("doc_id", "start", "windows"))
