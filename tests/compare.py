@@ -13,7 +13,7 @@ import pandas as pd
 TABLES = [
     "locker_rentals", "port_crossings", "dog_listings", "bike_counts", "bike_counters",
     "survey_responses", "store_orders", "athlete_seasons", "grocery_products",
-    "country_codes", "life_expectancy",
+    "country_codes", "life_expectancy", "dog_status_changes",
 ]
 
 

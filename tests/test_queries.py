@@ -96,6 +96,15 @@ CASES = {
     "sales_stream_enriched": (sales_stream.enriched_lines, sales.SALES_CLEAN_SQL),
     "port_stream_clean_to_parquet": (port_stream.clean_to_parquet, ports.PORT_STREAM_ROWS_SQL),
     "bike_stream_hourly_totals": (bike_stream.hourly_totals, bikes.STREAM_HOURLY_TOTALS_SQL),
+    "port_border_monthly_share": (ports.border_monthly_share, ports.BORDER_MONTHLY_SHARE_SQL),
+    "port_map_points": (ports.map_points, ports.MAP_POINTS_SQL),
+    "port_weighted_load_by_decade": (ports.weighted_load_by_decade, ports.WEIGHTED_LOAD_BY_DECADE_SQL),
+    "dog_care_by_requirements_met": (dogs.care_by_requirements_met, dogs.CARE_BY_REQUIREMENTS_MET_SQL),
+    "dog_days_to_adoption": (dogs.days_to_adoption, dogs.DAYS_TO_ADOPTION_SQL),
+    "dog_stray_outcomes_by_breed": (dogs.stray_outcomes_by_breed, dogs.STRAY_OUTCOMES_BY_BREED_SQL),
+    "locker_box_utilisation": (lockers.box_utilisation, lockers.BOX_UTILISATION_SQL),
+    "country_near_matches": (profiles.country_near_matches, profiles.COUNTRY_NEAR_MATCHES_SQL),
+    "life_balanced_trend": (life.balanced_trend, life.BALANCED_TREND_SQL),
 }
 
 

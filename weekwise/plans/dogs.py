@@ -11,7 +11,7 @@ their partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekwise.functions.dates import parse_date, period_start
@@ -189,6 +189,61 @@ def distinct_names_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01)
     )
 
 
+def care_by_requirements_met(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many dogs meet each care requirement, by how many of the three they meet (one aggregate)."""
+    needs = ["FIXED", "HOUSE_TRAINED", "SHOTS_CURRENT"]
+    met = sum(F.coalesce(F.col(c).cast("int"), F.lit(0)) for c in needs)
+    rows = dog_clean_cache(spark, data_dir).select(*needs, F.lit(True).alias("DOGS"), met.alias("_met"))
+    lines = [
+        F.struct(F.lit(c).alias("REQUIREMENT"), *[F.count_if(F.col(c) & (F.col("_met") == k)).alias(f"MET_{k}") for k in range(len(needs) + 1)])
+        for c in [*needs, "DOGS"]
+    ]
+    return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+
+
+def _listed_dogs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per listed dog; repeated rows of the export count once."""
+    return read_table(spark, data_dir, "dog_listings").where(F.col("id").isNotNull()).dropDuplicates(["id"]).withColumnRenamed("id", "dog_id")
+
+
+def days_to_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of the days from posting to first adoption, per breed and size.
+
+    The quartiles come from counts per day, so a large group costs as much memory as it has different waits.
+    """
+    changes = read_table(spark, data_dir, "dog_status_changes")
+    adopted = changes.where((F.col("stage") == "outcome") & (F.lower(strip_whitespace("status")) == "adoption"))
+    first = adopted.groupBy("dog_id").agg(F.min("changed_at").alias("adopted"))
+    dogs = _listed_dogs(spark, data_dir).select("dog_id", "posted", F.col("breed_primary").alias("BREED_PRIMARY"), F.col("size").alias("SIZE"))
+    posted, left = (parse_date(first_match(c, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"), "yyyy-MM-dd") for c in ("posted", "adopted"))
+    waits = dogs.join(first, "dog_id").select("BREED_PRIMARY", "SIZE", F.datediff(left, posted).alias("DAYS")).where("DAYS > 0")
+    figures = waits.groupBy("BREED_PRIMARY", "SIZE").agg(
+        F.count("*").alias("DOGS"), F.percentile("DAYS", [0.0, 0.25, 0.5, 0.75, 1.0]).alias("_q"), F.avg("DAYS").alias("MEAN")
+    )
+    return figures.select("BREED_PRIMARY", "SIZE", "DOGS", *[F.col("_q")[k].alias(c) for k, c in enumerate(["MIN", "Q1", "MEDIAN", "Q3", "MAX"])], "MEAN")
+
+
+def stray_outcomes_by_breed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of strays per breed that were adopted or returned to their owner, and of those that were not.
+
+    An outcome belongs to the dog's latest intake up to then.  Breeds without both kinds are left out.
+    """
+    changes = read_table(spark, data_dir, "dog_status_changes").where(
+        F.col("stage").isin("intake", "outcome") & F.col("changed_at").isNotNull() & F.col("dog_id").isNotNull()
+    )
+    status = F.lower(strip_whitespace("status"))
+    changes = changes.dropDuplicates(["change_id"]).select("dog_id", "change_id", "stage", "changed_at", status.alias("status"))
+    so_far = Window.partitionBy("dog_id").orderBy("changed_at", "stage", "change_id").rowsBetween(Window.unboundedPreceding, 0)
+    intake = F.last(F.when(F.col("stage") == "intake", F.struct("status")), ignorenulls=True).over(so_far)
+    strays = changes.withColumn("intake", intake).where((F.col("stage") == "outcome") & (F.col("intake.status") == "stray"))
+    breed = title_case("breed_primary", separators=r"\s")
+    dogs = _listed_dogs(spark, data_dir).select("dog_id", breed.alias("BREED")).where("BREED != 'Mixed Breed'")
+    good = F.coalesce(F.col("status").isin("adoption", "returned to owner"), F.lit(False))
+    counts = strays.join(dogs, "dog_id").groupBy("BREED").agg(F.count("*").alias("OUTCOMES"), F.count_if(good).alias("POS"), F.count_if(~good).alias("NEG"))
+    share = F.col("POS") * 100 / F.col("OUTCOMES")
+    return counts.where("POS > 0 AND NEG > 0").withColumns({"POS_PCT": share, "NEG_PCT": 100 - share})
+
+
 # Reference SQL (DuckDB dialect).
 
 _TITLE = "list_aggr(list_transform(regexp_extract_all(lower(trim(name, ' \t\n\r')), '[a-z]+|[^a-z]+'), " \
@@ -268,3 +323,35 @@ DOG_QUARANTINE_SQL = DOG_CLEAN_SQL.replace(
   AND (sex IS NULL OR sex IN ('Male', 'Female', 'Unknown'))
   AND (size IS NULL OR size IN ('Small', 'Medium', 'Large', 'Extra Large')))""",
 )
+
+CARE_BY_REQUIREMENTS_MET_SQL = f"""
+WITH d AS (SELECT coalesce(FIXED, false) AS f, coalesce(HOUSE_TRAINED, false) AS h, coalesce(SHOTS_CURRENT, false) AS s,
+                  f::INT + h::INT + s::INT AS n FROM ({DOG_CLEAN_SQL})),
+     r AS (SELECT 'FIXED' AS REQUIREMENT, n, f AS met FROM d UNION ALL SELECT 'HOUSE_TRAINED', n, h FROM d
+           UNION ALL SELECT 'SHOTS_CURRENT', n, s FROM d UNION ALL SELECT 'DOGS', n, true FROM d)
+SELECT REQUIREMENT, count(*) FILTER (met AND n = 0) AS MET_0, count(*) FILTER (met AND n = 1) AS MET_1,
+       count(*) FILTER (met AND n = 2) AS MET_2, count(*) FILTER (met AND n = 3) AS MET_3 FROM r GROUP BY 1
+"""
+
+DAYS_TO_ADOPTION_SQL = """
+WITH l AS (SELECT DISTINCT ON (id) id, breed_primary, size, try_cast(left(posted, 10) AS DATE) AS posted FROM dog_listings WHERE id IS NOT NULL),
+     a AS (SELECT dog_id, try_cast(left(min(changed_at), 10) AS DATE) AS adopted FROM dog_status_changes
+           WHERE stage = 'outcome' AND lower(trim(status)) = 'adoption' GROUP BY 1),
+     w AS (SELECT breed_primary, size, adopted - posted AS days FROM l JOIN a ON id = dog_id WHERE adopted > posted)
+SELECT breed_primary AS BREED_PRIMARY, size AS SIZE, count(*) AS DOGS, min(days)::DOUBLE AS MIN, quantile_cont(days, 0.25) AS Q1,
+       quantile_cont(days, 0.5) AS MEDIAN, quantile_cont(days, 0.75) AS Q3, max(days)::DOUBLE AS MAX, avg(days) AS MEAN FROM w GROUP BY 1, 2
+"""
+
+STRAY_OUTCOMES_BY_BREED_SQL = r"""
+WITH c AS (SELECT DISTINCT ON (change_id) change_id, dog_id, stage, lower(trim(status)) AS status, changed_at
+           FROM dog_status_changes WHERE changed_at IS NOT NULL),
+     o AS (SELECT o.change_id, o.dog_id, o.status, arg_max(coalesce(i.status, ''), (i.changed_at, i.change_id)) AS intake
+           FROM c o JOIN c i ON i.dog_id = o.dog_id AND i.stage = 'intake' AND i.changed_at <= o.changed_at
+           WHERE o.stage = 'outcome' GROUP BY ALL),
+     l AS (SELECT DISTINCT ON (id) id, array_to_string(list_transform(regexp_extract_all(breed_primary, '\s+|\S+'),
+                  lambda w: upper(left(w, 1)) || lower(substr(w, 2))), '') AS BREED FROM dog_listings WHERE breed_primary IS NOT NULL),
+     b AS (SELECT BREED, count(*) AS OUTCOMES, count(*) FILTER (status IN ('adoption', 'returned to owner')) AS POS
+           FROM o JOIN l ON id = dog_id WHERE intake = 'stray' AND BREED <> 'Mixed Breed' GROUP BY 1)
+SELECT BREED, OUTCOMES, POS, OUTCOMES - POS AS NEG, 100.0 * POS / OUTCOMES AS POS_PCT, 100 - 100.0 * POS / OUTCOMES AS NEG_PCT
+FROM b WHERE POS BETWEEN 1 AND OUTCOMES - 1
+"""

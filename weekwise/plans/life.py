@@ -176,6 +176,25 @@ def rank_series(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_IND
     return ranked.select("COUNTRY_CODE", "YEAR", "VALUE", F.col("RANK").cast("bigint"))
 
 
+def balanced_trend(
+    spark: SparkSession, data_dir: str, first: int = 1960, last: int = 2023, max_missing: int = 1, indicator: str = DEFAULT_INDICATOR
+) -> DataFrame:
+    """Yearly mean over the countries that lack at most ``max_missing`` years, beside the mean over all countries.
+
+    Series that start late would bend the plain mean.  Every year of the range has a row.
+    """
+    countries = read_table(spark, data_dir, "country_codes").where(~F.col("is_aggregate")).select(F.col("country_code").alias("COUNTRY_CODE"))
+    rows = in_range(life_expectancy_cache(spark, data_dir, indicator), first, last).where(F.col("VALUE").isNotNull())
+    rows = rows.join(countries, "COUNTRY_CODE", "left_semi").select("COUNTRY_CODE", "YEAR", "VALUE").distinct()
+    complete = F.count("*").over(Window.partitionBy("COUNTRY_CODE")) >= last - first + 1 - max_missing
+    kept = F.when(F.col("_complete"), F.col("VALUE"))
+    means = rows.withColumn("_complete", complete).groupBy("YEAR").agg(
+        F.count(kept).alias("COUNTRIES"), F.avg(kept).alias("MEAN"), F.count("VALUE").alias("ALL_COUNTRIES"), F.avg("VALUE").alias("ALL_MEAN")
+    )
+    years = spark.range(first, last + 1).select(F.col("id").cast("int").alias("YEAR"))
+    return years.join(means, "YEAR", "left").fillna(0, ["COUNTRIES", "ALL_COUNTRIES"])
+
+
 # Reference SQL (DuckDB dialect).
 
 LIFE_SERIES_SQL = """
@@ -241,3 +260,12 @@ FROM ({LIFE_SERIES_SQL.replace("'LE.TOT'", "'LE.FEM'")}) f
 JOIN ({LIFE_SERIES_SQL.replace("'LE.TOT'", "'LE.MAL'")}) m USING (COUNTRY_CODE, YEAR)
 WHERE f.VALUE IS NOT NULL AND m.VALUE IS NOT NULL
 """
+
+BALANCED_TREND_SQL = f"""
+WITH r AS (SELECT DISTINCT COUNTRY_CODE, YEAR, VALUE FROM ({LIFE_SERIES_SQL}) WHERE VALUE IS NOT NULL AND YEAR BETWEEN 1960 AND 2023
+             AND COUNTRY_CODE IN (SELECT country_code FROM country_codes WHERE NOT is_aggregate)),
+     c AS (SELECT *, count(*) OVER (PARTITION BY COUNTRY_CODE) >= 63 AS complete FROM r)
+SELECT y::INT AS YEAR, count(VALUE) FILTER (complete) AS COUNTRIES, avg(VALUE) FILTER (complete) AS MEAN,
+       count(VALUE) AS ALL_COUNTRIES, avg(VALUE) AS ALL_MEAN
+FROM range(1960, 2024) t(y) LEFT JOIN c ON YEAR = y GROUP BY 1
+"""

@@ -188,6 +188,23 @@ def distinct_doors_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01)
     )
 
 
+def box_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly rentals of every box door against the busiest door of its locker; idle doors show 0.
+
+    Rentals are counted per door and month first; a locker's months are then gathered from these counts.
+    """
+    locker, month = ["LOCKER_NAME", "ADDRESS"], period_start("DELIVERY_DATE", "month")
+    rows = stored_clean_table(spark, data_dir).withColumnRenamed("LOCKER_BOX_DOOR", "DOOR")
+    counts = rows.groupBy(*locker, "DOOR", month.alias("MONTH")).agg(F.count("*").alias("RENTALS"))
+    used = F.when(F.col("MONTH").isNotNull(), F.struct("MONTH", "RENTALS"))
+    doors = counts.groupBy(*locker, "DOOR").agg(F.map_from_entries(F.collect_list(used)).alias("_used"))
+    months = F.array_distinct(F.flatten(F.collect_list(F.map_keys("_used")).over(Window.partitionBy(*locker))))
+    grid = doors.withColumn("_months", months).select(*locker, "DOOR", "_used", F.explode("_months").alias("MONTH"))
+    rentals = grid.select(*locker, "DOOR", "MONTH", F.coalesce(F.col("_used")[F.col("MONTH")], F.lit(0)).alias("RENTALS"))
+    busiest = F.max("RENTALS").over(Window.partitionBy(*locker, "MONTH"))
+    return rentals.withColumn("PCT_OF_BUSIEST", F.col("RENTALS") * 100 / busiest)
+
+
 # Reference SQL (DuckDB dialect).
 
 LOCKER_CLEAN_SQL = """
@@ -260,3 +277,17 @@ STREAM_RUNNING_BY_LOCKER_SQL = "SELECT locker_name AS LOCKER_NAME, count(*) AS R
 REPEATED_RESERVATIONS_SQL = """
 SELECT reservation_id AS RESERVATION_ID, count(*) AS COPIES FROM locker_rentals GROUP BY 1 HAVING count(*) > 1
 """
+
+BOX_UTILISATION_SQL = """
+WITH r AS (SELECT locker_name AS LOCKER_NAME, split_part(address, ',', 1) AS ADDRESS, locker_box_door AS DOOR,
+                  date_trunc('month', try_strptime(delivery_date, '%m/%d/%Y %H:%M'))::DATE AS MONTH FROM locker_rentals),
+     d AS (SELECT DISTINCT LOCKER_NAME, ADDRESS, DOOR FROM r),
+     m AS (SELECT DISTINCT LOCKER_NAME, ADDRESS, MONTH FROM r WHERE MONTH IS NOT NULL),
+     g AS (SELECT d.LOCKER_NAME, d.ADDRESS, d.DOOR, m.MONTH FROM d JOIN m
+           ON d.LOCKER_NAME IS NOT DISTINCT FROM m.LOCKER_NAME AND d.ADDRESS IS NOT DISTINCT FROM m.ADDRESS),
+     n AS (SELECT LOCKER_NAME, ADDRESS, DOOR, MONTH, count(*) AS n FROM r GROUP BY ALL),
+     x AS (SELECT g.*, coalesce(n.n, 0) AS RENTALS FROM g LEFT JOIN n
+           ON g.LOCKER_NAME IS NOT DISTINCT FROM n.LOCKER_NAME AND g.ADDRESS IS NOT DISTINCT FROM n.ADDRESS
+          AND g.DOOR IS NOT DISTINCT FROM n.DOOR AND g.MONTH = n.MONTH)
+SELECT *, 100.0 * RENTALS / max(RENTALS) OVER (PARTITION BY LOCKER_NAME, ADDRESS, MONTH) AS PCT_OF_BUSIEST FROM x
+"""

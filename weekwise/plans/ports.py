@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weekwise.functions.dates import parse_month_year
+from weekwise.functions.dates import decade_label, parse_month_year
 from weekwise.functions.text import point_coordinates, remove_first_literal, snake_name
 from weekwise.operators.frames import attach_totals, first_difference, percent_change
 from weekwise.operators.quantiles import approx_quantiles
@@ -31,6 +31,8 @@ MEASURES = [
     "Truck Containers Loaded", "Truck Containers Empty", "Buses", "Bus Passengers",
     "Trains", "Train Passengers", "Rail Containers Loaded", "Rail Containers Empty",
 ]
+# Measures that make work at the border, lightest first.
+WEIGHTED_MEASURES = ["Pedestrians", "Personal Vehicles", "Buses", "Trucks", "Trains"]
 
 GROUP_KEYS = ["BORDER", "STATE", "PORT", "DATE", "LAT", "LON"]
 
@@ -220,6 +222,47 @@ def value_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 1
     return out.select(F.col("measure").alias("MEASURE"), *[F.col(c).cast("bigint").alias(c) for c in ("P50", "P90", "P99")])
 
 
+def border_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each port's percentage of its border's entries in every month.
+
+    The shares of a border and month must add up to 100; the job fails if they don't.
+    """
+    per_port = port_clean_cache(spark, data_dir).groupBy("BORDER", "DATE", "STATE", "PORT").agg(F.sum("ENTRY_NUM").alias("ENTRY_NUM"))
+    month = Window.partitionBy("BORDER", "DATE")
+    shares = per_port.withColumn("SHARE_PCT", F.col("ENTRY_NUM") * 100 / F.sum("ENTRY_NUM").over(month))
+    whole = F.abs(F.sum("SHARE_PCT").over(month) - 100) < 1e-6
+    message = F.concat_ws(" ", F.lit("shares do not add up to 100:"), "BORDER", F.col("DATE").cast("string"))
+    return shares.withColumn("_whole", whole).select(
+        "BORDER", "DATE", "STATE", "PORT", "ENTRY_NUM", F.when(F.col("_whole"), F.col("SHARE_PCT")).otherwise(F.raise_error(message)).alias("SHARE_PCT")
+    )
+
+
+def map_points(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Position and total entries of every port (of one state, if given), with their base-10 logarithm for colours."""
+    rows = port_clean_cache(spark, data_dir).where(F.col("LAT").isNotNull() & F.col("LON").isNotNull())
+    if state is not None:
+        rows = rows.where(F.col("STATE") == F.lit(state))
+    totals = rows.groupBy("STATE", "PORT", "LAT", "LON").agg(F.sum("ENTRY_NUM").alias("ENTRY_NUM"))
+    return totals.withColumn("LOG_ENTRIES", F.log10("ENTRY_NUM"))
+
+
+def weighted_load_by_decade(spark: SparkSession, data_dir: str, weights: tuple[float, ...] = (1, 2, 3, 4, 5)) -> DataFrame:
+    """Crossings per decade and kind, weighted by the work that each kind makes, beside the mean decade.
+
+    ``weights`` belong to pedestrians, personal vehicles, buses, trucks and trains.
+    Rows are summed per month label first, so only a few hundred labels are parsed.
+    """
+    raw = read_table(spark, data_dir, "port_crossings").where(F.col("value").isNotNull())
+    per_label = raw.groupBy("date").agg(*[F.sum(F.when(F.col("measure") == m, F.col("value"))).alias(snake_name(m).upper()) for m in WEIGHTED_MEASURES])
+    names = [snake_name(m).upper() for m in WEIGHTED_MEASURES]
+    decades = per_label.groupBy(decade_label(F.year(parse_month_year("date"))).alias("DECADE")).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names]
+    )
+    load = sum(F.col(c) * F.lit(float(w)) for c, w in zip(names, weights, strict=True))
+    # a handful of decades: one window over all of them
+    return decades.withColumn("WEIGHTED_LOAD", load).withColumn("MEAN_LOAD", F.avg("WEIGHTED_LOAD").over(Window.partitionBy()))
+
+
 # Reference SQL (DuckDB dialect).
 
 _ROW_CLEAN = """
@@ -306,3 +349,27 @@ MEASURE_SHARE_BY_BORDER_SQL = f"""
 WITH m AS (SELECT BORDER, year(DATE)::INT AS YEAR, MEASURE, sum(ENTRY_NUM) AS ENTRY_NUM FROM ({_ROW_CLEAN}) GROUP BY 1, 2, 3)
 SELECT *, 100.0 * ENTRY_NUM / sum(ENTRY_NUM) OVER (PARTITION BY BORDER, YEAR) AS SHARE FROM m
 """
+
+BORDER_MONTHLY_SHARE_SQL = f"""
+WITH p AS (SELECT BORDER, DATE, STATE, PORT, sum(ENTRY_NUM) AS ENTRY_NUM FROM ({PORT_CLEAN_SQL}) GROUP BY ALL)
+SELECT *, 100 * ENTRY_NUM / sum(ENTRY_NUM) OVER (PARTITION BY BORDER, DATE) AS SHARE_PCT FROM p
+"""
+
+MAP_POINTS_SQL = f"""
+SELECT STATE, PORT, LAT, LON, sum(ENTRY_NUM) AS ENTRY_NUM, log10(sum(ENTRY_NUM)) AS LOG_ENTRIES
+FROM ({PORT_CLEAN_SQL}) WHERE LAT IS NOT NULL AND LON IS NOT NULL GROUP BY ALL
+"""
+
+WEIGHTED_LOAD_BY_DECADE_SQL = """
+WITH r AS (SELECT CASE WHEN CAST(right(date, 2) AS INT) >= 69 THEN 1900 ELSE 2000 END + CAST(right(date, 2) AS INT) AS y, measure, value
+           FROM port_crossings WHERE value IS NOT NULL),
+     d AS (SELECT (y // 10 * 10) || 's' AS DECADE,
+                  coalesce(sum(value) FILTER (measure = 'Pedestrians'), 0)::BIGINT AS PEDESTRIANS,
+                  coalesce(sum(value) FILTER (measure = 'Personal Vehicles'), 0)::BIGINT AS PERSONAL_VEHICLES,
+                  coalesce(sum(value) FILTER (measure = 'Buses'), 0)::BIGINT AS BUSES,
+                  coalesce(sum(value) FILTER (measure = 'Trucks'), 0)::BIGINT AS TRUCKS,
+                  coalesce(sum(value) FILTER (measure = 'Trains'), 0)::BIGINT AS TRAINS
+           FROM r GROUP BY 1),
+     w AS (SELECT *, (PEDESTRIANS + 2 * PERSONAL_VEHICLES + 3 * BUSES + 4 * TRUCKS + 5 * TRAINS)::DOUBLE AS WEIGHTED_LOAD FROM d)
+SELECT *, avg(WEIGHTED_LOAD) OVER () AS MEAN_LOAD FROM w
+"""

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekwise.functions.text import strip_whitespace
 from weekwise.operators.profile import describe_numeric, null_profile
 from weekwise.sources.tables import read_table
 
@@ -59,6 +60,22 @@ def country_key_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def country_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country names that miss the code list only by case or white space, with the listed country meant."""
+
+    def folded(name: str) -> Column:
+        return F.lower(F.regexp_replace(strip_whitespace(name), r"\s+", " "))
+
+    codes = read_table(spark, data_dir, "country_codes").where(~F.col("is_aggregate") & F.col("country_name").isNotNull())
+    listed = codes.select(F.col("country_code").alias("COUNTRY_CODE"), F.col("country_name").alias("LISTED_NAME")).distinct()
+    orders = read_table(spark, data_dir, "store_orders").select(F.lit("orders").alias("SOURCE"), F.col("country").alias("COUNTRY"))
+    answers = read_table(spark, data_dir, "survey_responses").select(F.lit("survey").alias("SOURCE"), F.col("q01_country").alias("COUNTRY"))
+    names = orders.unionByName(answers).where("COUNTRY IS NOT NULL").groupBy("SOURCE", "COUNTRY").agg(F.count("*").alias("ROWS"))
+    unlisted = names.join(listed, F.col("COUNTRY") == F.col("LISTED_NAME"), "left_anti")
+    near = unlisted.withColumn("_key", folded("COUNTRY")).join(listed.withColumn("_key", folded("LISTED_NAME")), "_key")
+    return near.select("SOURCE", "COUNTRY", "COUNTRY_CODE", "LISTED_NAME", "ROWS")
+
+
 # Reference SQL (DuckDB dialect).
 
 _DOG_COLUMNS = ['id', 'org_id', 'name', 'breed_primary', 'breed_mixed', 'age', 'sex', 'size', 'fixed', 'house_trained', 'shots_current', 'posted', 'contact_city', 'contact_state', 'contact_zip']
@@ -88,3 +105,12 @@ SELECT col AS "COLUMN", count(v) AS COUNT, count(*) - count(v) AS NULL_COUNT, av
        median(v) AS MEDIAN, quantile_cont(v, 0.75) AS Q75, max(v) AS MAX
 FROM c GROUP BY 1
 """
+
+COUNTRY_NEAR_MATCHES_SQL = r"""
+WITH l AS (SELECT DISTINCT country_code, country_name FROM country_codes WHERE NOT is_aggregate AND country_name IS NOT NULL),
+     u AS (SELECT 'orders' AS SOURCE, country AS COUNTRY FROM store_orders UNION ALL SELECT 'survey', q01_country FROM survey_responses),
+     n AS (SELECT SOURCE, COUNTRY, count(*) AS ROWS FROM u WHERE COUNTRY IS NOT NULL GROUP BY 1, 2)
+SELECT SOURCE, COUNTRY, country_code AS COUNTRY_CODE, country_name AS LISTED_NAME, ROWS FROM n JOIN l
+  ON lower(trim(regexp_replace(COUNTRY, '\s+', ' ', 'g'))) = lower(trim(regexp_replace(country_name, '\s+', ' ', 'g')))
+WHERE COUNTRY NOT IN (SELECT country_name FROM l)
+"""
