@@ -68,7 +68,7 @@ class PieceIds(dict):
     WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
     # Python counts these among white space, the split pattern does not.
     SEPARATORS = re.compile("[\x1c-\x1f]")
-    REMEMBERED = 1_000_000
+    REMEMBERED = 250_000
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
