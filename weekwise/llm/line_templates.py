@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weekwise.llm.near_duplicates import near_duplicates
+
 
 def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
@@ -30,24 +32,23 @@ def _leaf(line: Column, depth: int) -> Column:
 def common_templates(docs: DataFrame, *, depth: int = 4, similarity: float = 0.7, min_docs: int = 10, min_tokens: int = 3) -> DataFrame:
     """Columns ``line`` (hash of a line's text) and ``template`` of all lines whose template is boilerplate.
 
-    A template has to occur in ``min_docs`` documents, and no family of
-    look-alike documents (same smallest leaf among their other lines) may hold half
-    of them: the lines of a text that was copied as a whole are not boilerplate.
+    A template has to occur in ``min_docs`` unrelated documents: near-duplicates
+    count as one, so the lines of a text that was copied as a whole are not boilerplate.
     """
+    texts = docs.where("text is not null").select(F.xxhash64("text").alias("doc_id"), "text").dropDuplicates(["doc_id"]).checkpoint()
+    copies = near_duplicates(texts, words=5, similarity=0.8, chunk_symbols=5).where("not kept").select("doc_id", "component_id")
     leaves = F.transform(
         F.array_distinct(_lines(F.col("text"))),
-        lambda x: F.struct(F.xxhash64(x).alias("line"), _leaf(x, depth).alias("leaf"), F.size(_tokens(x)).alias("tokens"), x.alias("words")),
+        lambda x: F.struct(F.xxhash64(x).alias("line"), _leaf(x, depth).alias("leaf"), F.size(_tokens(x)).alias("tokens")),
     )
-    lines = docs.select(leaves.alias("lines")).select(F.array_sort(F.array_distinct(F.transform("lines", lambda x: x["leaf"]))).alias("leaves"), "lines")
-    lines = lines.select(F.get("leaves", F.lit(0)).alias("first"), F.get("leaves", F.lit(1)).alias("second"), F.explode("lines").alias("l"))
-    rows = lines.select(F.when(F.col("l.leaf") == F.col("first"), F.col("second")).otherwise(F.col("first")).alias("family"), "l.*")
-    rows = rows.where(F.col("tokens") >= min_tokens)
-    seen = rows.groupBy("leaf", "line", "family").agg(F.count("*").alias("docs")).checkpoint()
+    lines = texts.select("doc_id", F.filter(leaves, lambda x: x["tokens"] >= min_tokens).alias("lines")).join(copies, "doc_id", "left")
+    seen = lines.select(F.coalesce("component_id", "doc_id").alias("group"), F.inline("lines")).select("leaf", "line", "group").distinct().checkpoint()
 
-    several = seen.groupBy("leaf").agg(F.min("line").alias("a"), F.max("line").alias("b"), F.sum("docs").alias("docs"))
+    several = seen.groupBy("leaf").agg(F.min("line").alias("a"), F.max("line").alias("b"), F.count("*").alias("docs"))
     several = several.where((F.col("a") != F.col("b")) & (F.col("docs") >= min_docs)).select("leaf")
-    texts = rows.select("leaf", "line", "words").join(several, "leaf", "left_semi").groupBy("leaf", "line").agg(F.first("words").alias("words"))
-    parsed = texts.select("leaf", "line", _tokens(F.col("words")).alias("words")).checkpoint()
+    rows = texts.select(F.explode(F.array_distinct(_lines(F.col("text")))).alias("words")).select(_leaf(F.col("words"), depth).alias("leaf"), F.xxhash64("words").alias("line"), "words")
+    varied = rows.join(several, "leaf", "left_semi").groupBy("leaf", "line").agg(F.first("words").alias("words"))
+    parsed = varied.select("leaf", "line", _tokens(F.col("words")).alias("words")).checkpoint()
     usual = (
         parsed.select("leaf", F.posexplode("words").alias("place", "token"))
         .groupBy("leaf", "place", "token").count()
@@ -58,8 +59,7 @@ def common_templates(docs: DataFrame, *, depth: int = 4, similarity: float = 0.7
     varied = parsed.join(usual, "leaf").where(same >= similarity * F.size("words")).select("line", F.xxhash64("leaf", "usual").alias("template"))
 
     placed = seen.join(varied, "line", "left").withColumn("template", F.coalesce("template", "line"))
-    spread = placed.groupBy("template", "family").agg(F.sum("docs").alias("docs")).groupBy("template").agg(F.sum("docs").alias("docs"), F.max("docs").alias("most"))
-    common = spread.where((F.col("docs") >= min_docs) & (F.col("most") * 2 < F.col("docs"))).select("template")
+    common = placed.select("template", "group").distinct().groupBy("template").count().where(F.col("count") >= min_docs).select("template")
     return placed.join(common, "template", "left_semi").select("line", "template").distinct()
 
 
