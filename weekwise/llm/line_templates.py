@@ -1,66 +1,97 @@
 """Recurring lines found by a fixed-depth tree of line templates.
 
-Lines are parsed as log messages are: first by their number of tokens, then by
-their leading tokens, in which anything with a digit is a variable field.  In
-each leaf the most frequent token of every position makes up the template;
-positions in which lines differ are variable, and a line that shares too little
-with the template is one of its own.  Templates that recur across unrelated
-documents are boilerplate and are dropped.
+Lines are parsed as log messages are: tokens with a digit are variable fields
+and are masked, then lines are filed by their number of tokens and their leading
+tokens.  In each leaf the most frequent line and those like it share a template,
+then the most frequent one of the rest, and so on.  Templates that recur across
+unrelated documents are boilerplate and are dropped.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekwise.llm.near_duplicates import near_duplicates
 
+# A whole token with a digit in it.
+VARIABLE = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
+
 
 def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def _tokens(line: Column) -> Column:
-    return F.split(F.trim(line), " ")
+def _form(line: Column) -> Column:
+    """A line with its variable fields masked; one that has no word besides them stays as it is, or all numbers would be alike."""
+    masked = F.regexp_replace(F.trim(line), VARIABLE, "<*>")
+    return F.when(F.regexp_like(masked, F.lit(r"\p{L}")), masked).otherwise(F.trim(line))
+
+
+def _forms(text: Column, min_tokens: int) -> Column:
+    lines = F.filter(_lines(text), lambda x: F.size(F.split(F.trim(x), " ")) >= min_tokens)
+    return F.array_distinct(F.transform(lines, _form))
 
 
-def _leaf(line: Column, depth: int) -> Column:
-    lead = F.transform(F.slice(_tokens(line), 1, depth), lambda t: F.when(F.regexp_like(t, F.lit("[0-9]")), F.lit("<*>")).otherwise(t))
-    return F.xxhash64(F.size(_tokens(line)), lead)
+def _place(form: Column, depth: int) -> list[Column]:
+    tokens = F.split(form, " ")
+    return [F.xxhash64(F.size(tokens), F.slice(tokens, 1, depth)).alias("leaf"), F.xxhash64(form).alias("line")]
+
+
+def templates_of_leaf(lines: pd.DataFrame, similarity: float, min_docs: int) -> pd.DataFrame:
+    """Columns ``line`` and ``template`` (hash of its most frequent line) for lines of equally many tokens.
+
+    Lines are alike if they share ``similarity`` of their tokens and half of
+    their words.  Lines that are in too few documents together to be
+    boilerplate stay templates of their own.
+    """
+    lines = lines.sort_values(["docs", "line"], ascending=[False, True])
+    codes, names = pd.factorize(np.array([t for form in lines["form"] for t in form.split(" ")], object))
+    codes = codes.reshape(len(lines), -1)
+    is_word = np.array([any(map(str.isalpha, name)) for name in names])
+    line, docs = lines["line"].to_numpy(), lines["docs"].to_numpy()
+    template, left = line.copy(), np.arange(len(lines))
+
+    def alike(rows: np.ndarray, centre: np.ndarray) -> np.ndarray:
+        same, words = rows == centre, is_word[rows]
+        shared = (same & words).sum(axis=1)
+        return (same.sum(axis=1) >= similarity * rows.shape[1]) & (shared > 0) & (2 * shared >= words.sum(axis=1))
+
+    while len(left) and docs[left].sum() >= min_docs:
+        rows = codes[left]
+        like = alike(rows, rows[0])
+        like[0] = True
+        if like.sum() > 2:
+            usual = [np.unique(column, return_counts=True) for column in rows[like].T]
+            like |= alike(rows, np.array([values[counts.argmax()] for values, counts in usual]))
+        template[left[like]] = line[left[0]]
+        left = left[~like]
+    return pd.DataFrame({"line": line, "template": template})
 
 
 def common_templates(docs: DataFrame, *, depth: int = 4, similarity: float = 0.7, min_docs: int = 10, min_tokens: int = 3) -> DataFrame:
-    """Columns ``line`` (hash of a line's text) and ``template`` of all lines whose template is boilerplate.
+    """Columns ``line`` (hash of a line with its variable fields masked) and ``template`` of all lines whose template is boilerplate.
 
     A template has to occur in ``min_docs`` unrelated documents: near-duplicates
     count as one, so the lines of a text that was copied as a whole are not boilerplate.
     """
     texts = docs.where("text is not null").select(F.xxhash64("text").alias("doc_id"), "text").dropDuplicates(["doc_id"]).checkpoint()
     copies = near_duplicates(texts, words=5, similarity=0.8, chunk_symbols=5).where("not kept").select("doc_id", "component_id")
-    leaves = F.transform(
-        F.array_distinct(_lines(F.col("text"))),
-        lambda x: F.struct(F.xxhash64(x).alias("line"), _leaf(x, depth).alias("leaf"), F.size(_tokens(x)).alias("tokens")),
-    )
-    lines = texts.select("doc_id", F.filter(leaves, lambda x: x["tokens"] >= min_tokens).alias("lines")).join(copies, "doc_id", "left")
-    seen = lines.select(F.coalesce("component_id", "doc_id").alias("group"), F.inline("lines")).select("leaf", "line", "group").distinct().checkpoint()
-
-    several = seen.groupBy("leaf").agg(F.min("line").alias("a"), F.max("line").alias("b"), F.count("*").alias("docs"))
-    several = several.where((F.col("a") != F.col("b")) & (F.col("docs") >= min_docs)).select("leaf")
-    rows = texts.select(F.explode(F.array_distinct(_lines(F.col("text")))).alias("words")).select(_leaf(F.col("words"), depth).alias("leaf"), F.xxhash64("words").alias("line"), "words")
-    varied = rows.join(several, "leaf", "left_semi").groupBy("leaf", "line").agg(F.first("words").alias("words"))
-    parsed = varied.select("leaf", "line", _tokens(F.col("words")).alias("words")).checkpoint()
-    usual = (
-        parsed.select("leaf", F.posexplode("words").alias("place", "token"))
-        .groupBy("leaf", "place", "token").count()
-        .groupBy("leaf", "place").agg(F.max(F.struct("count", "token"))["token"].alias("token"))
-        .groupBy("leaf").agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "token"))), lambda x: x["token"]).alias("usual"))
-    )
-    same = F.size(F.filter(F.zip_with("words", "usual", lambda a, b: a == b), lambda x: x))
-    varied = parsed.join(usual, "leaf").where(same >= similarity * F.size("words")).select("line", F.xxhash64("leaf", "usual").alias("template"))
-
-    placed = seen.join(varied, "line", "left").withColumn("template", F.coalesce("template", "line"))
+    forms = _forms(F.col("text"), min_tokens)
+    lines = texts.select("doc_id", F.transform(forms, lambda x: F.struct(*_place(x, depth))).alias("lines")).join(copies, "doc_id", "left")
+    seen = lines.select(F.coalesce("component_id", "doc_id").alias("group"), F.inline("lines")).distinct().checkpoint()
+
+    counts = seen.groupBy("leaf", "line").agg(F.count("*").alias("docs")).checkpoint()
+    several = counts.groupBy("leaf").agg(F.count("*").alias("lines"), F.sum("docs").alias("docs")).where((F.col("lines") > 1) & (F.col("docs") >= min_docs))
+    rows = texts.select(F.explode(forms).alias("form")).select(*_place(F.col("form"), depth), "form")
+    varied = rows.join(several.select("leaf"), "leaf", "left_semi").groupBy("leaf", "line").agg(F.first("form").alias("form")).join(counts, ["leaf", "line"])
+    found = varied.groupBy("leaf").applyInPandas(lambda leaf: templates_of_leaf(leaf, similarity, min_docs), "line long, template long").checkpoint()
+
+    placed = seen.join(found, "line", "left").select("line", "group", F.coalesce("template", "line").alias("template"))
     common = placed.select("template", "group").distinct().groupBy("template").count().where(F.col("count") >= min_docs).select("template")
-    return placed.join(common, "template", "left_semi").select("line", "template").distinct()
+    return counts.join(found, "line", "left").select("line", F.coalesce("template", "line").alias("template")).join(common, "template", "left_semi").select("line", "template")
 
 
 def drop_common_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
@@ -72,11 +103,11 @@ def drop_common_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     """
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     common = common_templates(slim, **options).select("line").checkpoint()
-    lines = slim.select("id", F.explode(F.array_distinct(F.transform(_lines(F.col("text")), lambda x: F.xxhash64(x)))).alias("line"))
+    lines = slim.select("id", F.explode(F.array_distinct(F.transform(_lines(F.col("text")), lambda x: F.xxhash64(_form(x))))).alias("line"))
     found = lines.join(common, "line", "left_semi").groupBy("id").agg(F.collect_set("line").alias("_common"))
     doc = docs.select(F.struct("*").alias("doc")).join(found, F.col("doc")[id_col].eqNullSafe(F.col("id")), "left")
     old = F.col("doc")[text_col]
-    kept = F.array_join(F.filter(_lines(old), lambda x: ~F.array_contains("_common", F.xxhash64(x))), "\n")
+    kept = F.array_join(F.filter(_lines(old), lambda x: ~F.array_contains("_common", F.xxhash64(_form(x)))), "\n")
     doc = doc.select("doc", F.when(F.col("_common").isNull() | old.isNull(), old).otherwise(kept).alias("text"))
     new = {text_col: F.col("text")}
     if "n_chars" in docs.columns:
