@@ -30,8 +30,8 @@ def _form(line: Column) -> Column:
     return F.when(F.regexp_like(masked, F.lit(r"\p{L}")), masked).otherwise(F.trim(line))
 
 
-def _forms(text: Column, min_tokens: int) -> Column:
-    lines = F.filter(_lines(text), lambda x: F.size(F.split(F.trim(x), " ")) >= min_tokens)
+def _forms(text: Column) -> Column:
+    lines = F.filter(_lines(text), lambda x: F.regexp_like(x, F.lit(r"[^\s\p{Z}]")))
     return F.array_distinct(F.transform(lines, _form))
 
 
@@ -71,17 +71,18 @@ def templates_of_leaf(lines: pd.DataFrame, similarity: float, min_docs: int) ->
     return pd.DataFrame({"line": line, "template": template})
 
 
-def common_templates(docs: DataFrame, *, depth: int = 4, similarity: float = 0.7, min_docs: int = 10, min_tokens: int = 3) -> DataFrame:
-    """Columns ``line`` (hash of a line with its variable fields masked) and ``template`` of all lines whose template is boilerplate.
+def common_templates(docs: DataFrame, *, depth: int = 4, similarity: float = 0.7, min_docs: int = 10) -> DataFrame:
+    """From ``id`` and ``text``: columns ``line`` (hash of a line with its variable fields masked) and ``template`` of all lines whose template is boilerplate.
 
     A template has to occur in ``min_docs`` unrelated documents: near-duplicates
     count as one, so the lines of a text that was copied as a whole are not boilerplate.
     """
-    texts = docs.where("text is not null").select(F.xxhash64("text").alias("doc_id"), "text").dropDuplicates(["doc_id"]).checkpoint()
-    copies = near_duplicates(texts, words=5, similarity=0.8, chunk_symbols=5).where("not kept").select("doc_id", "component_id")
-    forms = _forms(F.col("text"), min_tokens)
-    lines = texts.select("doc_id", F.transform(forms, lambda x: F.struct(*_place(x, depth))).alias("lines")).join(copies, "doc_id", "left")
-    seen = lines.select(F.coalesce("component_id", "doc_id").alias("group"), F.inline("lines")).distinct().checkpoint()
+    texts = docs.where("text is not null").select(F.when(F.col("id").isNotNull(), F.xxhash64("id")).alias("doc_id"), "text")
+    groups = near_duplicates(texts, words=5, similarity=0.8, chunk_symbols=5).select("doc_id", "component_id")
+    copies = groups.where("doc_id != component_id").distinct()
+    forms = _forms(F.col("text"))
+    lines = texts.select(F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id"), F.transform(forms, lambda x: F.struct(*_place(x, depth))).alias("lines"))
+    seen = lines.join(copies, "doc_id", "left").select(F.coalesce("component_id", "doc_id").alias("group"), F.inline("lines")).distinct().checkpoint()
 
     counts = seen.groupBy("leaf", "line").agg(F.count("*").alias("docs")).checkpoint()
     several = counts.groupBy("leaf").agg(F.count("*").alias("lines"), F.sum("docs").alias("docs")).where((F.col("lines") > 1) & (F.col("docs") >= min_docs))
