@@ -3,7 +3,8 @@
 Words are runs of letters in lower case.  A word seen in training scores its
 log frequency in each language.  An unseen word scores the mean log frequency
 of its longest known character n-grams.  A text gets the language of the
-highest sum.
+highest sum.  Whether it is in that language at all shows in the share of its
+words that are known there, against the share to be expected of such texts.
 """
 
 from __future__ import annotations
@@ -29,18 +30,19 @@ def words_of(text: str | None) -> list[str]:
 
 
 def grams_of(word: str, n: int) -> list[str]:
-    marked = f" {word} "
+    marked = f" {word} " if n > 1 else word
     return [marked[k : k + n] for k in range(len(marked) - n + 1)]
 
 
 class WordScores(dict):
     """Row of each word in a table of scores per language; an unseen word gets its row, from its n-grams, when first asked for."""
 
-    def __init__(self, languages: list[str], words: dict[str, int], word_scores: np.ndarray, grams: dict[str, int], gram_scores: np.ndarray):
+    def __init__(self, languages: list[str], words: dict[str, int], word_scores: np.ndarray, grams: dict[str, int], gram_scores: np.ndarray, known: np.ndarray, coverage: np.ndarray):
         super().__init__(words)
         self.languages, self.words, self.grams, self.gram_scores = languages, words, grams, gram_scores
         self.longest = max(map(len, grams), default=0)
         self.scores = np.concatenate([word_scores, np.zeros((REMEMBERED, len(languages)))])
+        self.known, self.coverage = np.concatenate([known, np.zeros((1, len(languages)), bool)]), coverage
 
     def __missing__(self, word: str) -> int:
         row = len(self)
@@ -56,19 +58,23 @@ class WordScores(dict):
         self[word] = row
         return row
 
-    def predict(self, text: str | None) -> tuple[str, float]:
+    def predict(self, text: str | None) -> tuple[str, float, float]:
+        """Language, its share of the likelihood, and its share of known words relative to the expected one."""
         words = words_of(text)
         if not words or not self.languages:
-            return UNKNOWN, 0.0
-        total = np.zeros(len(self.languages))
+            return UNKNOWN, 0.0, 0.0
+        total, known = np.zeros(len(self.languages)), np.zeros(len(self.languages))
         for at in range(0, len(words), REMEMBERED):
             part = words[at : at + REMEMBERED]
             if len(self) + len(part) > len(self.scores):
                 self.clear()
                 self.update(self.words)
-            total += self.scores[np.fromiter(map(self.__getitem__, part), np.int64, len(part))].sum(axis=0)
+            rows = np.fromiter(map(self.__getitem__, part), np.int64, len(part))
+            total += self.scores[rows].sum(axis=0)
+            known += self.known[np.minimum(rows, len(self.known) - 1)].sum(axis=0)
         best = int(total.argmax())
-        return self.languages[best], float(1 / np.exp(total - total[best]).sum())
+        expected = self.coverage[best] * len(words)
+        return self.languages[best], float(1 / np.exp(total - total[best]).sum()), float(known[best] / expected) if expected else 1.0
 
 
 def log_frequencies(counts: pd.DataFrame, languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
@@ -78,6 +84,18 @@ def log_frequencies(counts: pd.DataFrame, languages: list[str]) -> tuple[dict[st
     return {part: row for row, part in enumerate(wide.index)}, np.log(wide / wide.sum()).to_numpy()
 
 
+def known_words(counts: pd.DataFrame, totals: dict[str, int], languages: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Which words (in the order of :func:`log_frequencies`) each language has, and the share of a new text's words they should cover.
+
+    The chance that a word was seen before is one less the share of words seen
+    once (Good-Turing); words left out of ``counts`` cover nothing.
+    """
+    if not len(counts):
+        return np.zeros((0, len(languages)), bool), np.zeros(len(languages))
+    wide = counts.pivot(index="part", columns="lang", values="n").reindex(columns=languages).fillna(0).to_numpy()
+    return wide > 0, np.where(wide > 1, wide, 0).sum(axis=0) / np.array([max(1, totals.get(lang, 0)) for lang in languages])
+
+
 _SCORES: dict[str, WordScores] = {}
 
 
@@ -111,7 +129,7 @@ def train(
     share = labelled.groupBy("lang").agg(F.least(F.lit(1.0), docs_per_language / F.count("*")).alias("share"))
     shares = {r["lang"]: r["share"] for r in share.collect()}
     if not shares:
-        return [], {}, np.zeros((0, 0)), {}, np.zeros((0, 0))
+        return [], {}, np.zeros((0, 0)), {}, np.zeros((0, 0)), np.zeros((0, 0), bool), np.zeros(0)
     wanted = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < wanted * (1 << 20))
 
@@ -138,27 +156,33 @@ def train(
     words = sample.mapInPandas(count, schema).groupBy("lang", "part").agg(F.sum("n").alias("n")).checkpoint()
     grams = words.mapInPandas(cut, schema).groupBy("lang", "part").agg(F.sum("n").alias("n"))
     languages = sorted(shares)
-    word_table = log_frequencies(most_frequent(words, words_per_language), languages)
-    return languages, *word_table, *log_frequencies(most_frequent(grams, grams_per_language), languages)
+    totals = {r["lang"]: r["n"] for r in words.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    kept = most_frequent(words, words_per_language)
+    gram_table = log_frequencies(most_frequent(grams, grams_per_language), languages)
+    return languages, *log_frequencies(kept, languages), *gram_table, *known_words(kept, totals, languages)
 
 
-def identify(docs: DataFrame, model: tuple, *, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (share of the likelihood, 0 to 1).
-
-    A text that is null or has no letter is ``und`` with score 0.  Columns of
-    these names in ``docs`` are replaced; nothing but the text is looked at.
-    """
+def _predictions(docs: DataFrame, model: tuple, text_col: str) -> DataFrame:
+    """Rows of ``docs`` as ``doc``, with ``lang_pred``, ``score`` and ``known`` in ``new``."""
     packed = docs.sparkSession.sparkContext.broadcast((uuid.uuid4().hex, model))
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, known double")
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scores = word_scores(*packed.value)
         for texts in batches:
-            yield pd.DataFrame([scores.predict(t) for t in texts], columns=["lang_pred", "score"])
+            yield pd.DataFrame([scores.predict(t) for t in texts], columns=["lang_pred", "score", "known"])
+
+    return docs.select(F.struct("*").alias("doc"), predicted(F.col(text_col)).alias("new"))
+
 
-    kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
-    added = docs.select(F.struct(*kept).alias("doc"), predicted(F.col(text_col)).alias("new"))
-    return added.select("doc.*", "new.*")
+def identify(docs: DataFrame, model: tuple, *, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score`` (share of the likelihood, 0 to 1).
+
+    A text that is null or has no letter is ``und`` with score 0.  Columns of
+    these names in ``docs`` are replaced; nothing but the text is looked at.
+    """
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c.lower() not in ("lang_pred", "score")]
+    return _predictions(docs, model, text_col).select(*kept, "new.lang_pred", "new.score")
 
 
 def held_out_languages(docs: DataFrame) -> DataFrame:
@@ -168,11 +192,14 @@ def held_out_languages(docs: DataFrame) -> DataFrame:
     return identify(docs.select("doc_id", "text", "held_out"), train(docs.where("not held_out"))).drop("text")
 
 
-def drop_unidentified(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+def drop_unidentified(docs: DataFrame, min_score: float = 0.5, min_known: float = 0.5) -> DataFrame:
     """The documents whose language is clear, with ``lang`` filled in where it is missing.
 
-    Texts without letters, and those whose best language holds less than
-    ``min_score`` of the likelihood, go.
+    Texts without letters go, as do those whose best language holds less than
+    ``min_score`` of the likelihood, and those that know less than ``min_known``
+    of the words that a text in that language should: they are in another one.
     """
-    found = identify(docs, train(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score))
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    clear = (F.col("new.lang_pred") != UNKNOWN) & (F.col("new.score") >= min_score) & (F.col("new.known") >= min_known)
+    found = _predictions(docs, train(docs), "text").where(clear)
+    new = {"lang": F.coalesce("doc.lang", "new.lang_pred")}
+    return found.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
