@@ -137,10 +137,14 @@ def domains_of_labels(labels: DataFrame) -> DataFrame:
 
 
 def draw(docs: DataFrame, rates: DataFrame, whole: float = 0.95) -> DataFrame:
-    """The documents that their rates select, each at most once.
+    """Every document as often as its rate says: its whole part, and once more by a hash of the id for the rest.
 
-    A hash of the id decides; rates of ``whole`` or more always select, so that
-    small corrections do not cost text of the main domain.
+    Rates that differ from 1 by no more than ``1 - whole`` count as 1, so that
+    small corrections do not cost or repeat text of the main domain.
     """
-    out = rates.where((F.col("rate") < whole) & (F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 30)) >= F.col("rate") * (1 << 30))).select("doc_id")
-    return docs.join(out, "doc_id", "left_anti")
+    rate = F.when(F.col("rate").between(whole, 2 - whole), 1.0).otherwise(F.col("rate"))
+    chance = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 30)) / (1 << 30)
+    copies = (F.floor(rate) + (chance < rate - F.floor(rate)).cast("int")).cast("int")
+    changed = rates.select("doc_id", copies.alias("copies")).groupBy("doc_id").agg(F.min("copies").alias("copies")).where("copies != 1")
+    doc = docs.select("doc_id", F.struct("*").alias("doc")).join(changed, "doc_id", "left")
+    return doc.select("doc", F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1))))).select("doc.*")
