@@ -221,3 +221,12 @@ def test_rank_all_by_ranges_matches_python_order(spark):
         present = sorted((r for r in rows if r[1] is not None), key=lambda r: (r[1] if ascending else -r[1], r[0]))
         expected = present + sorted(r for r in rows if r[1] is None)
         assert [got[k] for k, _ in expected] == list(range(1, len(rows) + 1))
+
+
+def test_rank_by_position_orders_floats_text_and_nulls(spark):
+    rows = [(x, f"k{i % 7}", i) for i, x in enumerate([0.5, -2.0, None, 0.5, 1e300, 0.25, None] * 40)]
+    df = spark.createDataFrame(rows, "x double, k string, i int").repartition(6)
+    order = sorted(rows, key=lambda r: (r[0] is None, -(r[0] or 0), r[1], r[2]))
+    got = {r.i: r.RANK for r in ranking.rank_all(df, [("x", False), ("k", True), ("i", True)]).collect()}
+    assert got == {r[2]: n for n, r in enumerate(order, 1)}
+    assert ranking.rank_by_position(df.limit(0), [("x", True)]).count() == 0

@@ -5,9 +5,10 @@
   partition travel, whatever the group sizes.
 * Global top-k uses ``orderBy().limit(k)`` (take-ordered: each partition keeps
   its k best, then one merge of k x partitions rows).
-* Global ranks (:func:`rank_all`) number rows range by range (ranges of an
-  exact first sort column cut at sketch quantiles), so no single task orders
-  all rows; a floating-point first column uses one ordered window.
+* Global ranks number rows range by range, so no single task orders all rows:
+  :func:`rank_all` cuts an exact first sort column at sketch quantiles and
+  leaves all other orders to :func:`rank_by_position`, which stores the sorted
+  rows once.
 """
 
 from __future__ import annotations
@@ -38,11 +39,11 @@ def rank_all(df: DataFrame, order: list[tuple[str, bool]], rank_name: str = "RAN
     branches of the plan, so the first column must come out identical from
     every computation: integers and decimals do, floating sums may differ in
     the last bit between two runs, so a floating-point or non-numeric first
-    column falls back to one ordered window.
+    column goes to :func:`rank_by_position`.
     """
     first, ascending = order[0]
     if not isinstance(df.schema[first].dataType, EXACT_NUMERIC):
-        return df.withColumn(rank_name, F.row_number().over(Window.orderBy(*sort_cols(order))))
+        return rank_by_position(df, order, rank_name)
     key = F.col(first).cast("double")
     probs = [i / buckets for i in range(1, buckets)]
     cuts = df.agg(F.percentile_approx(key, probs, 10 * buckets).alias("c")).first().c
@@ -60,6 +61,25 @@ def rank_all(df: DataFrame, order: list[tuple[str, bool]], rank_name: str = "RAN
     return out.withColumn(rank_name, F.col("_offset") + F.col("_local")).drop("_bucket", "_local", "_offset")
 
 
+def rank_by_position(df: DataFrame, order: list[tuple[str, bool]], rank_name: str = "RANK") -> DataFrame:
+    """Position of every row in a total order of any sortable columns (1 = first), nulls last.
+
+    Spark's distributed sort deals the rows into ranges; they are stored once
+    (checkpoint) with their partition and place in it, and the sizes of the
+    partitions before a row's own, one small row each, complete its rank.
+    """
+    place = F.monotonically_increasing_id()
+    placed = df.orderBy(*sort_cols(order)).withColumn("_place", place).checkpoint()
+    # the upper bits of the place number the partition, the lower 33 the row within it
+    placed = placed.withColumn("_range", F.shiftright("_place", 33))
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    prior = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(prior), F.lit(0)).alias("_offset"))
+    within = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    ranked = placed.join(F.broadcast(offsets), "_range")
+    return ranked.withColumn(rank_name, F.col("_offset") + within + 1).drop("_place", "_range", "_offset")
+
+
 def top_k(df: DataFrame, order: list[Column], k: int, rank_name: str | None = "RANK") -> DataFrame:
     """The first k rows by ``order`` with their position (take-ordered plan)."""
     head = df.orderBy(*order).limit(k)
