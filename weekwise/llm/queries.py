@@ -4,7 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekwise.llm import byte_bpe, fingerprints, languages, line_templates, mixing, near_duplicates, repeated_spans, secret_scan, topk_search
+from weekwise.llm import (
+    byte_bpe,
+    exact_duplicates,
+    fingerprints,
+    importance_sampling,
+    languages,
+    lexical_search,
+    line_templates,
+    mixing,
+    near_duplicates,
+    repeated_spans,
+    secret_scan,
+    topk_search,
+)
 from weekwise.sources.tables import read_table
 
 # Wanted shares of tokens: mostly good text, with a trace of abuse to learn its meaning.
@@ -55,3 +68,19 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of all documents, a fifth of them unseen in training."""
     return languages.held_out_languages(read_table(spark, data_dir, "documents"))
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with equal texts; the last one of each group stays."""
+    return exact_duplicates.exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for the text of every benchmark item."""
+    return lexical_search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights of all documents by their likeness to the benchmark texts, and the tenth that is drawn by them."""
+    docs, target = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return importance_sampling.resample(docs, target)
