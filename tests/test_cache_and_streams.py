@@ -4,10 +4,13 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_frames_match, duck
 from weekwise.plans import lockers, ports
 from weekwise.sources import cache
+from weekwise.streaming import common
+from weekwise.streaming import dogs as dog_stream
 from weekwise.streaming import lockers as locker_stream
 
 
@@ -129,3 +132,60 @@ def test_a_slower_run_leaves_the_stored_table_whole(spark, scratch):
     out = cache.materialize(spark, "codes", slow, inputs=[source], root=scratch)
     assert {r.code for r in out.collect()} == {"", "007", None}
     assert cache.materialize(spark, "codes", build, inputs=[source], root=scratch).count() == 3
+
+
+def test_empty_and_partitioned_tables_keep_their_columns(spark, scratch):
+    source = os.path.join(scratch, "source.parquet")
+    pd.DataFrame({"code": ["007"], "n": [1]}).to_parquet(source, index=False)
+    for name, kept in [("none", "n > 5"), ("one", "n = 1")]:
+        build = lambda kept=kept: spark.read.parquet(source).where(kept)
+        for _ in range(2):
+            out = cache.materialize(spark, name, build, inputs=[source], root=scratch, partition_by=["code"])
+            assert out.dtypes == [("code", "string"), ("n", "bigint")]
+            assert [tuple(r) for r in out.collect()] == ([("007", 1)] if name == "one" else [])
+
+
+def test_a_run_stopped_while_publishing_leaves_the_table_to_be_built(spark, scratch, monkeypatch):
+    source = os.path.join(scratch, "source.parquet")
+    pd.DataFrame({"n": [1, 2]}).to_parquet(source, index=False)
+    build = lambda: spark.read.parquet(source)
+
+    def stopped(spark, path, text):
+        write(spark, path, "" if path.endswith(".pointer") else text)
+        if path.endswith(".pointer"):
+            raise KeyboardInterrupt
+
+    write = cache._write_text
+    monkeypatch.setattr(cache, "_write_text", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        cache.materialize(spark, "numbers", build, inputs=[source], root=scratch)
+    monkeypatch.undo()
+    assert cache.materialize(spark, "numbers", build, inputs=[source], root=scratch).count() == 2
+
+
+def test_merged_tables_read_one_snapshot_and_its_tail(spark, scratch):
+    table = common.MergedTable(os.path.join(scratch, "totals"), ["k"], {"n": F.sum, "last": F.max}, snapshot_every=3)
+    schema = "k string, n bigint, last int"
+    assert table.read(spark, schema).count() == 0
+    for batch in range(8):
+        rows = spark.createDataFrame([("a", 1, batch), ("a", 1, -batch), (f"only {batch}", 5, None)], schema)
+        table.add(rows, batch)
+        table.add(rows, batch)  # a replay adds nothing
+    assert [os.path.basename(p) for p in table.parts(spark)] == ["snapshot=5", "batch=6", "batch=7"]
+    got = {r.k: (r.n, r["last"]) for r in common.MergedTable(table.path, ["k"], table.merged).read(spark, schema).collect()}
+    assert got == {"a": (16, 7)} | {f"only {b}": (5, None) for b in range(8)}
+
+
+@pytest.mark.parametrize("cuts", [[0.5], [0.1, 0.2, 0.9]])
+def test_dog_streams_do_not_depend_on_batches_order_or_restarts(spark, odd_dir, scratch, cuts):
+    table = pd.read_parquet(f"{odd_dir}/dog_status_changes.parquet").sample(frac=1, random_state=len(cuts))
+    data, root = os.path.join(scratch, "incoming"), os.path.join(scratch, "streams")
+    os.makedirs(data)
+    edges = [0, *[int(len(table) * c) for c in cuts], len(table)]
+    for part, (a, b) in enumerate(zip(edges, edges[1:], strict=False)):
+        name = f"dog_status_changes-{part}.parquet" if part else "dog_status_changes.parquet"
+        table.iloc[a:b].to_parquet(os.path.join(data, name), index=False)
+        status = dog_stream.current_status(spark, data, root=root)
+        outcomes = dog_stream.monthly_outcomes(spark, data, root=root)
+    assert_frames_match(status, duck(odd_dir, dog_stream.CURRENT_STATUS_SQL))
+    assert_frames_match(outcomes, duck(odd_dir, dog_stream.MONTHLY_OUTCOMES_SQL))

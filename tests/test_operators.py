@@ -198,20 +198,6 @@ def test_first_words_and_flag_counts(spark):
     assert got == [("one two", 1), ("solo", 1)]
 
 
-def test_running_count_by_value_matches_cumulative_sum(spark):
-    rng = random.Random(9)
-    values = {}
-    for _ in range(5000):
-        v = round(rng.random() * 100, 1)
-        values[v] = values.get(v, 0) + 1
-    df = spark.createDataFrame(list(values.items()), "v double, c bigint")
-    got = {r.v: r.CUM for r in quantiles.running_count_by_value(df, "v", "c", buckets=16).collect()}
-    running = 0
-    for v in sorted(values):
-        running += values[v]
-        assert got[v] == running
-
-
 def test_rank_all_by_ranges_matches_python_order(spark):
     rng = random.Random(4)
     rows = [(f"k{i:04d}", rng.choice([None, *range(40)])) for i in range(3000)]
@@ -230,3 +216,42 @@ def test_rank_by_position_orders_floats_text_and_nulls(spark):
     got = {r.i: r.RANK for r in ranking.rank_all(df, [("x", False), ("k", True), ("i", True)]).collect()}
     assert got == {r[2]: n for n, r in enumerate(order, 1)}
     assert ranking.rank_by_position(df.limit(0), [("x", True)]).count() == 0
+
+
+def test_narrowed_quantiles_with_values_that_most_rows_share(spark):
+    rng = np.random.default_rng(4)
+    values = {"a": np.where(rng.random(20_000) < 0.8, 7.0, rng.normal(size=20_000)), "b": np.array([1.0, 1.0, 2.0]), "c": np.full(5000, -3.5)}
+    df = spark.createDataFrame([(g, float(v)) for g, vs in values.items() for v in vs] + [("a", None), ("d", None)], "g string, v double")
+    probs = {"MIN": 0.0, "Q1": 0.25, "MED": 0.5, "Q9": 0.9, "MAX": 1.0}
+    got = {r.g: r for r in quantiles.exact_quantiles_narrowed(df, ["g"], "v", probs, accuracy=500).collect()}
+    assert set(got) == set(values)
+    for g, vs in values.items():
+        assert [got[g][name] for name in probs] == pytest.approx([interp(vs, p) for p in probs.values()]) and got[g].N == len(vs)
+
+
+def test_medians_outside_match_numpy(spark):
+    rng = np.random.default_rng(6)
+    groups = rng.choice(list("aaaaaabcde"), 3000)
+    values = np.where(groups == "a", 5.0, rng.integers(0, 900, 3000) / 4)
+    df = spark.createDataFrame([(str(g), float(v)) for g, v in zip(groups, values, strict=True)] + [("a", None)], "g string, v double")
+    got = {r.g: r.OUT for r in quantiles.medians_outside(df, "g", "v", "OUT").collect()}
+    assert got == {g: float(np.median(values[groups != g])) for g in "abcde"}
+    assert quantiles.medians_outside(df.where("g = 'b'"), "g", "v").count() == 0
+
+
+def test_transposing_twice_gives_the_table_back(spark):
+    df = spark.createDataFrame([("x", 1, None), ("y", 3, 4), ("z", 5, 6)], "name string, p int, q int")
+    turned = reshape.transpose(df, "name")
+    assert turned.columns == ["ITEM", "x", "y", "z"] and {tuple(r) for r in turned.collect()} == {("p", 1, 3, 5), ("q", None, 4, 6)}
+    assert {tuple(r) for r in reshape.transpose(turned, "ITEM", item_col="name").select(*df.columns).collect()} == {tuple(r) for r in df.collect()}
+    mixed = reshape.transpose(df.withColumn("q", df.q.cast("string")), "name")
+    assert dict(mixed.dtypes)["x"] == "string"
+
+
+def test_transpose_refuses_names_that_cannot_be_columns(spark):
+    df = spark.createDataFrame([("x", 1), ("x", 2), (None, 3)], "name string, p int")
+    for bad, limit in [(df, 10), (df.where("name is null"), 10), (df, 1)]:
+        with pytest.raises(ValueError):
+            reshape.transpose(bad, "name", max_columns=limit)
+    with pytest.raises(Exception, match="repeats a value"):
+        reshape.transpose(df, "name", names=["x"]).collect()

@@ -5,6 +5,7 @@ import pytest
 from compare import assert_frames_match, duck
 from weekwise.plans import athletes, bikes, dogs, grocery, life, lockers, ports, profiles, sales, survey
 from weekwise.streaming import bikes as bike_stream
+from weekwise.streaming import dogs as dog_stream
 from weekwise.streaming import lockers as locker_stream
 from weekwise.streaming import ports as port_stream
 from weekwise.streaming import sales as sales_stream
@@ -105,6 +106,10 @@ CASES = {
     "locker_box_utilisation": (lockers.box_utilisation, lockers.BOX_UTILISATION_SQL),
     "country_near_matches": (profiles.country_near_matches, profiles.COUNTRY_NEAR_MATCHES_SQL),
     "life_balanced_trend": (life.balanced_trend, life.BALANCED_TREND_SQL),
+    "dog_stream_current_status": (dog_stream.current_status, dog_stream.CURRENT_STATUS_SQL),
+    "dog_stream_monthly_outcomes": (dog_stream.monthly_outcomes, dog_stream.MONTHLY_OUTCOMES_SQL),
+    "survey_satisfaction_by_assistant": (survey.satisfaction_by_assistant, survey.SATISFACTION_BY_ASSISTANT_SQL),
+    "port_peak_gap_top10": (ports.peak_gap_top10, ports.PEAK_GAP_TOP10_SQL),
 }
 
 

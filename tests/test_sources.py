@@ -45,3 +45,29 @@ def test_csv_after_preamble_lines(spark, scratch):
                 f.write(",".join(r) + "\n")
     df = tables.read_csv_after_preamble(spark, folder, "site string, flow double", skip_lines=2)
     assert sorted(tuple(r) for r in df.collect()) == [("x", 1.0), ("y", None), ("z", 3.0)]
+
+
+def test_preamble_is_dropped_once_per_file_whatever_the_cells_hold(spark, scratch):
+    # made-up exports with quoted line breaks, separators, blanks, a short row and unreadable cells
+    folder = os.path.join(scratch, "exports")
+    os.makedirs(folder)
+    rows = {"a": ['1,"two\nlines, and ""quotes"""', "x,plain"], "b": ['2,"  blanks  "', "3"], "c": []}
+    for name, lines in rows.items():
+        with open(os.path.join(folder, f"{name}.csv"), "w") as f:
+            f.write("\n".join([f"Report {name}, all sites", "site,note", *lines]) + "\n")
+    got = tables.read_csv_after_preamble(spark, folder, "site int, note string", skip_lines=1)
+    want = {(1, 'two\nlines, and "quotes"'), (None, "plain"), (2, "  blanks  "), (3, None)}
+    assert {tuple(r) for r in got.collect()} == want and got.count() == 4
+
+
+def test_preamble_of_files_that_are_split(spark, scratch):
+    path = os.path.join(scratch, "long.csv")
+    with open(path, "w") as f:
+        f.write("made-up report\nn\n" + "".join(f"{i}\n" for i in range(50_000)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000b")
+    try:
+        got = tables.read_csv_after_preamble(spark, path, "n bigint", skip_lines=1, multi_line=False)
+        assert got.rdd.getNumPartitions() > 5 and sorted(r.n for r in got.collect()) == list(range(50_000))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from weekwise.operators.frames import attach_totals
 from weekwise.operators.joins import checked_broadcast
+from weekwise.operators.ranking import rank_by_position
 
 FIVE_NUMBERS = {"MIN": 0.0, "Q1": 0.25, "MEDIAN": 0.5, "Q3": 0.75, "MAX": 1.0}
 
@@ -81,12 +82,12 @@ def exact_quantiles_narrowed(
     A bounded-memory quantile sketch first brackets every wanted order
     statistic between two values whose ranks are guaranteed to lie below and
     above it (rank error of the sketch is at most N/accuracy, and the bracket
-    is wider than that on both sides).  Then one pass counts, per group, the
-    values below each bracket and keeps only the values inside it (about
-    10 N/accuracy rows per bracket); only those are sorted to read off the
-    exact order statistics.  No task ever holds a whole group.  Best for a
-    handful of large groups (the brackets are then broadcast); with many
-    small groups :func:`exact_quantiles` is cheaper.
+    is wider than that on both sides).  Equal values are counted before
+    anything is ordered, so a value that most rows share is one row.  One pass
+    over the counts sums up what lies below each bracket, and only the
+    distinct values inside it (about 10 N/accuracy at most) are put in order.
+    Best for a handful of large groups (the brackets are then broadcast); with
+    many small groups :func:`exact_quantiles` is cheaper.
     """
     v = F.col(value_col).cast("double")
     vals = df.where(F.col(value_col).isNotNull()).select(*group_cols, v.alias("_v"))
@@ -100,67 +101,68 @@ def exact_quantiles_narrowed(
     # a bracket must span a few positions beyond the sketch error; smaller
     # groups (under about `accuracy` rows) are simply taken whole
     wide = F.col("_n") * F.lit(margin) >= 4
-    brackets = sketch.select(
-        *group_cols,
-        "_n",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("_p"),
-                        F.lit(float(p)).alias("_prob"),
-                        F.when((F.lit(p - margin) > 0) & wide, F.col("_b")[2 * i]).alias("_lo"),
-                        F.when((F.lit(p + margin) < 1) & wide, F.col("_b")[2 * i + 1]).alias("_hi"),
-                    )
-                    for i, p in enumerate(probs.values())
-                ]
-            )
-        ),
-    )
-    brackets = checked_broadcast(brackets, max_rows=1_000_000)
-    tagged = vals.join(brackets, group_cols, "inner") if group_cols else vals.crossJoin(brackets)
-    below = F.col("_lo").isNotNull() & (F.col("_v") < F.col("_lo"))
-    inside = ~below & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi")))
-    keys = [*group_cols, "_p"]
-    below_counts = tagged.groupBy(*keys).agg(F.count_if(below).alias("_below"))
-    band = tagged.where(inside).select(*keys, "_v", "_n", "_prob")
-    ranked = band.withColumn("_pos", F.row_number().over(Window.partitionBy(*keys).orderBy("_v")) - 1)
-    ranked = ranked.join(below_counts, keys, "inner").withColumn("_pos", F.col("_pos") + F.col("_below"))
-    h = (F.col("_n") - 1).cast("double") * F.col("_prob")
-    picked = ranked.groupBy(*keys).agg(
-        F.max(F.when(F.col("_pos") == F.floor(h), F.col("_v"))).alias("_lo_v"),
-        F.max(F.when(F.col("_pos") == F.ceil(h), F.col("_v"))).alias("_hi_v"),
-        F.max(h - F.floor(h)).alias("_frac"),
-        F.max("_n").alias("_n"),
-    )
-    value = F.when(F.col("_frac") == 0, F.col("_lo_v")).otherwise(F.col("_lo_v") + (F.col("_hi_v") - F.col("_lo_v")) * F.col("_frac"))
-    names = list(probs)
-    aggs = [F.max(F.when(F.col("_p") == i, value)).alias(name) for i, name in enumerate(names)]
+    brackets = [
+        F.struct(
+            F.lit(i).alias("p"),
+            F.when((F.lit(p - margin) > 0) & wide, F.col("_b")[2 * i]).alias("low"),
+            F.when((F.lit(p + margin) < 1) & wide, F.col("_b")[2 * i + 1]).alias("high"),
+        )
+        for i, p in enumerate(probs.values())
+    ]
+    # one row per group, stored so that the sketch is made once; what is below the brackets has as many rows
+    brackets = sketch.select(*group_cols, "_n", F.array(*brackets).alias("_brackets")).checkpoint()
+    small = F.broadcast if brackets.count() <= 1_000_000 else lambda per_group: per_group
+
+    counts = vals.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    tagged = counts.join(small(brackets), group_cols) if group_cols else counts.crossJoin(small(brackets))
+    below = [F.sum(F.when(F.col("_v") < F.col("_brackets")[i]["low"], F.col("_c")).otherwise(0)) for i in range(len(probs))]
+    below = tagged.groupBy(*group_cols).agg(F.array(*below).alias("_below"))
+    holds = lambda b: (b["low"].isNull() | (F.col("_v") >= b["low"])) & (b["high"].isNull() | (F.col("_v") <= b["high"]))
+    band = tagged.select(*group_cols, "_v", "_c", "_n", F.explode(F.transform(F.filter("_brackets", holds), lambda b: b["p"])).alias("_p"))
+    running = Window.partitionBy(*group_cols, "_p").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = band.withColumn("_end", F.sum("_c").over(running))
+    ranked = ranked.join(small(below), group_cols) if group_cols else ranked.crossJoin(small(below))
+    end = F.col("_end") + F.col("_below")[F.col("_p")]
+    start = end - F.col("_c")
+    aggs = []
+    for i, (name, p) in enumerate(probs.items()):
+        h = (F.col("_n") - 1).cast("double") * F.lit(float(p))
+        at = lambda rank, i=i: F.max(F.when((F.col("_p") == i) & (start <= rank) & (rank < end), F.col("_v")))
+        low, high, part = at(F.floor(h)), at(F.ceil(h)), F.max(h - F.floor(h))
+        aggs.append(F.when(part == 0, low).otherwise(low + (high - low) * part).alias(name))
     if count_name:
         aggs.append(F.max("_n").alias(count_name))
-    return picked.groupBy(*group_cols).agg(*aggs)
+    return ranked.groupBy(*group_cols).agg(*aggs)
 
 
-def running_count_by_value(df: DataFrame, value_col: str, count_col: str, name: str = "CUM", buckets: int = 64) -> DataFrame:
-    """For one row per distinct value with its count, add the count of all values <= it.
+def medians_outside(df: DataFrame, group_col: str, value_col: str, name: str = "MEDIAN_OUT") -> DataFrame:
+    """For every group the exact median of the values of all other groups; absent for a group that has no others.
 
-    A global running total would need every distinct value in one ordered
-    window.  Instead the value range is cut at sketch quantiles (a probe of
-    ``buckets`` numbers), each bucket runs its own window, and bucket totals
-    (at most ``buckets`` rows) give each bucket's offset.
+    Distinct values are numbered once.  Each group then looks for its middle
+    positions as in a tree: it compares running counts of 256 value ranges,
+    those of all rows less its own, steps into the range that holds the
+    position and does the same with the 256 ranges inside.  So neither rows
+    nor values are ever compared with every group, and no group is ordered.
     """
-    cuts = df.agg(F.percentile_approx(value_col, [i / buckets for i in range(1, buckets)], 10 * buckets).alias("c")).first().c
-    cuts = sorted({c for c in (cuts or []) if c is not None})
-    v = F.col(value_col)
-    bucket = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < v)) if cuts else F.lit(0)
-    keyed = df.withColumn("_bucket", bucket.cast("int"))
-    within = Window.partitionBy("_bucket").orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    keyed = keyed.withColumn("_within", F.sum(count_col).over(within))
-    sizes = keyed.groupBy("_bucket").agg(F.sum(count_col).alias("_size"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    out = keyed.join(checked_broadcast(offsets, max_rows=buckets + 1), "_bucket", "inner")
-    return out.withColumn(name, F.col("_offset") + F.col("_within")).drop("_bucket", "_within", "_offset")
+    cells = df.where(F.col(value_col).isNotNull()).groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("_c"))
+    numbered = rank_by_position(cells.select(value_col).distinct(), [(value_col, True)], "_at").withColumn("_at", F.col("_at") - 1)
+    cells = cells.join(numbered, value_col).checkpoint()
+    last, total = cells.agg(F.max("_at"), F.sum("_c")).first()
+    others = F.lit(total) - F.sum("_c")
+    middles = F.array(F.floor((others - 1) / 2), F.ceil((others - 1) / 2))
+    wanted = cells.groupBy(group_col).agg(middles.alias("_k"), others.alias("_n")).where("_n > 0")
+    wanted = wanted.select(group_col, F.posexplode("_k").alias("_which", "_left"), F.lit(0).cast("long").alias("_range"))
+    for level in reversed(range(0, max(1, (last or 0).bit_length()), 8)):
+        inner = F.shiftright("_at", level).alias("_inner")
+        whole = cells.groupBy(inner).agg(F.sum("_c").alias("_all")).withColumn("_range", F.shiftright("_inner", 8))
+        own = cells.groupBy(group_col, inner).agg(F.sum("_c").alias("_own"))
+        step = whole.join(wanted, "_range").join(own, [group_col, "_inner"], "left")
+        step = step.withColumn("_c", F.col("_all") - F.coalesce("_own", F.lit(0)))
+        running = Window.partitionBy(group_col, "_which").orderBy("_inner").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        step = step.withColumn("_end", F.sum("_c").over(running)).where((F.col("_left") < F.col("_end")) & (F.col("_left") >= F.col("_end") - F.col("_c")))
+        wanted = step.select(group_col, "_which", (F.col("_left") - F.col("_end") + F.col("_c")).alias("_left"), F.col("_inner").alias("_range"))
+    values = cells.select(F.col("_at").alias("_range"), F.col(value_col).cast("double").alias("_v")).distinct()
+    return wanted.join(values, "_range").groupBy(group_col).agg(F.avg("_v").alias(name))
 
 
 def exact_median(df: DataFrame, group_cols: list[str], value_col: str, name: str = "MEDIAN", count_name: str | None = None) -> DataFrame:

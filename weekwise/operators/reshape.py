@@ -62,3 +62,31 @@ def record_view(df: DataFrame, item_col: str = "ITEM", value_col: str = "VALUE",
         )
     )
     return df.select(cells)
+
+
+def transpose(
+    df: DataFrame, id_col: str, *, by: list[str] | None = None, names: list[str] | None = None, item_col: str = "ITEM", max_columns: int = 1000
+) -> DataFrame:
+    """Rows become columns named by ``id_col``, and columns become rows named in ``item_col``.
+
+    With ``by`` every such group is turned on its own.  Cells keep their type
+    if all columns share one, else they become text.  Without ``names`` the
+    new columns are the values of ``id_col`` in ascending order; a table with
+    more than ``max_columns`` of them, with a null or with the same one twice
+    (in a group) is an error, since its rows can't all become columns.
+    """
+    by = by or []
+    columns = [c for c in df.columns if c != id_col and c not in by]
+    if names is None:
+        found = df.groupBy(id_col).count().orderBy(id_col).limit(max_columns + 1).collect()
+        if len(found) > max_columns:
+            raise ValueError(f"{id_col} has more than {max_columns} values, too many for columns")
+        if any(row[0] is None for row in found) or (not by and any(row[1] > 1 for row in found)):
+            raise ValueError(f"{id_col} has null or repeated values and can't name columns")
+        names = [row[0] for row in found]
+    alike = len({df.schema[c].dataType for c in columns}) == 1
+    cells = [(c, c if alike else f"_text_{c}") for c in columns]
+    texts = {} if alike else {f"_text_{c}": F.col(c).cast("string") for c in columns}
+    long = labelled_unpivot(df.withColumns(texts), [*by, id_col], cells, item_col, "_value")
+    once = F.when(F.count(F.lit(1)) > 1, F.raise_error(F.lit(f"{id_col} repeats a value within a group"))).otherwise(F.first("_value"))
+    return pivot(long, [*by, item_col], id_col, names, once)

@@ -11,16 +11,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekwise.functions.numbers import count_true
-from weekwise.functions.text import title_case
+from weekwise.functions.text import parse_number, title_case
 from weekwise.operators.frames import attach_totals
-from weekwise.operators.joins import checked_broadcast
-from weekwise.operators.quantiles import exact_median, five_number_summary, running_count_by_value
+from weekwise.operators.quantiles import exact_median, exact_quantiles_narrowed, five_number_summary, medians_outside
 from weekwise.operators.ranking import sort_cols, top_k
-from weekwise.operators.reshape import record_view
+from weekwise.operators.reshape import labelled_unpivot, record_view
 from weekwise.operators.stats import cosine_to_reference, min_max_scale
 from weekwise.sources.tables import read_table
 
@@ -56,49 +55,10 @@ def category_means(
 
 
 def median_price_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median price inside each category minus the median of all other products.
-
-    The median of "all others" is found without copying the other products
-    per category.  With G(v) the global count of prices <= v and O(v) the
-    category's own count, the others' count is G(v) - O(v), and its k-th
-    value lies between global positions k and k + n (n = category size).  So
-    each category only looks at the distinct prices of that band (together
-    linear in the rows), takes O(v) from its own running counts with an
-    as-of window, and picks the first price whose others' count passes k.
-    """
+    """Median price inside each category minus the median of all other products."""
     priced = products(spark, data_dir).where(F.col("price").isNotNull()).select("category", "price")
-    inside = exact_median(priced, ["category"], "price", "MEDIAN_IN", count_name="_n_in")
-
-    own = priced.groupBy("category", "price").agg(F.count(F.lit(1)).alias("_own"))
-    by_cat = Window.partitionBy("category").orderBy("price")
-    own = own.withColumn("_own_cum", F.sum("_own").over(by_cat.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-
-    # global running count over the distinct prices, computed bucket by bucket
-    glob = running_count_by_value(priced.groupBy("price").agg(F.count(F.lit(1)).alias("_g")), "price", "_g", "_G")
-
-    total = priced.agg(F.count(F.lit(1)).alias("_N"))
-    bands = attach_totals(inside.select("category", "_n_in"), total).select(
-        "category",
-        "_n_in",
-        F.floor((F.col("_N") - F.col("_n_in") - 1) / 2).alias("_k1"),
-        F.ceil((F.col("_N") - F.col("_n_in") - 1) / 2).alias("_k2"),
-    ).where(F.col("_N") > F.col("_n_in"))
-    in_band = (F.col("_G") > F.col("_k1")) & ((F.col("_G") - F.col("_g")) <= F.col("_k2") + F.col("_n_in"))
-    cand = glob.join(checked_broadcast(bands, max_rows=100_000), in_band, "inner").select(
-        "category", "price", "_G", "_k1", "_k2", F.lit(None).cast("bigint").alias("_own_cum"), F.lit(1).alias("_tag")
-    )
-    marks = own.select(
-        "category", "price", F.lit(None).cast("bigint").alias("_G"), F.lit(None).cast("bigint").alias("_k1"),
-        F.lit(None).cast("bigint").alias("_k2"), "_own_cum", F.lit(0).alias("_tag"),
-    )
-    asof = Window.partitionBy("category").orderBy("price", "_tag").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    merged = cand.unionByName(marks).withColumn("_O", F.coalesce(F.last("_own_cum", ignorenulls=True).over(asof), F.lit(0)))
-    others = merged.where(F.col("_tag") == 1).withColumn("_others", F.col("_G") - F.col("_O"))
-    outside = others.groupBy("category").agg(
-        ((F.min(F.when(F.col("_others") > F.col("_k1"), F.col("price")))
-          + F.min(F.when(F.col("_others") > F.col("_k2"), F.col("price")))) / 2).alias("MEDIAN_OUT")
-    )
-    out = inside.join(outside, "category", "left")
+    inside = exact_median(priced, ["category"], "price", "MEDIAN_IN")
+    out = inside.join(medians_outside(priced, "category", "price", "MEDIAN_OUT"), "category", "left")
     return out.select(
         F.col("category").alias("CATEGORY"), "MEDIAN_IN", "MEDIAN_OUT", (F.col("MEDIAN_IN") - F.col("MEDIAN_OUT")).alias("SHIFT")
     )
@@ -119,6 +79,26 @@ def nutrition_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nutrient_matrix(measured: DataFrame, fence: float = 1.5) -> DataFrame:
+    """Numeric nutrients of the products that have them all and no outlier, for a scatter matrix.
+
+    ``measured`` has ``product_id`` and the nutrients as laboratory texts: '<1'
+    and '>1000' count as their limit, unreadable text as missing.  A value is an
+    outlier if it lies more than ``fence`` times the interquartile range beyond
+    the quartiles of its nutrient, taken over all products that have a value.
+    """
+    values = measured.select(F.col("product_id").alias("PRODUCT_ID"), *[parse_number(n, strip="[<>]").alias(n.upper()) for n in NUTRIENTS])
+    values = values.checkpoint()  # read three times below, parsed once
+    names = [n.upper() for n in NUTRIENTS]
+    long = labelled_unpivot(values, [], [(n, n) for n in names], "NUTRIENT", "VALUE")
+    quartiles = exact_quantiles_narrowed(long, ["NUTRIENT"], "VALUE", {"Q1": 0.25, "Q3": 0.75}, None)
+    # excesses under a billionth are rounding, not outliers
+    reach = fence * (F.col("Q3") - F.col("Q1")) + 1e-9
+    fences = quartiles.agg(F.map_from_entries(F.collect_list(F.struct("NUTRIENT", F.struct((F.col("Q1") - reach).alias("low"), (F.col("Q3") + reach).alias("high"))))).alias("_fences"))
+    usual = [F.col(n).between(F.col("_fences")[n]["low"], F.col("_fences")[n]["high"]) for n in names]
+    return attach_totals(values, fences).where(reduce(lambda a, b: a & b, usual)).select("PRODUCT_ID", *names)
+
+
 def product_record_view(spark: SparkSession, data_dir: str, product_id: int = 1) -> DataFrame:
     """One product as (position, column, value-as-text) rows."""
     row = products(spark, data_dir).where(F.col("product_id") == F.lit(product_id))

@@ -18,8 +18,8 @@ from weekwise.functions.dates import decade_label, parse_month_year
 from weekwise.functions.text import point_coordinates, remove_first_literal, snake_name
 from weekwise.operators.frames import attach_totals, first_difference, percent_change
 from weekwise.operators.quantiles import approx_quantiles
-from weekwise.operators.ranking import rank_all, sort_cols, top_and_bottom
-from weekwise.operators.reshape import pivot
+from weekwise.operators.ranking import rank_all, sort_cols, top_and_bottom, top_n_per_group
+from weekwise.operators.reshape import pivot, transpose
 from weekwise.sources.cache import count_rows, materialize
 from weekwise.sources.tables import read_table, spread_small_input, table_path
 
@@ -263,6 +263,27 @@ def weighted_load_by_decade(spark: SparkSession, data_dir: str, weights: tuple[f
     return decades.withColumn("WEIGHTED_LOAD", load).withColumn("MEAN_LOAD", F.avg("WEIGHTED_LOAD").over(Window.partitionBy()))
 
 
+def peak_gap_top10(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ports of each border that lie furthest below their busiest month, side by side.
+
+    The gap compares a port's latest month with its busiest one.  The ports of
+    a border become columns, and their name, state and figures rows.
+    """
+    # summed by the raw labels first, so that each port and month is parsed once
+    raw = usable_rows(read_table(spark, data_dir, "port_crossings")).groupBy("border", "port_name", "state", "date").agg(F.sum("value").alias("ENTRIES"))
+    port = ["BORDER", "PORT", "STATE"]
+    named = raw.select(remove_first_literal("border", " Border").alias("BORDER"), F.col("port_name").alias("PORT"), "state", parse_month_year("date").alias("DATE"), "ENTRIES")
+    monthly = require_borders(named).groupBy(*port, "DATE").agg(F.sum("ENTRIES").alias("ENTRIES"))
+    latest = monthly.agg(F.max("DATE").alias("_latest"))
+    ports = attach_totals(monthly, latest).groupBy(*port).agg(
+        F.max(F.when(F.col("DATE") == F.col("_latest"), F.col("ENTRIES"))).alias("CURRENT"), F.max("ENTRIES").alias("PEAK")
+    )
+    gap = F.col("PEAK") / F.col("CURRENT")
+    top = top_n_per_group(ports.where(F.col("CURRENT").isNotNull()), ["BORDER"], [gap.desc(), F.col("PORT"), F.col("STATE")], n)
+    shown = top.select("BORDER", F.concat(F.lit("TOP_"), "RANK").alias("TOP"), "PORT", "STATE", "CURRENT", "PEAK")
+    return transpose(shown, "TOP", by=["BORDER"], names=[f"TOP_{k}" for k in range(1, n + 1)])
+
+
 # Reference SQL (DuckDB dialect).
 
 _ROW_CLEAN = """
@@ -373,3 +394,12 @@ WITH r AS (SELECT CASE WHEN CAST(right(date, 2) AS INT) >= 69 THEN 1900 ELSE 200
      w AS (SELECT *, (PEDESTRIANS + 2 * PERSONAL_VEHICLES + 3 * BUSES + 4 * TRUCKS + 5 * TRAINS)::DOUBLE AS WEIGHTED_LOAD FROM d)
 SELECT *, avg(WEIGHTED_LOAD) OVER () AS MEAN_LOAD FROM w
 """
+
+PEAK_GAP_TOP10_SQL = f"""
+WITH m AS (SELECT BORDER, PORT, STATE, DATE, sum(CAST(round(ENTRY_NUM * 1e6) AS BIGINT)) AS e FROM ({_ROW_CLEAN}) GROUP BY ALL),
+     p AS (SELECT BORDER, PORT, STATE, max(e) FILTER (DATE = (SELECT max(DATE) FROM m)) AS now, max(e) AS peak FROM m GROUP BY ALL),
+     r AS (SELECT *, row_number() OVER (PARTITION BY BORDER ORDER BY peak / now DESC, PORT, STATE) AS n FROM p WHERE now IS NOT NULL),
+     c AS (SELECT BORDER, n, unnest([{{i: 'PORT', v: PORT}}, {{i: 'STATE', v: STATE}}, {{i: 'CURRENT', v: now::VARCHAR}},
+                                     {{i: 'PEAK', v: peak::VARCHAR}}]) AS c FROM r WHERE n <= 10)
+SELECT BORDER, c.i AS ITEM, {", ".join(f"max(c.v) FILTER (n = {k}) AS TOP_{k}" for k in range(1, 11))} FROM c GROUP BY 1, 2
+"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weekwise.functions.dates import month_abbr, parse_date, period_start
+from weekwise.functions.dates import month_abbr, parse_date, parse_wallclock, period_start
 from weekwise.functions.numbers import pct, sum_or_zero
 from weekwise.functions.text import before_first, parse_number
 from weekwise.operators.frames import above_mean, attach_totals, running_sum
@@ -22,9 +22,12 @@ from weekwise.operators.quantiles import exact_median
 from weekwise.operators.ranking import sort_cols, top_k, top_n_per_group
 from weekwise.operators.reshape import pivot
 from weekwise.operators.stats import equal_width_histogram
-from weekwise.sources.tables import read_table
+from weekwise.sources.tables import read_csv_after_preamble, read_table
 
 DEFAULT_YEARS = (2021, 2022, 2023, 2024)
+# Columns of an order export; dates and amounts are text there.
+EXPORT_COLUMNS = """row_id bigint, order_id string, order_date string, country string, segment string, category string,
+    sub_category string, product_name string, sales string, quantity bigint, discount double, profit double"""
 
 
 def country_code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +50,18 @@ def clean_order_lines(orders: DataFrame) -> DataFrame:
     )
 
 
+def load_csv_export(spark: SparkSession, path: str) -> DataFrame:
+    """Typed order lines from CSV exports, each with a title line above its header.
+
+    Every line of the exports gives one row, repeated ones included.  An
+    unreadable cell is null, as is an empty one; other text stays as written.
+    """
+    lines = read_csv_after_preamble(spark, path, EXPORT_COLUMNS, skip_lines=1)
+    typed = {"order_date": parse_wallclock("order_date", "M/d/yyyy H:mm"), "sales": parse_number("sales", strip=",")}
+    texts = {name: F.nullif(F.col(name), F.lit("")) for name, kind in lines.dtypes if kind == "string" and name not in typed}
+    return lines.withColumns(texts | typed)
+
+
 def enrich_with_codes(lines: DataFrame, codes: DataFrame) -> DataFrame:
     out = join_dimension(lines, codes, "COUNTRY", "left", max_rows=100_000)
     return out.select("ROW_ID", "ORDER_ID", "DATE", "SALES", "COUNTRY", "SEGMENT", "ISO_3")

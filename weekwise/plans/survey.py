@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weekwise.functions.numbers import non_null_array, pct, share_weight
+from weekwise.functions.numbers import mean_horizontal, non_null_array, pct, share_weight
 from weekwise.functions.text import recode, recode_by_prefix, remove_first_literal
 from weekwise.operators.frames import attach_totals
 from weekwise.operators.ranking import rank_all, sort_cols, top_k
@@ -262,15 +262,29 @@ def weighted_crosstab(
     return cells.withColumn("WEIGHTED_PCT", share)
 
 
+def question_types(raw: DataFrame, prefixes: list[str]) -> dict[str, str]:
+    """'single', 'multi', 'matrix' or 'unanswered' per question, from its columns (one probe for all with several).
+
+    Options of a multi-choice question hold their own label only, items of a
+    matrix different answers; columns without any answer can be either.
+    """
+    columns = {prefix: columns_with_prefix(raw, prefix) for prefix in prefixes}
+    if unknown := [prefix for prefix, found in columns.items() if not found]:
+        raise ValueError(f"no column starts with {unknown[0]!r}")
+    several = [prefix for prefix, found in columns.items() if len(found) > 1]
+    kinds = dict.fromkeys(prefixes, "single")
+    if several:
+        differ = {p: F.array(*[F.coalesce(F.min(c) != F.max(c), F.lit(False)) for c in columns[p]]) for p in several}
+        answered = {p: F.count(F.coalesce(*[F.col(c).cast("string") for c in columns[p]])) > 0 for p in several}
+        kind = [F.when(F.array_contains(differ[p], True), "matrix").when(answered[p], "multi").otherwise("unanswered") for p in several]
+        kinds |= zip(several, raw.agg(*kind).first(), strict=True)
+    return kinds
+
+
 def question_type(raw: DataFrame, prefix: str) -> str:
-    """'single', 'multi' or 'matrix' from the column layout (one probe aggregate for several columns)."""
-    cols = columns_with_prefix(raw, prefix)
-    if not cols:
-        raise ValueError(f"no column starts with {prefix!r}")
-    if len(cols) == 1:
-        return "single"
-    differ = [F.coalesce(F.min(c) != F.max(c), F.lit(False)) for c in cols]
-    return "matrix" if raw.agg(F.array_contains(F.array(*differ), True)).first()[0] else "multi"
+    """Type of one question; one without any answer counts as multi-choice."""
+    kind = question_types(raw, [prefix])[prefix]
+    return "multi" if kind == "unanswered" else kind
 
 
 QUESTION_COLUMNS = ["QTYPE", "ITEM", "OPTION", "COUNT", "WEIGHTED", "PCT", "WEIGHTED_PCT"]
@@ -313,6 +327,9 @@ class Mask:
     def __invert__(self) -> "Mask":
         return Mask("not", parts=(self,))
 
+    def questions(self) -> set[str]:
+        return {self.question or ""} if self.kind == "leaf" else set().union(*[part.questions() for part in self.parts])
+
 
 def answer(question: str, value: str | None = None, option: str | None = None, item: str | None = None) -> Mask:
     """Condition on one question: value (single/matrix) or option (multi)."""
@@ -320,29 +337,39 @@ def answer(question: str, value: str | None = None, option: str | None = None, i
 
 
 def mask_column(raw: DataFrame, mask: Mask) -> Column:
-    """Boolean column for a mask; wrong arguments raise an error at once (the question's type is looked up first)."""
-    if mask.kind == "and":
-        return mask_column(raw, mask.parts[0]) & mask_column(raw, mask.parts[1])
-    if mask.kind == "or":
-        return mask_column(raw, mask.parts[0]) | mask_column(raw, mask.parts[1])
-    if mask.kind == "not":
-        return ~mask_column(raw, mask.parts[0])
-    q = mask.question or ""
-    prefix = q if q.endswith("_") else q + "_"
-    cols = [c for c in raw.columns if c.startswith(prefix)] or ([q] if q in raw.columns else [])
-    if not cols:
-        raise ValueError(f"unknown question {q!r}")
-    kind = question_type(raw, prefix) if len(cols) > 1 else "single"
-    wanted = {"single": ("value",), "multi": ("option",), "matrix": ("item", "value")}[kind]
+    """Boolean column for a mask; wrong arguments raise an error at once.
+
+    The types of all its questions are looked up together.  A question that
+    nobody answered takes the arguments of either type and is false for all.
+    """
+    columns = {}
+    for q in sorted(mask.questions()):
+        columns[q] = columns_with_prefix(raw, q if q.endswith("_") else f"{q}_") or [c for c in raw.columns if c == q]
+        if not q or not columns[q]:
+            raise ValueError(f"unknown question {q!r}")
+    prefixes = {q: q if q.endswith("_") else f"{q}_" for q, found in columns.items() if len(found) > 1}
+    kinds = question_types(raw, list(prefixes.values())) if prefixes else {}
+    return _condition(mask, columns, {q: kinds[prefix] for q, prefix in prefixes.items()})
+
+
+def _condition(mask: Mask, columns: dict[str, list[str]], kinds: dict[str, str]) -> Column:
+    parts = [_condition(part, columns, kinds) for part in mask.parts]
+    if mask.kind != "leaf":
+        return {"and": lambda: parts[0] & parts[1], "or": lambda: parts[0] | parts[1], "not": lambda: ~parts[0]}[mask.kind]()
+    q = mask.question
+    cols, kind = columns[q], kinds.get(q, "single")
     given = tuple(a for a in ("option", "item", "value") if getattr(mask, a) is not None)
+    if kind == "unanswered":
+        kind = "multi" if given == ("option",) else "matrix"
+    wanted = {"single": ("value",), "multi": ("option",), "matrix": ("item", "value")}[kind]
     if given != wanted:
         raise ValueError(f"{kind} question {q!r} needs {' and '.join(wanted)}, not {' and '.join(given) or 'nothing'}")
     if kind == "single":
         cond = F.col(cols[0]) == F.lit(mask.value)
     else:
         named = mask.option or mask.item
-        col = named if named in raw.columns else prefix + named
-        if col not in cols:
+        col = next((c for c in cols if c in (named, f"{q.rstrip('_')}_{named}")), None)
+        if col is None:
             raise ValueError(f"{q!r} has no {wanted[0]} {named!r}")
         cond = F.col(col).isNotNull() if kind == "multi" else F.col(col) == F.lit(mask.value)
     return F.coalesce(cond, F.lit(False))
@@ -357,6 +384,23 @@ def mask_subset(spark: SparkSession, data_dir: str, mask: Mask = DEFAULT_MASK) -
     return raw.where(mask_column(raw, mask)).select(F.col("resp_id").alias("RESP_ID"))
 
 
+def satisfaction_by_assistant(spark: SparkSession, data_dir: str, scale: list[str] = SATISFACTION) -> DataFrame:
+    """Weighted mean satisfaction of each coding assistant's users, next to that of all respondents.
+
+    A respondent's score is the mean place on the scale over the rated items;
+    those who rated none are left out everywhere.
+    """
+    raw = responses(spark, data_dir)
+    places = F.create_map(*[F.lit(x) for place, answer in enumerate(scale, 1) for x in (answer, place)])
+    rated = mean_horizontal(*[places[F.col(c)] for c in columns_with_prefix(raw, "q70_")])
+    chosen = F.array_distinct(non_null_array(*columns_with_prefix(raw, "q62_")))
+    scored = raw.select("weight", rated.alias("_score"), chosen.alias("_chosen")).where(F.col("_score").isNotNull())
+    weighted = F.try_divide(F.sum(F.col("weight") * F.col("_score")), F.sum("weight"))
+    per = scored.select("weight", "_score", F.explode("_chosen").alias("ASSISTANT")).groupBy("ASSISTANT")
+    per = per.agg(F.count(F.lit(1)).alias("RESPONDENTS"), weighted.alias("SCORE"))
+    return attach_totals(per, scored.agg(weighted.alias("OVERALL_SCORE")))
+
+
 # Reference SQL (DuckDB dialect).
 
 _KEPT = """
@@ -481,3 +525,14 @@ SELECT YEARS_EXPERIENCE AS ROW_ANSWER, JOB_LEVEL AS COLUMN_ANSWER, count(*) AS R
        round(100.0 * sum(WEIGHT) / sum(sum(WEIGHT)) OVER (PARTITION BY YEARS_EXPERIENCE), 1) AS WEIGHTED_PCT
 FROM ({KEPT_RESPONDENTS_SQL}) WHERE YEARS_EXPERIENCE IS NOT NULL AND JOB_LEVEL IS NOT NULL GROUP BY 1, 2
 """
+
+_PLACES = ", ".join(f"list_position(['Very dissatisfied', 'Dissatisfied', 'Neutral', 'Satisfied', 'Very satisfied'], q70_{item})"
+                    for item in ("accuracy", "speed", "privacy", "cost"))
+SATISFACTION_BY_ASSISTANT_SQL = f"""
+WITH s AS (SELECT *, list_avg(list_filter([{_PLACES}], lambda x: x > 0)) AS score FROM survey_responses),
+     r AS (SELECT * FROM s WHERE score IS NOT NULL),
+     a AS (SELECT DISTINCT resp_id, weight, score, option FROM (UNPIVOT r ON COLUMNS('q62_.*') INTO NAME question VALUE option))
+SELECT option AS ASSISTANT, count(*) AS RESPONDENTS, sum(weight * score) / sum(weight) AS SCORE,
+       (SELECT sum(weight * score) / sum(weight) FROM r) AS OVERALL_SCORE
+FROM a GROUP BY 1
+"""

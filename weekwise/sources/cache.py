@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from weekwise.session import shared_dir
 
@@ -28,7 +29,7 @@ LOG = logging.getLogger("weekwise.cache")
 
 # Part of every stored table's key: bump it whenever a cleaning rule or the
 # stored layout changes, so copies written by older code are never reused.
-FORMAT_VERSION = 6
+FORMAT_VERSION = 7
 
 
 @dataclass
@@ -56,7 +57,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _input_signature(spark: SparkSession, path: str) -> list:
-    """Path of a table with a digest over the path, size and time of each of its files."""
+    """Path of a table with what tells its versions apart: length and time of its file, or a digest over those of all its files."""
+    fs, hpath = hadoop_path(spark, path)
+    status = fs.getFileStatus(hpath)
+    if status.isFile():
+        return [path, status.getLen(), status.getModificationTime()]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     files = files.agg(F.count("*"), F.sum("length"), F.expr("bit_xor(xxhash64(path, length, modificationTime))"))
     return [path, *files.first()]
@@ -84,17 +89,35 @@ def published(spark: SparkSession, target: str) -> str | None:
 
 
 def publish(spark: SparkSession, target: str, run: str) -> str:
-    """Point ``target`` at the folder ``run`` in it, unless another run was first; returns the folder to read."""
+    """Point ``target`` at the folder ``run`` in it, unless another run was first; returns the folder to read.
+
+    The pointer is written beside its place and moved there whole, so a run
+    that is stopped in between leaves no pointer, and readers build the table.
+    """
+    pointer = f"{target}/{run}.pointer"
+    _write_text(spark, pointer, run)
+    jvm = spark.sparkContext._jvm
+    _, source = hadoop_path(spark, pointer)
+    _, final = hadoop_path(spark, f"{target}/current")
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(source.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    keep = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
     try:
-        _write_text(spark, f"{target}/current", run)
+        context.rename(source, final, keep)
     except Py4JJavaError:
         if not published(spark, target):
             raise
-        fs, own = hadoop_path(spark, f"{target}/{run}")
-        fs.delete(own, True)
+        for own in (f"{target}/{run}", pointer):
+            fs, hpath = hadoop_path(spark, own)
+            fs.delete(hpath, True)
     return published(spark, target)
 
 
+def _read_stored(spark: SparkSession, stored: str) -> DataFrame:
+    """A stored table with the columns it was written with; one without rows may have no file that tells them."""
+    schema = StructType.fromJson(json.loads(stored_report(spark, stored)["schema"]))
+    return spark.read.schema(schema).parquet(stored).select(*schema.names)
+
+
 def materialize(
     spark: SparkSession,
     name: str,
@@ -119,7 +142,7 @@ def materialize(
         report = CacheReport(name, stored, True, built.get("rows_read"), built.get("rows_written"))
         REPORTS[name] = report
         LOG.info("%s: reusing %s", name, stored)
-        return spark.read.parquet(stored)
+        return _read_stored(spark, stored)
 
     df = build() if callable(build) else build
     run = uuid.uuid4().hex
@@ -131,13 +154,24 @@ def materialize(
 
     rows_read = None
     if read_observation is not None:
-        rows_read = int(read_observation.get.get("rows", 0))
-    rows_written = int(written.get.get("rows", 0))
-    _write_text(spark, f"{target}/{run}/_report.json", json.dumps({"table": name, "rows_read": rows_read, "rows_written": rows_written}))
+        rows_read = _observed_rows(read_observation)
+    rows_written = _observed_rows(written)
+    report = {"table": name, "rows_read": rows_read, "rows_written": rows_written, "schema": df.schema.json()}
+    _write_text(spark, f"{target}/{run}/_report.json", json.dumps(report))
     stored = publish(spark, target, run)
     REPORTS[name] = CacheReport(name, stored, False, rows_read, rows_written)
     LOG.info("%s: read %s rows, wrote %s rows to %s", name, rows_read, rows_written, stored)
-    return spark.read.parquet(stored)
+    return _read_stored(spark, stored)
+
+
+def _observed_rows(observation: Observation) -> int:
+    """Rows counted by an observation of a finished job; a part of the plan that was skipped for want of rows has no count."""
+    try:
+        return int(observation.get["rows"])
+    except Py4JJavaError as error:
+        if "AssertionError" not in str(error.java_exception):
+            raise
+        return 0
 
 
 def export_once(

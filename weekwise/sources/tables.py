@@ -7,7 +7,11 @@ the table is optimised, so readers never select or collect anything here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,31 +82,46 @@ def read_csv_after_preamble(
     skip_lines: int,
     sep: str = ",",
     header: bool = True,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Delimited text whose files start with ``skip_lines`` lines of preamble (then a header).
 
-    Lines are read as text with their file and position; the first
-    ``skip_lines`` (+1 for the header) lines of every file are found with a
-    per-file row limit that Spark applies before the shuffle, so only those
-    few lines move, and they are removed with an anti join against that
-    small set (its size is files x skipped lines, so it is broadcast).  The remaining
-    lines are parsed with ``from_csv`` (unparsable cells become null).
+    Every cell is read as text first, so one that does not fit its type gives
+    null in its column and nothing else.  Quoted cells keep separators, doubled
+    quotes, outer blanks and, with ``multi_line``, line breaks; files are then
+    read whole, one task each.  Without it large files are split.  Rows with too
+    few cells get nulls.
+
+    The rows of a file arrive in order, so the first ones are dropped as they
+    pass: nothing is sorted, numbered or read twice.
     """
-    ddl = schema if isinstance(schema, str) else schema.simpleString()[len("struct<"):-1].replace(":", " ")
-    meta = F.col("_metadata")
-    lines = spark.read.text(path).select(
-        "value",
-        meta.getField("file_path").alias("_file"),
-        meta.getField("file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_line"),
-    )
-    drop = skip_lines + (1 if header else 0)
-    if drop > 0:
-        order = Window.partitionBy("_file").orderBy("_block", "_line")
-        head = lines.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= drop).select("_file", "_line")
-        lines = lines.join(F.broadcast(head), ["_file", "_line"], "left_anti")
-    parsed = lines.select(F.from_csv("value", ddl, {"sep": sep, "mode": "PERMISSIVE"}).alias("_row"))
-    return parsed.select("_row.*")
+    wanted = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+    texts = T.StructType([T.StructField(field.name, T.StringType()) for field in wanted])
+    options = {"sep": sep, "quote": '"', "escape": '"', "multiLine": multi_line, "mode": "PERMISSIVE", "encoding": "UTF-8"}
+    rows = spark.read.schema(texts).options(**options).csv(path)
+    block = F.concat_ws(":", "_metadata.file_path", "_metadata.file_block_start").alias("_block")
+    rows = _without_first_rows(rows.select("*", block), skip_lines + header)
+    return rows.select(*[F.col(field.name).try_cast(field.dataType).alias(field.name) for field in wanted])
+
+
+def _without_first_rows(rows: DataFrame, n: int) -> DataFrame:
+    """Rows without the first ``n`` of every file; ``_block`` names the file and where the block of a row starts."""
+
+    def skip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, left = None, 0
+        for batch in batches:
+            start = 0
+            runs = pc.run_end_encode(batch.column("_block"))
+            for block, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist(), strict=True):
+                if block != current:
+                    # only the block at the start of a file has a preamble
+                    current, left = block, n if block.endswith(":0") else 0
+                dropped = min(left, end - start)
+                left -= dropped
+                yield batch.slice(start + dropped, end - start - dropped)
+                start = end
+
+    return rows.mapInArrow(skip, rows.schema)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:

@@ -1,7 +1,7 @@
 """Hourly passages per counter from the stream of 15-minute counts.
 
-A counter may deliver its counts late, so no hour is ever closed: the state
-holds one sum for each counter and hour, in a RocksDB store on disk.
+A counter may deliver its counts late, so no hour is ever final: each
+micro-batch adds its own sums per counter and hour, and readers merge them.
 """
 
 from __future__ import annotations
@@ -11,17 +11,7 @@ from pyspark.sql import functions as F
 
 from weekwise.functions.dates import parse_wallclock
 from weekwise.sources.tables import table_path
-from weekwise.streaming.common import (
-    ROCKSDB,
-    changelog_writer,
-    job_dir,
-    read_changelog,
-    run_until_caught_up,
-    session_conf,
-    stream_table,
-)
-
-HOURLY_SCHEMA = "ID bigint, HOUR_START timestamp_ntz, PASSAGES bigint"
+from weekwise.streaming.common import MergedTable, job_dir, run_into, stream_table
 
 
 def hourly_totals(spark: SparkSession, data_dir: str, root: str | None = None, source: DataFrame | None = None) -> DataFrame:
@@ -29,17 +19,9 @@ def hourly_totals(spark: SparkSession, data_dir: str, root: str | None = None, s
     base = job_dir(spark, "bike_hourly", [table_path(data_dir, "bike_counts")], root)
     rows = source if source is not None else stream_table(spark, data_dir, "bike_counts")
     hour = parse_wallclock(F.concat_ws(" ", "date", F.substring("heure", 1, 2)), "MM/dd/yyyy HH")
-    keyed = rows.where(F.col("id_compteur").isNotNull()).select(
-        F.col("id_compteur").alias("ID"), hour.alias("HOUR_START"), "nb_passages"
+    counted = rows.where(F.col("id_compteur").isNotNull()).select(
+        F.col("id_compteur").alias("ID"), hour.alias("HOUR_START"), F.coalesce("nb_passages", F.lit(0)).cast("bigint").alias("PASSAGES")
     )
-    hourly = keyed.groupBy("ID", "HOUR_START").agg(F.coalesce(F.sum("nb_passages"), F.lit(0)).alias("PASSAGES"))
-    with session_conf(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}):
-        query = (
-            hourly.writeStream.outputMode("update")
-            .foreachBatch(changelog_writer(f"{base}/table"))
-            .option("checkpointLocation", f"{base}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
-    run_until_caught_up(query)
-    return read_changelog(spark, f"{base}/table", ["ID", "HOUR_START"], HOURLY_SCHEMA).select("ID", "HOUR_START", "PASSAGES")
+    table = MergedTable(f"{base}/table", ["ID", "HOUR_START"], {"PASSAGES": F.sum})
+    run_into(counted, f"{base}/checkpoint", table.add)
+    return table.read(spark, counted.schema)

@@ -10,11 +10,10 @@ Two sinks are used:
 * the Parquet file sink (append mode) for row-level jobs; its commit log makes
   the output exactly-once across restarts, and batch readers of the folder
   only see committed files;
-* a *changelog table* for aggregations in update mode: each micro-batch's
-  updated groups are written to their own ``batch=<id>`` folder (staged, then
-  moved into place; a replayed batch that already landed is skipped), and the current
-  result is the latest row per key.  Nothing is appended twice, and the table
-  never has to be rewritten as a whole.
+* a *merged table* for aggregations (:class:`MergedTable`): every micro-batch
+  adds its own partial result, and readers merge the partial results.  The
+  stream itself keeps no state, late rows count like all others, and
+  snapshots bound what a read has to merge.
 """
 
 from __future__ import annotations
@@ -22,10 +21,12 @@ from __future__ import annotations
 import contextlib
 import hashlib
 import uuid
+from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from weekwise.session import shared_dir
 from weekwise.sources.cache import hadoop_path
@@ -35,7 +36,7 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 # Part of every job folder's key: bump it when a job's query changes, so a
 # restarted job never resumes from a checkpoint written for another query.
-JOB_VERSION = 4
+JOB_VERSION = 5
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
@@ -85,35 +86,65 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise RuntimeError(f"stream {query.name} failed: {query.exception()}")
 
 
-def changelog_writer(table: str):
-    """foreachBatch function writing each batch's updated rows to ``table/batch=<id>``."""
+class MergedTable:
+    """Result table of a stream whose aggregates can be merged (sums, extremes, distinct keys).
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        target = f"{table}/batch={batch_id}"
-        staging = f"{table}/_staging/batch={batch_id}-{uuid.uuid4().hex}"
-        batch.write.mode("errorifexists").parquet(staging)
-        fs, final = hadoop_path(spark, target)
-        _, staged = hadoop_path(spark, staging)
+    The partial result of micro-batch ``n`` lies in the folder ``batch=n``.
+    After every ``snapshot_every`` batches all results so far are merged into
+    ``snapshot=n``, so a read takes the last snapshot and the few batches after
+    it, however long the stream has run.  Folders are staged and moved into
+    place: a batch that is replayed after a stop finds its folder and adds
+    nothing.
+    """
+
+    def __init__(self, path: str, keys: list[str], merged: dict[str, Callable[[str], Column]] | None = None, snapshot_every: int = 20):
+        self.path, self.keys, self.merged, self.snapshot_every = path, keys, merged or {}, snapshot_every
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """One row per key; without aggregates the distinct keys."""
+        if not self.merged:
+            return rows.select(*self.keys).distinct()
+        return rows.groupBy(*self.keys).agg(*[merged(name).alias(name) for name, merged in self.merged.items()])
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a micro-batch (for ``foreachBatch``)."""
+        spark = rows.sparkSession
+        self._land(self.merge(rows), f"batch={batch_id}")
+        if (batch_id + 1) % self.snapshot_every == 0:
+            self._land(self.read(spark, rows.schema), f"snapshot={batch_id}")
+
+    def parts(self, spark: SparkSession) -> list[str]:
+        """The folders that make up the current result: the last snapshot and the batches after it."""
+        fs, path = hadoop_path(spark, self.path)
+        names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+        numbered = [(kind, int(number)) for kind, _, number in (n.partition("=") for n in names) if number.isdigit()]
+        last = max((n for kind, n in numbered if kind == "snapshot"), default=-1)
+        tail = [f"{self.path}/batch={n}" for n in sorted(n for kind, n in numbered if kind == "batch" and n > last)]
+        return [f"{self.path}/snapshot={last}", *tail] if last >= 0 else tail
+
+    def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
+        """The current result; ``schema`` has the keys and merged columns."""
+        parts = self.parts(spark)
+        if not parts:
+            return self.merge(spark.createDataFrame([], schema))
+        # every part is a folder of its own, so their names add no partition columns
+        return self.merge(reduce(DataFrame.unionByName, [spark.read.schema(schema).parquet(part) for part in parts]))
+
+    def _land(self, rows: DataFrame, name: str) -> None:
+        spark = rows.sparkSession
+        fs, final = hadoop_path(spark, f"{self.path}/{name}")
         if fs.exists(final):
-            # A replayed batch whose earlier attempt already landed: the
-            # replay carries the same rows, so the staged copy is dropped.
-            fs.delete(staged, True)
             return
-        if not fs.rename(staged, final):
-            raise RuntimeError(f"could not move {staging} to {target}")
+        staging = f"{self.path}/_staging/{name}-{uuid.uuid4().hex}"
+        rows.write.parquet(staging)
+        if not fs.rename(hadoop_path(spark, staging)[1], final):
+            raise RuntimeError(f"could not move {staging} to {self.path}/{name}")
 
-    return write
 
-
-def read_changelog(spark: SparkSession, table: str, keys: list[str], schema) -> DataFrame:
-    """Current result of a changelog table: the row of the latest batch per key."""
-    fs, path = hadoop_path(spark, table)
-    if not fs.exists(path):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.option("basePath", table).parquet(f"{table}/batch=*")
-    latest = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    return rows.withColumn("_n", F.row_number().over(latest)).where("_n = 1").drop("_n", "batch")
+def run_into(rows: DataFrame, checkpoint: str, add: Callable[[DataFrame, int], None]) -> None:
+    """Give every micro-batch of ``rows`` that is available to ``add``, then stop."""
+    query = rows.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    run_until_caught_up(query)
 
 
 def read_file_sink(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -1,11 +1,11 @@
 """Streaming versions of the locker jobs.
 
 Reservations arrive as Parquet files, possibly days or years after their
-delivery date, so no event-time watermark is used: a late reservation must
-still be counted.  The aggregation state is bounded by the number of groups
-(borough x day, or lockers), not by the number of rows.  De-duplication keeps
-every seen reservation id in a RocksDB state store (disk-backed, checkpointed)
-so memory does not limit how many ids can be remembered.
+delivery date, and must still be counted.  The counts are therefore kept as
+partial results per micro-batch that readers merge, which needs no streaming
+state and no watermark.  De-duplication keeps every seen reservation id in a
+RocksDB state store (disk-backed, checkpointed) so memory does not limit how
+many ids can be remembered.
 """
 
 from __future__ import annotations
@@ -17,18 +17,15 @@ from weekwise.functions.dates import parse_wallclock
 from weekwise.sources.tables import table_path
 from weekwise.streaming.common import (
     ROCKSDB,
-    changelog_writer,
+    MergedTable,
     job_dir,
-    read_changelog,
     read_file_sink,
+    run_into,
     run_until_caught_up,
     session_conf,
     stream_table,
 )
 
-DAILY_SCHEMA = "BOROUGH string, DAY date, RENTALS bigint"
-RUNNING_SCHEMA = "LOCKER_NAME string, RENTALS bigint"
-
 
 def _source(spark: SparkSession, data_dir: str, source: DataFrame | None) -> DataFrame:
     return source if source is not None else stream_table(spark, data_dir, "locker_rentals")
@@ -43,38 +40,21 @@ def daily_counts(spark: SparkSession, data_dir: str, root: str | None = None, so
     base = job_dir(spark, "locker_daily_counts", [table_path(data_dir, "locker_rentals")], root)
     rows = _source(spark, data_dir, source)
     day = F.to_date(parse_wallclock("delivery_date", "MM/dd/yyyy HH:mm"))
-    counts = (
-        rows.select(F.col("borough").alias("BOROUGH"), day.alias("DAY"))
-        .where(F.col("DAY").isNotNull())
-        .groupBy("BOROUGH", "DAY")
-        .agg(F.count(F.lit(1)).alias("RENTALS"))
-    )
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(changelog_writer(f"{base}/table"))
-        .option("checkpointLocation", f"{base}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_caught_up(query)
-    return read_changelog(spark, f"{base}/table", ["BOROUGH", "DAY"], DAILY_SCHEMA).select("BOROUGH", "DAY", "RENTALS")
+    one = F.lit(1).cast("bigint").alias("RENTALS")
+    counted = rows.select(F.col("borough").alias("BOROUGH"), day.alias("DAY"), one).where(F.col("DAY").isNotNull())
+    table = MergedTable(f"{base}/table", ["BOROUGH", "DAY"], {"RENTALS": F.sum})
+    run_into(counted, f"{base}/checkpoint", table.add)
+    return table.read(spark, counted.schema)
 
 
 def running_by_locker(spark: SparkSession, data_dir: str, root: str | None = None, source: DataFrame | None = None) -> DataFrame:
     """Running rental count per locker from the reservation stream."""
     base = job_dir(spark, "locker_running", [table_path(data_dir, "locker_rentals")], root)
-    counts = _source(spark, data_dir, source).groupBy(F.col("locker_name").alias("LOCKER_NAME")).agg(
-        F.count(F.lit(1)).alias("RENTALS")
-    )
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(changelog_writer(f"{base}/table"))
-        .option("checkpointLocation", f"{base}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_caught_up(query)
-    return read_changelog(spark, f"{base}/table", ["LOCKER_NAME"], RUNNING_SCHEMA).select("LOCKER_NAME", "RENTALS")
+    one = F.lit(1).cast("bigint").alias("RENTALS")
+    counted = _source(spark, data_dir, source).select(F.col("locker_name").alias("LOCKER_NAME"), one)
+    table = MergedTable(f"{base}/table", ["LOCKER_NAME"], {"RENTALS": F.sum})
+    run_into(counted, f"{base}/checkpoint", table.add)
+    return table.read(spark, counted.schema)
 
 
 def dedupe(spark: SparkSession, data_dir: str, root: str | None = None, source: DataFrame | None = None) -> DataFrame:
