@@ -14,10 +14,12 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 from struct import pack
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
@@ -140,14 +142,30 @@ def decode(tokens: DataFrame, ranks_path: str, *, ids_col: str = "ids", out_col:
 
 
 def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Number of tokens of every document with SHA-256 digests of its ids and of the text decoded from them."""
-    tokens = encode(docs.select("doc_id", "text"), ranks_path, offsets=False).select("doc_id", "ids")
-    return decode(tokens, ranks_path).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    """Number of tokens of every document with SHA-256 digests of its ids and of the text decoded from them.
+
+    Encoded and decoded in one pass, one text after the other, so a task holds
+    the tokens of a single document only.
+    """
+    ranks = read_ranks(ranks_path)
+    packed = docs.sparkSession.sparkContext.broadcast((build_tokenizer(ranks).to_str(), {rank: token for token, rank in ranks.items()}))
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer, token_of = packed.value
+        pieces = piece_ids(tokenizer)
+        for batch in batches:
+            rows = []
+            for text in batch.column("text"):
+                ids = next(pieces.encode([text.as_py() or ""])).tolist()
+                decoded = b"".join(map(token_of.__getitem__, ids))
+                rows.append((len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(), sha256(decoded).hexdigest()))
+            if rows:
+                kinds = pa.int64(), pa.string(), pa.string()
+                columns = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return docs.select("doc_id", "text").mapInArrow(digests, schema)
 
 
 def default_ranks_path() -> str:

@@ -10,7 +10,6 @@ words that are known there, against the share to be expected of such texts.
 from __future__ import annotations
 
 import re
-import uuid
 from collections import Counter
 from collections.abc import Iterator
 
@@ -22,11 +21,12 @@ from pyspark.sql import functions as F
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 # Unseen words that a task remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 
 
 def words_of(text: str | None) -> list[str]:
-    return LETTERS.findall((text or "").lower())
+    """Words in lower case; signs such as fractions and circled digits are no letters and make no word."""
+    return [w for w in LETTERS.findall((text or "").lower()) if w.isalpha() or any(map(str.isalpha, w))]
 
 
 def grams_of(word: str, n: int) -> list[str]:
@@ -96,17 +96,6 @@ def known_words(counts: pd.DataFrame, totals: dict[str, int], languages: list[st
     return wide > 0, np.where(wide > 1, wide, 0).sum(axis=0) / np.array([max(1, totals.get(lang, 0)) for lang in languages])
 
 
-_SCORES: dict[str, WordScores] = {}
-
-
-def word_scores(name: str, model: tuple) -> WordScores:
-    """One for all tasks of a model that a Python worker runs in turn."""
-    if name not in _SCORES:
-        _SCORES.clear()
-        _SCORES[name] = WordScores(*model)
-    return _SCORES[name]
-
-
 def train(
     labelled: DataFrame,
     *,
@@ -164,11 +153,11 @@ def train(
 
 def _predictions(docs: DataFrame, model: tuple, text_col: str) -> DataFrame:
     """Rows of ``docs`` as ``doc``, with ``lang_pred``, ``score`` and ``known`` in ``new``."""
-    packed = docs.sparkSession.sparkContext.broadcast((uuid.uuid4().hex, model))
+    packed = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double, known double")
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scores = word_scores(*packed.value)
+        scores = WordScores(*packed.value)  # gone with the task, as workers live on
         for texts in batches:
             yield pd.DataFrame([scores.predict(t) for t in texts], columns=["lang_pred", "score", "known"])
 

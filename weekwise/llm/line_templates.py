@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekwise.llm.near_duplicates import near_duplicates
+from weekwise.operators.joins import checked_broadcast
 
 # A whole token with a digit in it.
 VARIABLE = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
@@ -26,8 +27,9 @@ def _lines(text: Column) -> Column:
 
 def _form(line: Column) -> Column:
     """A line with its variable fields masked; one that has no word besides them stays as it is, or all numbers would be alike."""
-    masked = F.regexp_replace(F.trim(line), VARIABLE, "<*>")
-    return F.when(F.regexp_like(masked, F.lit(r"\p{L}")), masked).otherwise(F.trim(line))
+    line = F.trim(line)
+    masked = F.regexp_replace(line, VARIABLE, "<*>")
+    return F.when(F.regexp_like(line, F.lit("[0-9]")) & F.regexp_like(masked, F.lit(r"\p{L}")), masked).otherwise(line)
 
 
 def _forms(text: Column) -> Column:
@@ -77,12 +79,10 @@ def common_templates(docs: DataFrame, *, depth: int = 4, similarity: float = 0.7
     A template has to occur in ``min_docs`` unrelated documents: near-duplicates
     count as one, so the lines of a text that was copied as a whole are not boilerplate.
     """
-    texts = docs.where("text is not null").select(F.when(F.col("id").isNotNull(), F.xxhash64("id")).alias("doc_id"), "text")
-    groups = near_duplicates(texts, words=5, similarity=0.8, chunk_symbols=5).select("doc_id", "component_id")
-    copies = groups.where("doc_id != component_id").distinct()
+    texts = docs.where("text is not null").select(F.when(F.col("id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("id")).alias("doc_id"), "text")
     forms = _forms(F.col("text"))
-    lines = texts.select(F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id"), F.transform(forms, lambda x: F.struct(*_place(x, depth))).alias("lines"))
-    seen = lines.join(copies, "doc_id", "left").select(F.coalesce("component_id", "doc_id").alias("group"), F.inline("lines")).distinct().checkpoint()
+    places = F.transform(forms, lambda x: F.struct(*_place(x, depth)))
+    seen = texts.select("doc_id", F.inline(places)).distinct().checkpoint()
 
     counts = seen.groupBy("leaf", "line").agg(F.count("*").alias("docs")).checkpoint()
     several = counts.groupBy("leaf").agg(F.count("*").alias("lines"), F.sum("docs").alias("docs")).where((F.col("lines") > 1) & (F.col("docs") >= min_docs))
@@ -90,9 +90,16 @@ def common_templates(docs: DataFrame, *, depth: int = 4, similarity: float = 0.7
     varied = rows.join(several.select("leaf"), "leaf", "left_semi").groupBy("leaf", "line").agg(F.first("form").alias("form")).join(counts, ["leaf", "line"])
     found = varied.groupBy("leaf").applyInPandas(lambda leaf: templates_of_leaf(leaf, similarity, min_docs), "line long, template long").checkpoint()
 
-    placed = seen.join(found, "line", "left").select("line", "group", F.coalesce("template", "line").alias("template"))
-    common = placed.select("template", "group").distinct().groupBy("template").count().where(F.col("count") >= min_docs).select("template")
-    return counts.join(found, "line", "left").select("line", F.coalesce("template", "line").alias("template")).join(common, "template", "left_semi").select("line", "template")
+    # only documents with a template that recurs at all need to be told from their copies
+    template = F.coalesce("template", "line").alias("template")
+    frequent = counts.join(found, "line", "left").select("line", "docs", template)
+    frequent = frequent.join(frequent.groupBy("template").agg(F.sum("docs").alias("n")).where(F.col("n") >= min_docs), "template", "left_semi").select("line", "template").checkpoint()
+    placed = seen.join(frequent, "line").select("doc_id", "template").distinct().checkpoint()
+    holders = texts.join(checked_broadcast(placed.select("doc_id").distinct()), "doc_id", "left_semi")
+    copies = near_duplicates(holders, words=5, similarity=0.8, chunk_symbols=5).where("doc_id != component_id").select("doc_id", "component_id").distinct()
+    groups = placed.join(copies, "doc_id", "left").select("template", F.coalesce("component_id", "doc_id").alias("group"))
+    common = groups.distinct().groupBy("template").count().where(F.col("count") >= min_docs)
+    return frequent.join(common, "template", "left_semi").select("line", "template")
 
 
 def drop_common_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:

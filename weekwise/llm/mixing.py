@@ -11,21 +11,26 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def tokens(text: Column) -> Column:
+    """Lower-case words of a text, repeated ones included."""
+    return F.split(F.translate(F.lower(F.coalesce(text, F.lit(""))), "\n\t", "  "), " ")
+
+
 def features(text: Column) -> Column:
     """Distinct lower-case words of a text and the two-character endings of those that end in a symbol."""
-    words = F.array_distinct(F.split(F.translate(F.lower(F.coalesce(text, F.lit(""))), "\n\t", "  "), " "))
+    words = F.array_distinct(tokens(text))
     marks = F.transform(F.filter(words, lambda w: F.right(w, F.lit(1)).isin(*"*$%&#|!")), lambda w: F.right(w, F.lit(2)))
-    return F.array_distinct(F.concat(words, marks))
+    return F.when(F.size(marks) == 0, words).otherwise(F.array_distinct(F.concat(words, marks)))
 
 
 def learn_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], *, docs_per_domain: int, terms_per_domain: int, evidence: float = 15.0, effect: float = 2.0) -> DataFrame:
     """Weights of the most telling terms: columns ``term`` and ``w_<k>`` for domain k.
 
-    At most ``docs_per_domain`` labelled documents of each domain are used,
+    About ``docs_per_domain`` labelled documents of each domain are used,
     picked by a hash of the id, so the join with the texts broadcasts a bounded
     list; the model has at most ``terms_per_domain`` terms a domain.  A term whose
     log odds do not lead those of the other domains by ``effect``, or by no more
@@ -33,8 +38,10 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], *, d
     common words that lean a little would outweigh the few that tell.  ``b_<k>``
     is what the absence of the term says.
     """
-    order = Window.partitionBy("domain").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = labelled.where(F.col("domain").isin(domains)).withColumn("n", F.row_number().over(order)).where(F.col("n") <= docs_per_domain)
+    labelled = labelled.where(F.col("domain").isin(domains) & F.col("doc_id").isNotNull())
+    shares = {r["domain"]: docs_per_domain / r["count"] for r in labelled.groupBy("domain").count().collect()}
+    wanted = F.coalesce(*[F.when(F.col("domain") == d, F.lit(share)) for d, share in shares.items()], F.lit(0.0))
+    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < wanted * (1 << 30))
     terms = docs.select("doc_id", "text").join(F.broadcast(sample.select("doc_id", "domain")), "doc_id").select("domain", "doc_id", F.explode(features(F.col("text"))).alias("term"))
     sizes = {r["domain"]: r["n"] for r in sample.groupBy("domain").agg(F.count("*").alias("n")).collect()}
     seen = [F.count(F.when(F.col("domain") == d, 1)) for d in domains]
@@ -49,7 +56,7 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], *, d
 def domain_posteriors(docs: DataFrame, model: DataFrame, priors: list[float]) -> DataFrame:
     """``doc_id``, ``n_tokens`` and probabilities ``p_<k>``; a text without a known term keeps the prior ones."""
     n_domains = len(priors)
-    rows = docs.select("doc_id", F.size(F.split(F.translate(F.coalesce("text", F.lit("")), "\n\t", "  "), " ")).alias("n_tokens"), features(F.col("text")).alias("terms"))
+    rows = docs.select("doc_id", F.size(tokens(F.col("text"))).alias("n_tokens"), features(F.col("text")).alias("terms"))
     known = rows.select("doc_id", "n_tokens", F.explode("terms").alias("term")).join(F.broadcast(model), "term", "left")
     scored = known.groupBy("doc_id", "n_tokens").agg(*[(F.coalesce(F.sum(f"w_{k}"), F.lit(0.0)) + math.log(p)).alias(f"w_{k}") for k, p in enumerate(priors)])
     best = F.greatest(*[F.col(f"w_{k}") for k in range(n_domains)])
@@ -117,7 +124,8 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
 
     ``labelled`` has ``doc_id`` and ``domain``, ``targets`` the wanted share of
     tokens of each domain.  Null ids form one document, as do rows that repeat
-    an id and length; without labelled rows all domains are equally likely.
+    an id and length.  Without labelled rows nothing is known of the domains:
+    they are equally likely, and every document has the rate 1.
     """
     domains = sorted(targets)
     weights = [targets[d] / sum(targets.values()) for d in domains]
@@ -127,7 +135,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     absent = model.agg(*[F.coalesce(F.sum(f"b_{k}"), F.lit(0.0)) for k in range(len(domains))]).first()
     priors = [p * math.exp(max(-600.0, b - max(absent))) for p, b in zip(priors, absent, strict=True)]
     found = domain_posteriors(docs, model, priors).checkpoint()
-    rate, _ = fit_rates(found, weights)
+    rate = fit_rates(found, weights)[0] if counts else F.lit(1.0)
     return found.select("doc_id", "n_tokens", rate.alias("rate"), *[F.col(f"p_{k}").alias(f"p_{d}") for k, d in enumerate(domains)])
 
 

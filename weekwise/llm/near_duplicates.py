@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekwise.llm.graph import connected_components
+from weekwise.operators.ranking import rank_by_position
 
 SYMBOL_BITS = 12
 # Chance that a pair exactly at the threshold meets under no key.
@@ -224,11 +225,21 @@ def _links_between_groups(docs: DataFrame, met: DataFrame, groups: DataFrame, wo
     return found.distinct().checkpoint()
 
 
-def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents without those that have a near-duplicate of smaller id (columns as given)."""
-    groups = near_duplicates(docs, id_col=id_col, **options)
-    copies = groups.where("not kept").select(F.col("doc_id").alias(id_col))
-    return docs.join(copies, id_col, "left_anti")
+def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The documents without those that have a near-duplicate of smaller id (columns as given).
+
+    Where ids are missing or repeated, rows are told apart by their place in
+    the order of ids, so each text stays once.
+    """
+    options["text_col"] = text_col
+    if docs.groupBy(id_col).count().where((F.col("count") > 1) | F.col(id_col).isNull()).isEmpty():
+        groups = near_duplicates(docs, id_col=id_col, **options)
+        copies = groups.where("not kept").select(F.col("doc_id").alias(id_col))
+        return docs.join(copies, id_col, "left_anti").select(*docs.columns)
+    rows = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("doc"))
+    rows = rank_by_position(rows, [("id", True)], "row").select("row", "doc", F.col("doc")[text_col].alias("text"))
+    groups = near_duplicates(rows, id_col="row", **options | {"text_col": "text"})
+    return rows.join(groups.where("not kept").select(F.col("doc_id").alias("row")), "row", "left_anti").select("doc.*")
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
