@@ -166,8 +166,10 @@ def code_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per port code: distinct names, states, borders and positions, and whether each is single."""
     raw = read_table(spark, data_dir, "port_crossings")
     position = F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(), F.struct("latitude", "longitude"))
-    out = raw.groupBy(F.col("port_code").alias("PORT_CODE")).agg(
-        F.count(F.lit(1)).alias("ROWS"),
+    # a code has few different descriptions, so the distinct counts work on those and not on all rows
+    described = raw.groupBy("port_code", "port_name", "state", "border", "latitude", "longitude").agg(F.count(F.lit(1)).alias("_rows"))
+    out = described.groupBy(F.col("port_code").alias("PORT_CODE")).agg(
+        F.sum("_rows").alias("ROWS"),
         F.count_distinct("port_name").alias("NAMES"),
         F.count_distinct("state").alias("STATES"),
         F.count_distinct("border").alias("BORDERS"),
