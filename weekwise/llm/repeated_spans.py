@@ -5,8 +5,8 @@ start earlier.  Every such window has an anchor, the short string in it with
 the smallest hash; equal windows have equal anchors in equal places, and
 neighbours mostly share one.  A run of neighbouring windows with one anchor is
 handled as one string, filed under the bytes that all its windows share: runs
-whose shared bytes occur once are done, and equal runs are compared by their
-hash.  Only where runs with the same shared bytes differ are they cut into
+whose shared bytes occur once are done, and equal runs are compared by a second
+hash that is independent of the first.  Only where runs with the same shared bytes differ are they cut into
 shorter runs, and those at last into single windows.  All comparisons are
 aggregates, so a passage that occurs in a third of the documents is counted
 where it is read.
@@ -28,20 +28,23 @@ from weekwise.session import shared_dir
 ANCHOR_BYTES = 20
 SHORT_RUN = 27
 BYTES_AT_ONCE = 1 << 20
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
+# Two independent hash functions: an odd base and a value for every byte each.
+BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, (2, 256), np.uint64)
+
+
+def powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.concatenate([[np.uint64(1)], np.full(n, base, np.uint64)]))
 
 
 class Rolling:
-    """Hashes of any substring of a byte string, from prefix sums."""
+    """Hashes of any substring of a byte string, from prefix sums; ``function`` is 0 or 1."""
 
-    def __init__(self, data: bytes):
-        codes = _BYTE_VALUES[np.frombuffer(data, np.uint8)]
-        n = len(codes)
-        self.inverse = np.cumprod(np.concatenate([[np.uint64(1)], np.full(n, _BASE_INVERSE, np.uint64)]))
-        powers = np.cumprod(np.concatenate([[np.uint64(1)], np.full(max(n - 1, 0), _BASE, np.uint64)]))[:n]
-        self.sums = np.concatenate([[np.uint64(0)], np.cumsum(codes * powers, dtype=np.uint64)])
+    def __init__(self, data: bytes, function: int = 0):
+        codes = BYTE_VALUES[function][np.frombuffer(data, np.uint8)]
+        base = BASES[function]
+        self.inverse = powers(pow(base, -1, 1 << 64), len(codes))
+        self.sums = np.concatenate([[np.uint64(0)], np.cumsum(codes * powers(base, len(codes))[:-1], dtype=np.uint64)])
 
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         x = (self.sums[end] - self.sums[start]) * self.inverse[start]
@@ -83,9 +86,9 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
                 sizes = batch["data"].map(len).to_numpy(np.int64)
                 for _, part in batch.groupby(np.cumsum(sizes) // BYTES_AT_ONCE):
                     sizes = part["data"].map(len).to_numpy(np.int64)
-                    rolling = Rolling(b"".join(part["data"]))
-                    start, windows, shared = runs_of_windows(rolling, sizes, length, width)
-                    content = rolling.hashes(start, start + windows + length - 1)
+                    data = b"".join(part["data"])
+                    start, windows, shared = runs_of_windows(Rolling(data), sizes, length, width)
+                    content = Rolling(data, 1).hashes(start, start + windows + length - 1)
                     ends = np.cumsum(sizes)
                     row = np.searchsorted(ends, start, "right")
                     doc_id, at = (part[c].to_numpy(np.int64)[row] for c in ("doc_id", "at"))
