@@ -58,9 +58,10 @@ def domain_posteriors(docs: DataFrame, model: DataFrame, priors: list[float]) ->
     n_domains = len(priors)
     # a line break is no term of any text: every document has it besides its own, so none is lost in the join
     mark = docs.sparkSession.range(1).select(F.lit("\n").alias("term"), *[F.lit(0.0).alias(c) for c in model.columns if c != "term"])
-    terms = F.explode(F.array_append(features(F.col("text")), F.lit("\n"))).alias("term")
+    terms = F.array_append(features(F.col("text")), F.lit("\n")).alias("terms")
+    # texts are counted before their terms become rows, not once for every term
     rows = docs.select("doc_id", F.size(tokens(F.col("text"))).alias("n_tokens"), terms)
-    known = rows.join(F.broadcast(model.unionByName(mark)), "term")
+    known = rows.select("doc_id", "n_tokens", F.explode("terms").alias("term")).join(F.broadcast(model.unionByName(mark)), "term")
     scored = known.groupBy("doc_id", "n_tokens").agg(*[(F.sum(f"w_{k}") + math.log(p)).alias(f"w_{k}") for k, p in enumerate(priors)])
     best = F.greatest(*[F.col(f"w_{k}") for k in range(n_domains)])
     weights = [F.exp(F.col(f"w_{k}") - best) for k in range(n_domains)]
