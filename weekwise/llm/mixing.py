@@ -15,16 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def tokens(text: Column) -> Column:
-    """Lower-case words of a text, repeated ones included."""
-    return F.split(F.translate(F.lower(F.coalesce(text, F.lit(""))), "\n\t", "  "), " ")
+def with_terms(docs: DataFrame, *kept: str) -> DataFrame:
+    """Columns ``kept``, ``n_tokens`` and ``terms`` of every text.
 
-
-def features(text: Column) -> Column:
-    """Distinct lower-case words of a text and the two-character endings of those that end in a symbol."""
-    words = F.array_distinct(tokens(text))
-    marks = F.transform(F.filter(words, lambda w: F.right(w, F.lit(1)).isin(*"*$%&#|!")), lambda w: F.right(w, F.lit(2)))
-    return F.when(F.size(marks) == 0, words).otherwise(F.array_distinct(F.concat(words, marks)))
+    Tokens are the lower-case words, repeated ones included.  Terms are the
+    distinct ones and the two-character endings of those that end in a symbol.
+    Every step is a column of its own, so a text is cut into words only once.
+    """
+    words = F.split(F.translate(F.lower(F.coalesce("text", F.lit(""))), "\n\t", "  "), " ")
+    ends = F.transform(F.filter("words", lambda w: F.right(w, F.lit(1)).isin(*"*$%&#|!")), lambda w: F.right(w, F.lit(2)))
+    cut = docs.select(*kept, words.alias("tokens")).select(*kept, F.size("tokens").alias("n_tokens"), F.array_distinct("tokens").alias("words"))
+    terms = F.when(F.size("ends") == 0, F.col("words")).otherwise(F.array_union("words", "ends"))
+    return cut.select(*kept, "n_tokens", "words", ends.alias("ends")).select(*kept, "n_tokens", terms.alias("terms"))
 
 
 def learn_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], *, docs_per_domain: int, terms_per_domain: int, evidence: float = 15.0, effect: float = 2.0) -> DataFrame:
@@ -42,7 +44,8 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], *, d
     shares = {r["domain"]: docs_per_domain / r["count"] for r in labelled.groupBy("domain").count().collect()}
     wanted = F.coalesce(*[F.when(F.col("domain") == d, F.lit(share)) for d, share in shares.items()], F.lit(0.0))
     sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < wanted * (1 << 30))
-    terms = docs.select("doc_id", "text").join(F.broadcast(sample.select("doc_id", "domain")), "doc_id").select("domain", "doc_id", F.explode(features(F.col("text"))).alias("term"))
+    sampled = docs.select("doc_id", "text").join(F.broadcast(sample.select("doc_id", "domain")), "doc_id")
+    terms = with_terms(sampled, "domain").select("domain", F.explode_outer("terms").alias("term"))
     sizes = {r["domain"]: r["n"] for r in sample.groupBy("domain").agg(F.count("*").alias("n")).collect()}
     seen = [F.count(F.when(F.col("domain") == d, 1)) for d in domains]
     shares = terms.groupBy("term").agg(F.count("*").alias("n"), *[((c + 0.5) / (sizes.get(d, 0) + 1)).alias(f"s_{k}") for k, (d, c) in enumerate(zip(domains, seen, strict=True))]).where("n >= 5")
@@ -58,10 +61,10 @@ def domain_posteriors(docs: DataFrame, model: DataFrame, priors: list[float]) ->
     n_domains = len(priors)
     # a line break is no term of any text: every document has it besides its own, so none is lost in the join
     mark = docs.sparkSession.range(1).select(F.lit("\n").alias("term"), *[F.lit(0.0).alias(c) for c in model.columns if c != "term"])
-    terms = F.array_append(features(F.col("text")), F.lit("\n")).alias("terms")
-    # texts are counted before their terms become rows, not once for every term
-    rows = docs.select("doc_id", F.size(tokens(F.col("text"))).alias("n_tokens"), terms)
-    known = rows.select("doc_id", "n_tokens", F.explode("terms").alias("term")).join(F.broadcast(model.unionByName(mark)), "term")
+    terms = F.array_append("terms", F.lit("\n"))
+    # no list is empty; a plain explode would test that first, by making every list twice
+    rows = with_terms(docs, "doc_id").select("doc_id", "n_tokens", F.explode_outer(terms).alias("term"))
+    known = rows.join(F.broadcast(model.unionByName(mark)), "term")
     scored = known.groupBy("doc_id", "n_tokens").agg(*[(F.sum(f"w_{k}") + math.log(p)).alias(f"w_{k}") for k, p in enumerate(priors)])
     best = F.greatest(*[F.col(f"w_{k}") for k in range(n_domains)])
     weights = [F.exp(F.col(f"w_{k}") - best) for k in range(n_domains)]
