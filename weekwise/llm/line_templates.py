@@ -20,6 +20,9 @@ from weekwise.operators.joins import checked_broadcast
 # A whole token with a digit in it.
 VARIABLE = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 
+# Lines to drop, over all documents, that every executor can hold (about 40 MB).
+SMALL_LINES = 2_000_000
+
 
 def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
@@ -113,6 +116,9 @@ def drop_common_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     common = common_templates(slim, **options).select("line").checkpoint()
     lines = slim.select("id", F.explode(F.array_distinct(F.transform(_lines(F.col("text")), lambda x: F.xxhash64(_form(x))))).alias("line"))
     found = lines.join(common, "line", "left_semi").groupBy("id").agg(F.collect_set("line").alias("_common"))
+    found = found.checkpoint()
+    if (found.agg(F.sum(F.size("_common") + 1)).first()[0] or 0) <= SMALL_LINES:
+        found = F.broadcast(found)  # texts need not move
     doc = docs.select(F.struct("*").alias("doc")).join(found, F.col("doc")[id_col].eqNullSafe(F.col("id")), "left")
     old = F.col("doc")[text_col]
     kept = F.array_join(F.filter(_lines(old), lambda x: ~F.array_contains("_common", F.xxhash64(_form(x)))), "\n")

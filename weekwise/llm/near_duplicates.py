@@ -136,8 +136,10 @@ def near_duplicates(
 
     links = _similar_pairs(docs, met, nodes, words, percent)
     groups = connected_components(links).checkpoint()
-    links = links.unionByName(_links_between_groups(docs, met, groups, words, percent))
-    groups = connected_components(links)
+    between = _links_between_groups(docs, met, groups, words, percent)
+    if not between.isEmpty():
+        # the groups found so far stand for their links, which leaves few passes to do
+        groups = connected_components(groups.union(between.select("node", "other")))
     member = nodes.join(groups, "node", "left").select("content", F.coalesce("component", "node").alias("component"))
     return described.join(member, "content", "left").select(
         "doc_id",
