@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from hashlib import sha256
 from struct import pack
@@ -26,6 +26,9 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Texts whose tokens a task holds before it hands them on.
+TEXTS_AT_ONCE = 200
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and their ranks from a ``.tiktoken`` file (base64, space, rank)."""
@@ -101,6 +104,19 @@ def piece_ids(tokenizer: str) -> PieceIds:
     return PieceIds(Tokenizer.from_str(tokenizer))
 
 
+def _with_offsets(tokenizer: Tokenizer, texts: Iterable[str]) -> Iterator[tuple[np.ndarray, ...]]:
+    for text in texts:
+        found = tokenizer.encode(text, add_special_tokens=False)
+        spans = np.array(found.offsets, np.int32).reshape(-1, 2)
+        yield np.array(found.ids, np.int32), spans[:, 0], spans[:, 1]
+
+
+def _lists(rows: Sequence[np.ndarray]) -> pa.Array:
+    """A column of lists from one array a row."""
+    ends = np.cumsum([0, *map(len, rows)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rows), pa.int32()))
+
+
 def encode(docs: DataFrame, ranks_path: str, *, text_col: str = "text", pattern: str = SPLIT_PATTERN, offsets: bool = True) -> DataFrame:
     """``docs`` with ``ids`` and, if wanted, ``starts`` and ``ends`` of every token in code points.
 
@@ -112,17 +128,14 @@ def encode(docs: DataFrame, ranks_path: str, *, text_col: str = "text", pattern:
     packed = docs.sparkSession.sparkContext.broadcast(build_tokenizer(read_ranks(ranks_path), pattern).to_str())
     fields = ["ids", "starts", "ends"] if offsets else ["ids"]
 
-    @F.pandas_udf(", ".join(f"{f} array<int>" for f in fields))
-    def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(", ".join(f"{f} array<int>" for f in fields))
+    def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = piece_ids(packed.value)
         for texts in batches:
-            texts = texts.fillna("")
-            if not offsets:
-                yield pd.DataFrame({"ids": list(pieces.encode(texts))})
-                continue
-            found = [pieces.tokenizer.encode(t, add_special_tokens=False) for t in texts]
-            spans = [np.array(e.offsets, np.int32).reshape(-1, 2) for e in found]
-            yield pd.DataFrame({"ids": [e.ids for e in found], "starts": [s[:, 0] for s in spans], "ends": [s[:, 1] for s in spans]})
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                whole = (text.as_py() or "" for text in texts.slice(at, TEXTS_AT_ONCE))
+                rows = _with_offsets(pieces.tokenizer, whole) if offsets else ((ids,) for ids in pieces.encode(whole))
+                yield pa.StructArray.from_arrays([_lists(column) for column in zip(*rows, strict=True)], fields)
 
     kept = [c for c in docs.columns if c.lower() not in fields]
     added = docs.select(F.struct(*kept).alias("doc"), tokens(F.col(text_col)).alias("new"))
