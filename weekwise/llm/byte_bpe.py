@@ -13,7 +13,6 @@ import base64
 import os
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache
 from hashlib import sha256
 from struct import pack
 
@@ -97,9 +96,8 @@ class PieceIds(dict):
             yield np.frombuffer(b"".join(map(self.__getitem__, pieces)), np.int32)
 
 
-@lru_cache(maxsize=1)
 def piece_ids(tokenizer: str) -> PieceIds:
-    """One for all tasks that a Python worker runs in turn."""
+    """Made anew for every task, as workers live on and would keep it beside what later tasks need."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return PieceIds(Tokenizer.from_str(tokenizer))
 

@@ -12,9 +12,11 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,11 +24,14 @@ LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 # Unseen words that a task remembers before it starts anew.
 REMEMBERED = 200_000
+# Words of a text that are looked up together.
+WORDS_AT_ONCE = 20_000
 
 
-def words_of(text: str | None) -> list[str]:
+def words_of(text: str | None) -> Iterator[str]:
     """Words in lower case; signs such as fractions and circled digits are no letters and make no word."""
-    return [w for w in LETTERS.findall((text or "").lower()) if w.isalpha() or any(map(str.isalpha, w))]
+    found = (match.group() for match in LETTERS.finditer((text or "").lower()))
+    return (w for w in found if w.isalpha() or any(map(str.isalpha, w)))
 
 
 def grams_of(word: str, n: int) -> list[str]:
@@ -60,20 +65,20 @@ class WordScores(dict):
 
     def predict(self, text: str | None) -> tuple[str, float, float]:
         """Language, its share of the likelihood, and its share of known words relative to the expected one."""
+        n_words, total, known = 0, np.zeros(len(self.languages)), np.zeros(len(self.languages))
         words = words_of(text)
-        if not words or not self.languages:
-            return UNKNOWN, 0.0, 0.0
-        total, known = np.zeros(len(self.languages)), np.zeros(len(self.languages))
-        for at in range(0, len(words), REMEMBERED):
-            part = words[at : at + REMEMBERED]
+        while self.languages and (part := list(islice(words, WORDS_AT_ONCE))):
             if len(self) + len(part) > len(self.scores):
                 self.clear()
                 self.update(self.words)
             rows = np.fromiter(map(self.__getitem__, part), np.int64, len(part))
             total += self.scores[rows].sum(axis=0)
             known += self.known[np.minimum(rows, len(self.known) - 1)].sum(axis=0)
+            n_words += len(part)
+        if not n_words:
+            return UNKNOWN, 0.0, 0.0
         best = int(total.argmax())
-        expected = self.coverage[best] * len(words)
+        expected = self.coverage[best] * n_words
         return self.languages[best], float(1 / np.exp(total - total[best]).sum()), float(known[best] / expected) if expected else 1.0
 
 
@@ -155,11 +160,12 @@ def _predictions(docs: DataFrame, model: tuple, text_col: str) -> DataFrame:
     """Rows of ``docs`` as ``doc``, with ``lang_pred``, ``score`` and ``known`` in ``new``."""
     packed = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double, known double")
-    def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang_pred string, score double, known double")
+    def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scores = WordScores(*packed.value)  # gone with the task, as workers live on
+        kind = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "known": pa.float64()})
         for texts in batches:
-            yield pd.DataFrame([scores.predict(t) for t in texts], columns=["lang_pred", "score", "known"])
+            yield pa.array([dict(zip(kind.names, scores.predict(text.as_py()), strict=True)) for text in texts], kind)
 
     return docs.select(F.struct("*").alias("doc"), predicted(F.col(text_col)).alias("new"))
 
