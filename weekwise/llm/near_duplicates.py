@@ -37,6 +37,8 @@ MISS = 3e-5
 SHINGLES_PER_STEP = 1 << 14
 # Nodes of a family that are compared with as many others in one task.
 BLOCK_NODES = 128
+# Full shingle sets that a task holds before it hands them on.
+SETS_AT_ONCE = 500
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -154,7 +156,9 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"node": batch["doc_id"], "shingles": [shingle_set(t, words).view(np.int64) for t in batch["text"]]})
+            for at in range(0, len(batch), SETS_AT_ONCE):
+                part = batch.iloc[at : at + SETS_AT_ONCE]
+                yield pd.DataFrame({"node": part["doc_id"], "shingles": [shingle_set(t, words).view(np.int64) for t in part["text"]]})
 
     wanted = docs.join(nodes.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
     return wanted.mapInPandas(sets, "node long, shingles array<long>")
