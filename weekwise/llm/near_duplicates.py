@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekwise.llm.graph import connected_components
+from weekwise.operators.joins import checked_broadcast
 from weekwise.operators.ranking import rank_by_position
 
 SYMBOL_BITS = 12
@@ -160,7 +161,8 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
                 part = batch.iloc[at : at + SETS_AT_ONCE]
                 yield pd.DataFrame({"node": part["doc_id"], "shingles": [shingle_set(t, words).view(np.int64) for t in part["text"]]})
 
-    wanted = docs.join(nodes.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    ids = nodes.select(F.col("node").alias("doc_id")).distinct().checkpoint()
+    wanted = docs.join(checked_broadcast(ids), "doc_id", "left_semi")  # texts need not move
     return wanted.mapInPandas(sets, "node long, shingles array<long>")
 
 
