@@ -242,8 +242,8 @@ def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
     options["text_col"] = text_col
     if docs.groupBy(id_col).count().where((F.col("count") > 1) | F.col(id_col).isNull()).isEmpty():
         groups = near_duplicates(docs, id_col=id_col, **options)
-        copies = groups.where("not kept").select(F.col("doc_id").alias(id_col))
-        return docs.join(copies, id_col, "left_anti").select(*docs.columns)
+        copies = groups.where("not kept").select(F.col("doc_id").alias(id_col)).checkpoint()
+        return docs.join(checked_broadcast(copies), id_col, "left_anti").select(*docs.columns)
     rows = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("doc"))
     rows = rank_by_position(rows, [("id", True)], "row").select("row", "doc", F.col("doc")[text_col].alias("text"))
     groups = near_duplicates(rows, id_col="row", **options | {"text_col": "text"})
