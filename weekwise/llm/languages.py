@@ -167,7 +167,9 @@ def _predictions(docs: DataFrame, model: tuple, text_col: str) -> DataFrame:
         for texts in batches:
             yield pa.array([dict(zip(kind.names, scores.predict(text.as_py()), strict=True)) for text in texts], kind)
 
-    return docs.select(F.struct("*").alias("doc"), predicted(F.col(text_col)).alias("new"))
+    # a filter on the result would otherwise be moved below it and predict every text a second time
+    once = predicted.asNondeterministic()
+    return docs.select(F.struct("*").alias("doc"), once(F.col(text_col)).alias("new"))
 
 
 def identify(docs: DataFrame, model: tuple, *, text_col: str = "text") -> DataFrame:
